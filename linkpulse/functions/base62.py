@@ -39,7 +39,7 @@ def decode(code: Column) -> Column:
     alphabet = F.lit(ALPHABET)
 
     def step(acc, ch):
-        place = F.locate(ch, alphabet) - 1
+        place = F.position(ch, alphabet) - 1
         grown = F.try_add(F.try_multiply(acc, F.lit(62).cast("bigint")), place.cast("bigint"))
         return F.when(place >= 0, grown)
 

@@ -110,3 +110,141 @@ def reject_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return clicks.ingest_lag_quantiles(_t(spark, root, "click_messages"))
+
+
+# ----------------------------------------------------------------- registry
+
+from linkpulse.operators import codes, quota, registry, shards, traffic  # noqa: E402
+
+
+def link_click_counts(spark: SparkSession, root: str) -> DataFrame:
+    return registry.link_click_counts(_t(spark, root, "links"), _t(spark, root, "click_facts"))
+
+
+def link_details(spark: SparkSession, root: str) -> DataFrame:
+    return registry.link_details(
+        _t(spark, root, "requests"), _t(spark, root, "links"), _t(spark, root, "click_facts")
+    )
+
+
+def list_links(spark: SparkSession, root: str, page: int = 1, limit: int = 20) -> DataFrame:
+    return registry.list_links(_t(spark, root, "links"), _t(spark, root, "click_facts"), page, limit)
+
+
+def link_page_summary(spark: SparkSession, root: str, page: int = 1, limit: int = 20) -> DataFrame:
+    return registry.link_page_summary(_t(spark, root, "links"), page, limit)
+
+
+def audit_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return registry.audit_constraints(_t(spark, root, "users"), _t(spark, root, "links"))
+
+
+def assign_short_codes(spark: SparkSession, root: str) -> DataFrame:
+    return codes.assign_short_codes(_t(spark, root, "links"))
+
+
+def decode_short_codes(spark: SparkSession, root: str) -> DataFrame:
+    return codes.decode_short_codes(_t(spark, root, "links"), _t(spark, root, "requests"))
+
+
+def validate_link_requests(spark: SparkSession, root: str) -> DataFrame:
+    return codes.validate_link_requests(_t(spark, root, "link_requests")).drop("requested_at")
+
+
+def find_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    validated = codes.validate_link_requests(_t(spark, root, "link_requests"))
+    return codes.find_code_conflicts(validated, _t(spark, root, "links"))
+
+
+def assign_random_codes(spark: SparkSession, root: str, length: int = 7, seed: int = 0) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    validated = codes.validate_link_requests(_t(spark, root, "link_requests")).where("valid")
+    wanted = validated.where(F.col("custom_code").isNull())
+    taken = _t(spark, root, "links").select(F.col("short_code").alias("code")).unionByName(
+        validated.select(F.col("custom_code").alias("code"))
+    )
+    return codes.assign_random_codes(wanted, taken, length, seed)
+
+
+# ------------------------------------------------------------------ traffic
+
+
+def _redirect_inputs(spark: SparkSession, root: str):
+    return [_t(spark, root, n) for n in ("requests", "links", "geo_ips", "regions", "country_regions")]
+
+
+def resolve_client_ip(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.resolve_client_ip(_t(spark, root, "requests"))
+
+
+def flag_private_ips(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.flag_private_ips(_t(spark, root, "requests"))
+
+
+def geolocate_requests(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.geolocate_requests(_t(spark, root, "requests"), _t(spark, root, "geo_ips"))
+
+
+def nearest_region(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.nearest_region(_t(spark, root, "geo_ips"), _t(spark, root, "regions"))
+
+
+def route_regions(spark: SparkSession, root: str, current_region: str = "us-east") -> DataFrame:
+    return traffic.route_regions(
+        _t(spark, root, "requests"), _t(spark, root, "geo_ips"), _t(spark, root, "regions"),
+        _t(spark, root, "country_regions"), current_region,
+    )
+
+
+def resolve_redirects(spark: SparkSession, root: str, current_region: str = "us-east") -> DataFrame:
+    return traffic.resolve_redirects(*_redirect_inputs(spark, root), current_region)
+
+
+def build_click_events(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.build_click_events(*_redirect_inputs(spark, root))
+
+
+def region_traffic_share(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.region_traffic_share(
+        _t(spark, root, "requests"), _t(spark, root, "geo_ips"), _t(spark, root, "regions"),
+        _t(spark, root, "country_regions"),
+    )
+
+
+def unresolved_ips(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.unresolved_ips(_t(spark, root, "requests"), _t(spark, root, "geo_ips"))
+
+
+# ------------------------------------------------------------------- shards
+
+
+def assign_shards(spark: SparkSession, root: str) -> DataFrame:
+    return shards.assign_shards(_t(spark, root, "links"), _t(spark, root, "nodes"))
+
+
+def assign_replicas(spark: SparkSession, root: str, count: int = 3) -> DataFrame:
+    return shards.assign_replicas(_t(spark, root, "links"), _t(spark, root, "nodes"), count)
+
+
+def shard_moves(spark: SparkSession, root: str) -> DataFrame:
+    return shards.shard_moves(_t(spark, root, "links"), _t(spark, root, "nodes"))
+
+
+def shard_load(spark: SparkSession, root: str) -> DataFrame:
+    return shards.shard_load(_t(spark, root, "links"), _t(spark, root, "nodes"))
+
+
+# ------------------------------------------------------------------- quotas
+
+
+def rate_limit(spark: SparkSession, root: str, limit: int = 100, window_ms: int = 60_000) -> DataFrame:
+    return quota.rate_limit(_t(spark, root, "requests"), limit, window_ms)
+
+
+def apply_quota_policy(spark: SparkSession, root: str) -> DataFrame:
+    return quota.apply_quota_policy(_t(spark, root, "requests")).select(*quota.POLICY_COLUMNS)
+
+
+def quota_denials(spark: SparkSession, root: str) -> DataFrame:
+    return quota.quota_denials(quota.apply_quota_policy(_t(spark, root, "requests")))
