@@ -248,3 +248,191 @@ def apply_quota_policy(spark: SparkSession, root: str) -> DataFrame:
 
 def quota_denials(spark: SparkSession, root: str) -> DataFrame:
     return quota.quota_denials(quota.apply_quota_policy(_t(spark, root, "requests")))
+
+
+# ------------------------------------------------------------ stores & paths
+
+from pyspark.sql import functions as F  # noqa: E402
+
+from linkpulse import schemas  # noqa: E402
+from linkpulse.plans import redirect_path  # noqa: E402
+from linkpulse.session import new_work_dir  # noqa: E402
+from linkpulse.sources import stores, tables  # noqa: E402
+from linkpulse.streaming import ingest, redirects  # noqa: E402
+from linkpulse.streaming.sources import read_click_stream as _click_stream_view  # noqa: E402
+from linkpulse.streaming.sources import table_stream  # noqa: E402
+from linkpulse.timeutil import month_of  # noqa: E402
+
+
+def scan_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the stores; the rollup store has not been written yet and counts 0."""
+    rollup_path = new_work_dir(spark, "minute_rollup_store")
+    return tables.scan_tables(configure(spark), root, rollup_path)
+
+
+def write_click_facts(spark: SparkSession, root: str) -> DataFrame:
+    store = new_work_dir(spark, "click_facts_store")
+    stores.write_click_facts(_t(spark, root, "click_facts"), store)
+    return stores.read_click_facts(spark, store)
+
+
+def export_click_ndjson(spark: SparkSession, root: str) -> DataFrame:
+    out = new_work_dir(spark, "click_facts_ndjson")
+    stores.export_click_ndjson(_t(spark, root, "click_facts"), out)
+    return spark.read.text(out).withColumnRenamed("value", "line")
+
+
+def replay_clicks(spark: SparkSession, root: str, months=(202603,)) -> DataFrame:
+    work = new_work_dir(spark, "replay")
+    store, rollup = f"{work}/facts", f"{work}/rollup"
+    facts = _t(spark, root, "click_facts")
+    stores.write_click_facts(facts, store)
+    stores.replace_rollup_months(analytics.minute_rollup(facts), rollup)
+    topic = clicks.enrich_clicks(clicks.decode_click_events(_t(spark, root, "click_messages")))
+    stores.replay_clicks(spark, topic, store, rollup, list(months))
+    return stores.read_click_facts(spark, store)
+
+
+def compact_closed_months(spark: SparkSession, root: str, open_month=None) -> DataFrame:
+    facts = _t(spark, root, "click_facts")
+    if open_month is None:
+        open_month = month_of(resolve_as_of(None, facts))
+    store = new_work_dir(spark, "compact")
+    # The store as a streaming ingest leaves it: many small files per month.
+    stores.write_click_facts(facts, store, files=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    stores.compact_closed_months(spark, store, int(open_month))
+    return stores.read_click_facts(spark, store)
+
+
+def merge_rollups(spark: SparkSession, root: str) -> DataFrame:
+    """History rollup plus per-partition partials of the topic clicks, merged and written."""
+    old = analytics.minute_rollup(_t(spark, root, "click_facts"))
+    decoded = clicks.decode_click_events(_t(spark, root, "click_messages"))
+    topic = clicks.enrich_clicks(decoded.withColumn("_batch", F.col("partition")))
+    partials = [old, topic.groupBy("short_code", F.date_trunc("minute", "clicked_at").alias("minute")).agg(
+        F.count(F.lit(1)).alias("click_count"), F.sum("cache_hit").cast("bigint").alias("cache_hits"))]
+    out = new_work_dir(spark, "merged_rollup")
+    analytics.merge_rollups(*partials).write.parquet(out)
+    return tables.read_store(spark, out, schemas.MINUTE_ROLLUP)
+
+
+def link_snapshot_path(spark: SparkSession, name: str) -> str:
+    return new_work_dir(spark, name)
+
+
+def create_links(spark: SparkSession, root: str, base_url: str = "http://localhost:3000") -> DataFrame:
+    from linkpulse.operators import codes as _codes
+
+    outcomes, next_links = _codes.create_links(_t(spark, root, "links"), _t(spark, root, "link_requests"), base_url)
+    next_links.write.parquet(link_snapshot_path(spark, "links_next"))
+    return outcomes
+
+
+def deactivate_links(spark: SparkSession, root: str) -> DataFrame:
+    outcomes, next_links = registry.deactivate_links(_t(spark, root, "links"), _t(spark, root, "requests"))
+    next_links.write.parquet(link_snapshot_path(spark, "links_next"))
+    return outcomes
+
+
+def propagate_deletes(spark: SparkSession, root: str) -> DataFrame:
+    links_next, facts_next = registry.propagate_deletes(
+        _t(spark, root, "links"), _t(spark, root, "users"), _t(spark, root, "click_facts")
+    )
+    links_path = link_snapshot_path(spark, "links_next")
+    links_next.write.parquet(links_path)
+    stores.write_click_facts(facts_next, new_work_dir(spark, "click_facts_next"))
+    return tables.read_store(spark, links_path, schemas.LINKS)
+
+
+def create_and_resolve_links(spark: SparkSession, root: str) -> DataFrame:
+    from linkpulse.operators import codes as _codes
+
+    _, next_links = _codes.create_links(_t(spark, root, "links"), _t(spark, root, "link_requests"))
+    path = link_snapshot_path(spark, "links_next")
+    next_links.write.parquet(path)
+    snapshot = tables.read_store(spark, path, schemas.LINKS)
+    return traffic.resolve_redirects(
+        _t(spark, root, "requests"), snapshot, _t(spark, root, "geo_ips"), _t(spark, root, "regions"),
+        _t(spark, root, "country_regions"),
+    )
+
+
+def _redirect_log(spark: SparkSession, root: str):
+    work = new_work_dir(spark, "redirect_log")
+    outcomes = redirect_path.process_redirect_log(f"{work}/outcomes", f"{work}/events", *_redirect_inputs(spark, root))
+    return outcomes, f"{work}/events"
+
+
+def process_redirect_log(spark: SparkSession, root: str) -> DataFrame:
+    outcomes, _ = _redirect_log(spark, root)
+    return outcomes.select(*redirect_path.OUTCOME_COLUMNS)
+
+
+def redirect_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    outcomes, _ = _redirect_log(spark, root)
+    return redirect_path.redirect_status_counts(outcomes)
+
+
+def request_log_report(spark: SparkSession, root: str) -> DataFrame:
+    _, events = _redirect_log(spark, root)
+    facts = new_work_dir(spark, "request_log_facts")
+    return redirect_path.request_log_report(spark, events, facts, _t(spark, root, "links"))
+
+
+def publish_click_events(spark: SparkSession, root: str) -> DataFrame:
+    served = traffic.resolve(*_redirect_inputs(spark, root)).where(F.col("status") == 301)
+    events = served.select("request_id", "requested_at", *traffic.click_event_columns(served))
+    out = new_work_dir(spark, "click_records")
+    stores.write_click_records(stores.click_records(events, ["requested_at", "request_id"]), out, ["requested_at", "request_id"])
+    return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def read_click_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The topic read as a stream from the earliest records, landed and read back."""
+    work = new_work_dir(spark, "click_stream")
+    view = _click_stream_view(table_stream(configure(spark), root, "click_messages"))
+    q = (
+        view.writeStream.format("parquet").option("path", f"{work}/records")
+        .option("checkpointLocation", f"{work}/_checkpoint").trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/records")
+
+
+def _ingest(spark: SparkSession, root: str) -> ingest.IngestPaths:
+    paths = ingest.IngestPaths(new_work_dir(spark, "ingest"))
+    ingest.run_ingest_until_caught_up(table_stream(configure(spark), root, "click_messages"), paths)
+    return paths
+
+
+def ingest_click_stream(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingested_facts(spark, _ingest(spark, root))
+
+
+def stream_minute_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.merged_rollup(spark, _ingest(spark, root))
+
+
+def live_click_rate(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.live_click_rate(spark, _ingest(spark, root))
+
+
+def live_link_report(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    paths = _ingest(spark, root)
+    facts = _t(spark, root, "click_facts").unionByName(ingest.ingested_facts(spark, paths))
+    return reports.link_report(_t(spark, root, "links"), facts, hours)
+
+
+def stream_redirect_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "redirect_stream")
+    live = table_stream(configure(spark), root, "requests")
+    statics = [_t(spark, root, n) for n in ("links", "geo_ips", "regions", "country_regions")]
+    q = redirects.start_redirect_outcomes(
+        redirects.redirect_outcome_stream(live, *statics), f"{work}/outcomes", f"{work}/_checkpoint",
+        {"availableNow": True},
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/outcomes")
