@@ -298,3 +298,103 @@ def click_rate_history(facts: DataFrame, as_of, span_seconds: int = 3600) -> Dat
         "history",
         F.transform("history", lambda v: v / F.greatest(F.array_max("history"), F.lit(1)).cast("double")).alias("bars"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the default-parameter jobs return; the test suite compares against it.
+
+MINUTE_ROLLUP_SQL = """
+SELECT short_code,
+       date_trunc('minute', clicked_at AT TIME ZONE 'UTC') AS minute,
+       count(*)::BIGINT AS click_count,
+       sum(cache_hit)::BIGINT AS cache_hits
+FROM click_facts
+GROUP BY 1, 2
+"""
+
+CLICKS_OVER_TIME_SQL = """
+WITH bound AS (
+  SELECT max(clicked_at AT TIME ZONE 'UTC') - INTERVAL 24 HOUR AS cutoff FROM click_facts
+), rollup AS (
+  SELECT short_code, date_trunc('minute', clicked_at AT TIME ZONE 'UTC') AS minute,
+         count(*)::BIGINT AS click_count, sum(cache_hit)::BIGINT AS cache_hits
+  FROM click_facts GROUP BY 1, 2
+)
+SELECT short_code, minute, strftime(minute, '%Y-%m-%d %H:%M:%S') AS minute_label,
+       (row_number() OVER (PARTITION BY short_code ORDER BY minute))::INTEGER AS position,
+       click_count, cache_hits
+FROM rollup, bound
+WHERE minute >= bound.cutoff
+"""
+
+TOTAL_CLICKS_SQL = """
+SELECT l.id, l.short_code, coalesce(c.n, 0)::BIGINT AS total_clicks
+FROM links l
+LEFT JOIN (SELECT short_code, count(*) AS n FROM click_facts GROUP BY 1) c ON c.short_code = l.short_code
+"""
+
+CLICKS_LAST_MINUTE_SQL = """
+WITH bound AS (SELECT max(clicked_at) - INTERVAL 60 SECOND AS since FROM click_facts)
+SELECT l.id, l.short_code, coalesce(c.n, 0)::BIGINT AS clicks
+FROM links l
+LEFT JOIN (
+  SELECT short_code, count(*) AS n FROM click_facts, bound WHERE clicked_at >= bound.since GROUP BY 1
+) c ON c.short_code = l.short_code
+"""
+
+CLICKS_BY_COUNTRY_SQL = """
+SELECT short_code, country, clicks,
+       clicks::DOUBLE / sum(clicks) OVER (PARTITION BY short_code) AS share
+FROM (SELECT short_code, country, count(*)::BIGINT AS clicks FROM click_facts GROUP BY 1, 2)
+"""
+
+DEVICE_BREAKDOWN_SQL = """
+SELECT short_code, device_type, clicks,
+       round_even(clicks::DOUBLE * 100.0 / sum(clicks) OVER (PARTITION BY short_code) * 100.0, 0) / 100.0 AS percentage,
+       (row_number() OVER (PARTITION BY short_code ORDER BY clicks DESC, device_type))::INTEGER AS rank
+FROM (SELECT short_code, device_type, count(*)::BIGINT AS clicks FROM click_facts GROUP BY 1, 2)
+"""
+
+TOP_REFERRERS_SQL = """
+WITH counted AS (
+  SELECT short_code, CASE WHEN referrer = '' THEN 'Direct' ELSE referrer END AS referrer, count(*)::BIGINT AS clicks
+  FROM click_facts GROUP BY 1, 2
+), ranked AS (
+  SELECT *, (row_number() OVER (PARTITION BY short_code ORDER BY clicks DESC, referrer))::INTEGER AS rank FROM counted
+)
+SELECT short_code, rank, referrer,
+       CASE WHEN length(referrer) <= 30 THEN referrer ELSE substr(referrer, 1, 30) || '…' END AS label,
+       clicks
+FROM ranked WHERE rank <= 10
+"""
+
+RECENT_GEO_POINTS_SQL = """
+SELECT short_code, rank, lat, lon, country, city, clicked_at FROM (
+  SELECT short_code, lat, lon, country, city, clicked_at AT TIME ZONE 'UTC' AS clicked_at,
+         (row_number() OVER (PARTITION BY short_code ORDER BY clicked_at DESC, lat, lon, country, city))::INTEGER AS rank
+  FROM click_facts WHERE lat <> 0 AND lon <> 0
+) WHERE rank <= 500
+"""
+
+TOP_LOCATIONS_SQL = """
+WITH counted AS (
+  SELECT short_code, country, city, count(*)::BIGINT AS clicks
+  FROM click_facts WHERE lat <> 0 AND lon <> 0 GROUP BY 1, 2, 3
+), ranked AS (
+  SELECT *, sum(clicks) OVER (PARTITION BY short_code) AS located,
+         (row_number() OVER (PARTITION BY short_code ORDER BY clicks DESC, country, city))::INTEGER AS rank
+  FROM counted
+)
+SELECT short_code, rank, country, city,
+       CASE WHEN city <> '' THEN city WHEN country <> '' THEN country ELSE 'Unknown' END AS label,
+       clicks, floor(clicks::DOUBLE * 1000.0 / located + 0.5) / 10.0 AS share
+FROM ranked WHERE rank <= 8
+"""
+
+FILTER_CLICKS_SQL = """
+WITH bound AS (SELECT max(clicked_at) - INTERVAL 24 HOUR AS since FROM click_facts)
+SELECT short_code, original_url, ip_address, user_agent, referrer, device_type, country, city, lat, lon,
+       clicked_at AT TIME ZONE 'UTC' AS clicked_at, cache_hit, node_id, region_id, click_month
+FROM click_facts, bound
+WHERE clicked_at >= bound.since AND lat <> 0 AND lon <> 0
+"""
