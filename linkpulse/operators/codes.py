@@ -253,3 +253,67 @@ def create_links(links: DataFrame, link_requests: DataFrame, base_url: str = "ht
         "id", "short_code", "original_url", "user_id", "is_active", "expires_at", "created_at"
     ).unionByName(new_rows)
     return outcomes, next_links
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+ASSIGN_SHORT_CODES_SQL = """
+WITH digits AS (
+  SELECT id, short_code,
+         list_reduce(list_transform(range(10, -1, -1), lambda p:
+           substr('0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                  ((id // (62::HUGEINT ** p)::BIGINT) % 62)::INTEGER + 1, 1)), lambda a, b: a || b) AS padded
+  FROM links
+)
+SELECT id, short_code,
+       CASE WHEN id < 0 THEN NULL WHEN ltrim(padded, '0') = '' THEN '0' ELSE ltrim(padded, '0') END AS code,
+       coalesce(short_code = CASE WHEN ltrim(padded, '0') = '' THEN '0' ELSE ltrim(padded, '0') END, false) AS is_generated
+FROM digits
+"""
+
+_VALIDATED = r"""
+WITH b AS (
+  SELECT request_id, requested_at, body,
+         coalesce(json_valid(body) AND regexp_matches(body, '^[ \t\n\r]*\{'), false) AS is_obj
+  FROM link_requests
+), f AS (
+  SELECT *,
+    CASE WHEN is_obj THEN json_type(body, '$.url') END AS k_url,
+    CASE WHEN is_obj THEN json_extract_string(body, '$.url') END AS url,
+    CASE WHEN is_obj THEN json_type(body, '$.customCode') END AS k_code,
+    CASE WHEN is_obj THEN json_extract_string(body, '$.customCode') END AS code,
+    CASE WHEN is_obj THEN json_type(body, '$.expiresAt') END AS k_exp,
+    CASE WHEN is_obj THEN json_extract_string(body, '$.expiresAt') END AS exp
+  FROM b
+), c AS (
+  SELECT *,
+    coalesce(k_url = 'VARCHAR' AND regexp_full_match(url, '[A-Za-z][A-Za-z0-9+.\-]*:[^\s\x00-\x1f\x7f]+')
+      AND (lower(split_part(url, ':', 1)) NOT IN ('http', 'https', 'ftp', 'ws', 'wss')
+           OR regexp_matches(substr(url, strpos(url, ':') + 1), '^//([^/?#]*@)?[^/?#@:]')), false) AS url_ok,
+    (k_code IS NULL OR coalesce(k_code = 'VARCHAR' AND regexp_full_match(code, '[A-Za-z0-9]{3,12}'), false)) AS code_ok,
+    (k_exp IS NULL OR coalesce(k_exp = 'VARCHAR' AND regexp_full_match(exp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z')
+                               AND TRY_CAST(exp AS TIMESTAMPTZ) IS NOT NULL, false)) AS exp_ok
+  FROM f
+), e AS (
+  SELECT *, CASE WHEN NOT is_obj THEN ['body']
+                 ELSE list_filter([CASE WHEN NOT url_ok THEN 'url' END, CASE WHEN NOT code_ok THEN 'customCode' END,
+                                   CASE WHEN NOT exp_ok THEN 'expiresAt' END], lambda x: x IS NOT NULL) END AS errors
+  FROM c
+)
+SELECT request_id, requested_at, len(errors) = 0 AS valid,
+       CASE WHEN len(errors) = 0 THEN url END AS url,
+       CASE WHEN len(errors) = 0 AND k_code = 'VARCHAR' THEN code END AS custom_code,
+       CASE WHEN len(errors) = 0 THEN TRY_CAST(exp AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS expires_at,
+       errors
+FROM e
+"""
+
+VALIDATE_LINK_REQUESTS_SQL = f"SELECT * EXCLUDE (requested_at) FROM ({_VALIDATED})"
+
+FIND_CODE_CONFLICTS_SQL = f"""
+WITH v AS ({_VALIDATED}), w AS (SELECT * FROM v WHERE valid AND custom_code IS NOT NULL)
+SELECT request_id, custom_code,
+  CASE WHEN custom_code IN (SELECT short_code FROM links WHERE short_code IS NOT NULL) THEN 'registry'
+       WHEN row_number() OVER (PARTITION BY custom_code ORDER BY requested_at, request_id) > 1 THEN 'batch' END AS conflict
+FROM w
+"""

@@ -210,3 +210,69 @@ def deactivate_links(links: DataFrame, requests: DataFrame):
         "created_at",
     )
     return outcomes, next_links
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_LINK_COUNTS = """
+SELECT l.id, l.short_code, l.original_url, l.user_id, l.is_active,
+       l.expires_at AT TIME ZONE 'UTC' AS expires_at, l.created_at AT TIME ZONE 'UTC' AS created_at,
+       coalesce(c.n, 0)::BIGINT AS click_count
+FROM links l LEFT JOIN (SELECT short_code, count(*) AS n FROM click_facts GROUP BY 1) c ON c.short_code = l.short_code
+"""
+
+LINK_CLICK_COUNTS_SQL = _LINK_COUNTS
+
+LINK_DETAILS_SQL = f"""
+WITH asked AS (SELECT DISTINCT short_code FROM requests WHERE route = 'link_get' AND short_code IS NOT NULL),
+counted AS ({_LINK_COUNTS})
+SELECT a.short_code, c.id IS NOT NULL AS found, c.id, c.original_url, c.user_id, c.is_active,
+       c.expires_at, c.created_at, c.click_count
+FROM asked a LEFT JOIN counted c ON c.short_code = a.short_code
+"""
+
+LIST_LINKS_SQL = f"""
+SELECT position, id, short_code, original_url, is_active, expires_at, created_at, click_count FROM (
+  SELECT *, row_number() OVER (ORDER BY created_at DESC, id DESC)::BIGINT AS position FROM ({_LINK_COUNTS})
+) WHERE position BETWEEN 1 AND 20
+"""
+
+LINK_PAGE_SUMMARY_SQL = """
+SELECT count(*)::BIGINT AS total, 1 AS page, 20 AS "limit", ceil(count(*) / 20.0)::BIGINT AS pages FROM links
+"""
+
+AUDIT_CONSTRAINTS_SQL = """
+SELECT 'users' AS table_name, 'users_id_duplicate' AS rule, id, id::VARCHAR AS detail FROM users
+  WHERE id IN (SELECT id FROM users GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'users', 'users_email_duplicate', id, email FROM users
+  WHERE email IN (SELECT email FROM users WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1)
+UNION ALL SELECT 'users', 'users_email_too_long', id, email FROM users WHERE length(email) > 255
+UNION ALL SELECT 'users', 'users_api_key_duplicate', id, api_key FROM users
+  WHERE api_key IN (SELECT api_key FROM users WHERE api_key IS NOT NULL GROUP BY api_key HAVING count(*) > 1)
+UNION ALL SELECT 'users', 'users_api_key_missing_or_too_long', id, api_key FROM users
+  WHERE api_key IS NULL OR length(api_key) > 64
+UNION ALL SELECT 'links', 'links_id_duplicate', id, id::VARCHAR FROM links
+  WHERE id IN (SELECT id FROM links GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'links', 'links_short_code_duplicate', id, short_code FROM links
+  WHERE short_code IN (SELECT short_code FROM links WHERE short_code IS NOT NULL GROUP BY short_code HAVING count(*) > 1)
+UNION ALL SELECT 'links', 'links_short_code_missing_or_too_long', id, short_code FROM links
+  WHERE short_code IS NULL OR length(short_code) > 12
+UNION ALL SELECT 'links', 'links_original_url_missing', id, NULL FROM links WHERE original_url IS NULL
+UNION ALL SELECT 'links', 'links_user_unknown', id, user_id::VARCHAR FROM links
+  WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM users WHERE id IS NOT NULL)
+UNION ALL SELECT 'links', 'links_is_active_missing', id, NULL FROM links WHERE is_active IS NULL
+UNION ALL SELECT 'links', 'links_created_at_missing', id, NULL FROM links WHERE created_at IS NULL
+"""
+
+PROPAGATE_DELETES_SQL = """
+SELECT l.id, l.short_code, l.original_url,
+       CASE WHEN l.user_id IN (SELECT id FROM users WHERE id IS NOT NULL) THEN l.user_id END AS user_id,
+       l.is_active, l.expires_at AT TIME ZONE 'UTC' AS expires_at, l.created_at AT TIME ZONE 'UTC' AS created_at
+FROM links l
+"""
+
+DEACTIVATE_LINKS_SQL = """
+WITH asked AS (SELECT DISTINCT short_code FROM requests WHERE route = 'link_delete' AND short_code IS NOT NULL)
+SELECT a.short_code, CASE WHEN l.id IS NOT NULL THEN 200 ELSE 404 END AS status, l.id
+FROM asked a LEFT JOIN links l ON l.short_code = a.short_code
+"""

@@ -271,3 +271,128 @@ def build_click_events(requests, links, geo_ips, regions, country_regions, node_
     """The click event of every served (301) redirect."""
     served = resolve(requests, links, geo_ips, regions, country_regions, current_region).where(F.col("status") == 301)
     return served.select("request_id", *click_event_columns(served, node_id, current_region))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_IPS = r"""
+SELECT *,
+  coalesce(regexp_replace(split_part(x_forwarded_for, ',', 1), '^\s+|\s+$', '', 'g'), x_real_ip, '127.0.0.1') AS click_ip,
+  coalesce(regexp_replace(split_part(x_forwarded_for, ',', 1), '^\s+|\s+$', '', 'g'), x_real_ip, cf_connecting_ip, '127.0.0.1') AS geo_ip,
+  coalesce(regexp_replace(split_part(x_forwarded_for, ',', 1), '^\s+|\s+$', '', 'g'), x_real_ip, 'unknown') AS quota_ip
+FROM requests
+"""
+
+_PRIVATE = r"""coalesce(regexp_matches({ip}, '^(127\.|10\.|192\.168\.|172\.(1[6-9]|2[0-9]|3[01])\.|fc00:)')
+  OR {ip} = '::1' OR lower({ip}) = 'unknown', false)"""
+
+RESOLVE_CLIENT_IP_SQL = f"SELECT request_id, click_ip, geo_ip, quota_ip FROM ({_IPS})"
+
+FLAG_PRIVATE_IPS_SQL = f"""
+SELECT geo_ip AS ip, {_PRIVATE.format(ip='geo_ip')} AS is_private, count(*)::BIGINT AS requests
+FROM ({_IPS}) GROUP BY geo_ip
+"""
+
+_GEO = f"""
+SELECT r.*, r.geo_ip AS ip, {_PRIVATE.format(ip='r.geo_ip')} AS is_private,
+  CASE WHEN {_PRIVATE.format(ip='r.geo_ip')} THEN 'Local' WHEN g.ip IS NOT NULL THEN g.country ELSE 'Unknown' END AS country,
+  CASE WHEN {_PRIVATE.format(ip='r.geo_ip')} THEN 'LO' WHEN g.ip IS NOT NULL THEN g.country_code ELSE 'XX' END AS country_code,
+  CASE WHEN {_PRIVATE.format(ip='r.geo_ip')} THEN 'Unknown' WHEN g.ip IS NOT NULL THEN g.region ELSE 'Unknown' END AS region,
+  CASE WHEN {_PRIVATE.format(ip='r.geo_ip')} THEN 'Unknown' WHEN g.ip IS NOT NULL THEN g.city ELSE 'Unknown' END AS city,
+  CASE WHEN {_PRIVATE.format(ip='r.geo_ip')} THEN 0.0 WHEN g.ip IS NOT NULL THEN g.lat ELSE 0.0 END AS lat,
+  CASE WHEN {_PRIVATE.format(ip='r.geo_ip')} THEN 0.0 WHEN g.ip IS NOT NULL THEN g.lon ELSE 0.0 END AS lon,
+  CASE WHEN {_PRIVATE.format(ip='r.geo_ip')} THEN 'Unknown' WHEN g.ip IS NOT NULL THEN g.isp ELSE 'Unknown' END AS isp
+FROM ({_IPS}) r LEFT JOIN geo_ips g ON g.ip = r.geo_ip
+"""
+
+GEOLOCATE_REQUESTS_SQL = f"""
+SELECT request_id, ip, country, country_code, region, city, lat, lon, isp, is_private FROM ({_GEO})
+"""
+
+_DISTANCE = """floor(6371.0 * 2 * atan2(sqrt(least(pow(sin(radians(g.lat2 - {lat}) / 2), 2)
+  + cos(radians({lat})) * cos(radians(g.lat2)) * pow(sin(radians(g.lon2 - {lon}) / 2), 2), 1.0)),
+  sqrt(1 - least(pow(sin(radians(g.lat2 - {lat}) / 2), 2)
+  + cos(radians({lat})) * cos(radians(g.lat2)) * pow(sin(radians(g.lon2 - {lon}) / 2), 2), 1.0))) + 0.5)::INTEGER"""
+
+NEAREST_REGION_SQL = f"""
+WITH d AS (
+  SELECT p.ip, g.id AS region_id, g.position, {_DISTANCE.format(lat='p.lat', lon='p.lon')} AS distance_km
+  FROM geo_ips p, (SELECT id, position, lat AS lat2, lon AS lon2 FROM regions) g
+), r AS (
+  SELECT ip, list({{'region_id': region_id, 'distance_km': distance_km}} ORDER BY distance_km, position) AS ranking
+  FROM d GROUP BY ip
+)
+SELECT ip, ranking[1].region_id AS region_id, ranking[1].distance_km AS distance_km, ranking FROM r
+"""
+
+_ROUTED = f"""
+WITH geo AS ({_GEO}),
+near AS (
+  SELECT q.request_id, arg_min(g.id, g.position + 1000 * {_DISTANCE.format(lat='q.lat', lon='q.lon')}) AS near_id,
+         min({_DISTANCE.format(lat='q.lat', lon='q.lon')}) AS near_km
+  FROM geo q, (SELECT id, position, lat AS lat2, lon AS lon2 FROM regions) g GROUP BY q.request_id
+),
+mapped AS (
+  SELECT geo.*, cr.region_id AS mapped_id, near.near_id, near.near_km
+  FROM geo LEFT JOIN country_regions cr ON cr.country_code = geo.country_code
+  JOIN near ON near.request_id = geo.request_id
+),
+decided AS (
+  SELECT *,
+    CASE WHEN is_private OR country_code = 'XX' THEN 'us-east'
+         WHEN mapped_id IS NOT NULL THEN CASE WHEN mapped_id IN (SELECT id FROM regions) THEN mapped_id
+                                              ELSE (SELECT id FROM regions ORDER BY position LIMIT 1) END
+         ELSE near_id END AS region_id,
+    CASE WHEN is_private OR country_code = 'XX' THEN 'local' WHEN mapped_id IS NOT NULL THEN 'country' ELSE 'nearest' END AS decision,
+    CASE WHEN is_private OR country_code = 'XX' OR mapped_id IS NOT NULL THEN 0 ELSE near_km END::INTEGER AS distance_km
+  FROM mapped
+)
+SELECT d.*, d.region_id = 'us-east' AS is_current, rg.endpoint
+FROM decided d LEFT JOIN regions rg ON rg.id = d.region_id
+"""
+
+ROUTE_REGIONS_SQL = f"SELECT request_id, region_id, decision, distance_km, is_current, endpoint FROM ({_ROUTED})"
+
+REGION_TRAFFIC_SHARE_SQL = f"""
+SELECT region_id, decision, count(*)::BIGINT AS requests, count(*)::DOUBLE / sum(count(*)) OVER () AS share
+FROM ({_ROUTED}) GROUP BY 1, 2
+"""
+
+UNRESOLVED_IPS_SQL = f"""
+SELECT geo_ip AS ip, count(*)::BIGINT AS requests,
+       min(requested_at) AT TIME ZONE 'UTC' AS first_seen, max(requested_at) AT TIME ZONE 'UTC' AS last_seen
+FROM ({_IPS}) r
+WHERE NOT {_PRIVATE.format(ip='geo_ip')} AND geo_ip NOT IN (SELECT ip FROM geo_ips WHERE ip IS NOT NULL)
+GROUP BY geo_ip
+"""
+
+_RESOLVED = f"""
+WITH routed AS (SELECT * FROM ({_ROUTED}) WHERE route = 'redirect'),
+j AS (
+  SELECT r.*, l.id AS link_id0, l.original_url AS target, l.is_active AS active, l.expires_at AS link_expires
+  FROM routed r LEFT JOIN links l ON l.short_code = r.short_code
+),
+s AS (
+  SELECT *, CASE WHEN NOT is_current THEN 302
+                 WHEN link_id0 IS NULL OR NOT coalesce(active, false) THEN 404
+                 WHEN coalesce(link_expires < requested_at, false) THEN 410 ELSE 301 END AS status
+  FROM j
+)
+SELECT *, CASE WHEN status = 302 THEN endpoint || '/' || short_code WHEN status = 301 THEN target END AS location,
+       CASE WHEN status <> 302 THEN link_id0 END AS link_id
+FROM s
+"""
+
+RESOLVE_REDIRECTS_SQL = f"SELECT request_id, status, location, link_id FROM ({_RESOLVED})"
+
+BUILD_CLICK_EVENTS_SQL = f"""
+SELECT request_id, short_code AS shortCode, target AS originalUrl, click_ip AS ipAddress,
+       coalesce(user_agent, '') AS userAgent, referer AS referrer,
+       CASE WHEN lower(coalesce(user_agent, '')) SIMILAR TO '.*(bot|crawl|spider|slurp|wget|curl).*' THEN 'bot'
+            WHEN lower(coalesce(user_agent, '')) SIMILAR TO '.*(mobile|android|iphone|ipad|ipod).*' THEN 'mobile'
+            ELSE 'desktop' END AS deviceType,
+       country_code AS country, city, lat, lon,
+       strftime(requested_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ') AS clickedAt,
+       coalesce(source = 'cache', false) AS cacheHit, 'node-1' AS nodeId, 'us-east' AS regionId
+FROM ({_RESOLVED}) WHERE status = 301
+"""
