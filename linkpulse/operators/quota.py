@@ -221,3 +221,111 @@ def quota_denials(policy: DataFrame) -> DataFrame:
         .join(peak, "general_key")
         .select("general_key", "requests", "denied", "first_denied_at", F.col("peak_minute_requests").cast("bigint"))
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). The
+# sliding log is a recursive walk per key that carries the admitted times.
+
+
+def _sliding_log_sql(base: str, window_ms: int) -> str:
+    """Recursive walk over ``base`` rows (request_id, quota_key, t, lim, requested_at)."""
+    kept = f"list_filter(w.log, lambda x: x > b.t - {window_ms})"
+    return f"""
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY quota_key ORDER BY requested_at, request_id) AS rn FROM ({base})
+), walk AS (
+  SELECT request_id, quota_key, rn, t, lim, 0 < lim AS allowed,
+         CASE WHEN 0 < lim THEN [t] ELSE []::BIGINT[] END AS log, 0 AS n
+  FROM ordered WHERE rn = 1
+  UNION ALL
+  SELECT b.request_id, b.quota_key, b.rn, b.t, b.lim, len({kept}) < b.lim,
+         CASE WHEN len({kept}) < b.lim THEN list_append({kept}, b.t) ELSE {kept} END,
+         len({kept})
+  FROM walk w JOIN ordered b ON b.quota_key = w.quota_key AND b.rn = w.rn + 1
+), decided AS (
+  SELECT request_id, quota_key, allowed,
+         greatest(0, lim - n - CASE WHEN allowed THEN 1 ELSE 0 END)::INTEGER AS remaining,
+         lim::INTEGER AS "limit",
+         (CASE WHEN len(log) > 0 THEN log[1] ELSE t END + {window_ms})::BIGINT AS reset_at, t
+  FROM walk
+)"""
+
+
+def _ips_sql() -> str:
+    from linkpulse.operators.traffic import _IPS
+
+    return _IPS
+
+
+RATE_LIMIT_SQL = f"""
+WITH RECURSIVE {_sliding_log_sql(
+    f"SELECT request_id, requested_at, 'ip:' || quota_ip AS quota_key, epoch_ms(requested_at) AS t, 100 AS lim FROM ({_ips_sql()})",
+    DEFAULT_WINDOW_MS)}
+SELECT request_id, quota_key, allowed, remaining, "limit", reset_at, ceil(reset_at / 1000.0)::BIGINT AS reset,
+       CASE WHEN NOT allowed THEN ceil((reset_at - t) / 1000.0)::BIGINT END AS retry_after
+FROM decided
+"""
+
+_GENERAL_BASE = f"""
+SELECT request_id, requested_at, route, quota_ip,
+       CASE WHEN coalesce(api_key <> '', false) THEN 'user:' || api_key ELSE 'ip:' || quota_ip END AS quota_key,
+       epoch_ms(requested_at) AS t,
+       CASE WHEN coalesce(api_key <> '', false) THEN 1000 ELSE 100 END AS lim
+FROM ({_ips_sql()})
+"""
+
+_POLICY = f"""
+WITH RECURSIVE {_sliding_log_sql(_GENERAL_BASE, DEFAULT_WINDOW_MS)},
+general AS (
+  SELECT g.*, d.allowed, d.remaining, d."limit", ceil(d.reset_at / 1000.0)::BIGINT AS reset,
+         CASE WHEN NOT d.allowed THEN ceil((d.reset_at - d.t) / 1000.0)::BIGINT END AS retry_after
+  FROM ({_GENERAL_BASE}) g JOIN decided d USING (request_id)
+), cbase AS (
+  SELECT request_id, requested_at, 'shorten:' || quota_ip AS quota_key, t, 20 AS lim
+  FROM general WHERE route = 'shorten' AND allowed
+), cordered AS (
+  SELECT *, row_number() OVER (PARTITION BY quota_key ORDER BY requested_at, request_id) AS rn FROM cbase
+), cwalk AS (
+  SELECT request_id, quota_key, rn, t, lim, 0 < lim AS allowed,
+         CASE WHEN 0 < lim THEN [t] ELSE []::BIGINT[] END AS log, 0 AS n
+  FROM cordered WHERE rn = 1
+  UNION ALL
+  SELECT b.request_id, b.quota_key, b.rn, b.t, b.lim, len(list_filter(w.log, lambda x: x > b.t - {DEFAULT_WINDOW_MS})) < b.lim,
+         CASE WHEN len(list_filter(w.log, lambda x: x > b.t - {DEFAULT_WINDOW_MS})) < b.lim
+              THEN list_append(list_filter(w.log, lambda x: x > b.t - {DEFAULT_WINDOW_MS}), b.t)
+              ELSE list_filter(w.log, lambda x: x > b.t - {DEFAULT_WINDOW_MS}) END,
+         len(list_filter(w.log, lambda x: x > b.t - {DEFAULT_WINDOW_MS}))
+  FROM cwalk w JOIN cordered b ON b.quota_key = w.quota_key AND b.rn = w.rn + 1
+), created AS (
+  SELECT request_id, quota_key AS create_key, allowed AS c_allowed,
+         greatest(0, lim - n - CASE WHEN allowed THEN 1 ELSE 0 END)::INTEGER AS c_remaining, lim::INTEGER AS c_limit,
+         ((CASE WHEN len(log) > 0 THEN log[1] ELSE t END + {DEFAULT_WINDOW_MS}) / 1000.0) AS c_reset_s,
+         CASE WHEN NOT allowed THEN ceil(((CASE WHEN len(log) > 0 THEN log[1] ELSE t END + {DEFAULT_WINDOW_MS}) - t) / 1000.0)::BIGINT END AS c_retry
+  FROM cwalk
+), policy AS (
+  SELECT g.request_id, g.requested_at, g.quota_key AS general_key, c.create_key,
+         g.allowed AND coalesce(c.c_allowed, true) AS allowed,
+         CASE WHEN NOT (g.allowed AND coalesce(c.c_allowed, true)) THEN 429 END AS status,
+         CASE WHEN c.create_key IS NOT NULL THEN c.c_remaining ELSE g.remaining END AS remaining,
+         CASE WHEN c.create_key IS NOT NULL THEN c.c_limit ELSE g."limit" END AS "limit",
+         CASE WHEN c.create_key IS NOT NULL THEN ceil(c.c_reset_s)::BIGINT ELSE g.reset END AS reset,
+         CASE WHEN c.create_key IS NOT NULL THEN c.c_retry ELSE g.retry_after END AS retry_after
+  FROM general g LEFT JOIN created c USING (request_id)
+)"""
+
+APPLY_QUOTA_POLICY_SQL = f"""{_POLICY}
+SELECT request_id, general_key, create_key, allowed, status, remaining, "limit", reset, retry_after FROM policy
+"""
+
+QUOTA_DENIALS_SQL = f"""{_POLICY},
+peak AS (
+  SELECT general_key, max(n)::BIGINT AS peak_minute_requests FROM (
+    SELECT general_key, date_trunc('minute', requested_at AT TIME ZONE 'UTC') AS m, count(*) AS n FROM policy GROUP BY 1, 2
+  ) GROUP BY 1
+)
+SELECT p.general_key, count(*)::BIGINT AS requests, count(*) FILTER (WHERE status = 429)::BIGINT AS denied,
+       min(requested_at) FILTER (WHERE status = 429) AT TIME ZONE 'UTC' AS first_denied_at,
+       any_value(k.peak_minute_requests) AS peak_minute_requests
+FROM policy p JOIN peak k USING (general_key)
+GROUP BY p.general_key HAVING count(*) FILTER (WHERE status = 429) > 0
+"""

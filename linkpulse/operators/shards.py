@@ -133,3 +133,59 @@ def shard_load(links: DataFrame, nodes: DataFrame) -> DataFrame:
         keys.alias("keys"),
         F.when(total > 0, keys / total).cast("double").alias("key_share"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+
+def _ring_sql(states) -> str:
+    names = ", ".join(f"'{s}'" for s in states)
+    return f"""SELECT pos, min(node_id) AS node_id FROM (
+    SELECT node_id, ('0x' || substr(md5(node_id || ':vnode:' || i::VARCHAR), 1, 8))::BIGINT AS pos
+    FROM nodes, range(0, {VIRTUAL_NODES}) t(i) WHERE state IN ({names})
+  ) GROUP BY pos"""
+
+
+_KEYS = "SELECT id, short_code, ('0x' || substr(md5(short_code), 1, 8))::BIGINT AS h FROM links"
+
+
+def _owner_sql(states) -> str:
+    return f"""
+WITH ring AS ({_ring_sql(states)}), keys AS ({_KEYS})
+SELECT k.id, k.short_code, k.h AS key_hash,
+  coalesce((SELECT r.node_id FROM ring r WHERE r.pos >= k.h ORDER BY r.pos LIMIT 1),
+           (SELECT r.node_id FROM ring r ORDER BY r.pos LIMIT 1)) AS node_id
+FROM keys k
+"""
+
+
+ASSIGN_SHARDS_SQL = _owner_sql(CURRENT_STATES)
+
+ASSIGN_REPLICAS_SQL = f"""
+WITH ring AS ({_ring_sql(CURRENT_STATES)}), keys AS ({_KEYS}),
+dist AS (
+  SELECT k.id, k.short_code, r.node_id,
+         min(CASE WHEN r.pos >= k.h THEN r.pos - k.h ELSE r.pos - k.h + {HASH_SPACE} END) AS d
+  FROM keys k, ring r GROUP BY 1, 2, 3
+)
+SELECT id, short_code, rank, node_id FROM (
+  SELECT id, short_code, node_id, (row_number() OVER (PARTITION BY id ORDER BY d))::INTEGER AS rank FROM dist
+) WHERE rank <= 3
+"""
+
+SHARD_MOVES_SQL = f"""
+SELECT b.id, b.short_code, b.node_id AS old_node, a.node_id AS new_node
+FROM ({_owner_sql(CURRENT_STATES)}) b JOIN ({_owner_sql(AFTER_STATES)}) a USING (id)
+WHERE b.node_id IS DISTINCT FROM a.node_id
+"""
+
+SHARD_LOAD_SQL = f"""
+WITH ring AS ({_ring_sql(CURRENT_STATES)}),
+members AS (SELECT DISTINCT node_id FROM nodes WHERE state IN ('active', 'leaving')),
+owners AS ({_owner_sql(CURRENT_STATES)}),
+owned AS (SELECT node_id, count(*) AS keys FROM owners GROUP BY 1),
+pos AS (SELECT node_id, count(*) AS positions FROM ring GROUP BY 1)
+SELECT m.node_id, coalesce(p.positions, 0)::INTEGER AS positions, coalesce(o.keys, 0)::BIGINT AS keys,
+       coalesce(o.keys, 0)::DOUBLE / (SELECT count(*) FROM links) AS key_share
+FROM members m LEFT JOIN pos p USING (node_id) LEFT JOIN owned o USING (node_id)
+"""
