@@ -436,3 +436,41 @@ def stream_redirect_outcomes(spark: SparkSession, root: str) -> DataFrame:
     )
     q.awaitTermination()
     return spark.read.parquet(f"{work}/outcomes")
+
+
+def _quota_stream(spark: SparkSession, root: str, policy: bool):
+    from linkpulse.streaming import quota as stream_quota
+
+    paths = stream_quota.QuotaPaths(new_work_dir(spark, "quota_stream"))
+    q = stream_quota.start_quota_stream(
+        table_stream(configure(spark), root, "requests"), paths, policy, {"availableNow": True}
+    )
+    q.awaitTermination()
+    stream_quota.finish(spark, paths, policy)
+    return stream_quota, paths
+
+
+def stream_rate_limit(spark: SparkSession, root: str) -> DataFrame:
+    mod, paths = _quota_stream(spark, root, policy=False)
+    return mod.general_decisions(spark, paths).select(
+        "request_id", "quota_key", "late", "allowed", "remaining", "reset_at", "retry_after"
+    )
+
+
+def stream_quota_policy(spark: SparkSession, root: str) -> DataFrame:
+    mod, paths = _quota_stream(spark, root, policy=True)
+    return mod.policy_decisions(spark, paths).select("request_id", "late", "allowed", "status", "retry_after")
+
+
+def stream_redirect_events(spark: SparkSession, root: str) -> DataFrame:
+    from linkpulse.streaming import quota as stream_quota
+
+    paths = stream_quota.QuotaPaths(new_work_dir(spark, "redirect_events"))
+    statics = [_t(spark, root, n) for n in ("links", "geo_ips", "regions", "country_regions")]
+    publish = redirects.click_record_publisher(paths.store("events"), *statics)
+    q = stream_quota.start_quota_stream(
+        table_stream(configure(spark), root, "requests"), paths, True, {"availableNow": True}, publish=publish
+    )
+    q.awaitTermination()
+    stream_quota.finish(spark, paths, True, publish=publish)
+    return spark.read.parquet(paths.store("events")).select("key", "value", "headers")

@@ -54,26 +54,70 @@ def _ceil_div(a: int, b: int) -> int:
     return -((-a) // b)
 
 
-def fold_sliding_log(batches, window_ms: int, state=None):
-    """Decide sorted rows ``(quota_key, t, request_id, limit)`` one key at a time.
+STATE_SCHEMA = StructType(
+    [StructField("quota_key", StringType()), StructField("admitted_t", LongType())]
+)
+
+FOLD_SCHEMA = StructType(list(DECISION_SCHEMA.fields) + [StructField("admitted_t", LongType())])
+
 
-    ``state`` optionally maps a key to the admitted times carried in from an
-    earlier run (used by the streaming job). Yields decision frames.
+def fold_sliding_log(batches, window_ms: int, keep_after=None):
+    """Decide sorted rows one key at a time.
+
+    Input rows: ``quota_key, kind, t, request_id, limit`` sorted by key, kind,
+    time and id. ``kind`` 0 rows are admitted times carried in from earlier
+    micro-batches; ``kind`` 1 rows are requests to decide. With ``keep_after``
+    set, each key's admitted times later than it are emitted again as state
+    rows (``request_id`` null) for the next micro-batch; older ones can no
+    longer matter and are dropped, so idle keys expire.
     """
-    state = state or {}
     current = None
     log: deque = deque()
+    out = {k: [] for k in FOLD_SCHEMA.fieldNames()}
+
+    def flush_state():
+        if keep_after is None or current is None:
+            return
+        for a in log:
+            if a > keep_after:
+                for k in FOLD_SCHEMA.fieldNames():
+                    out[k].append(None)
+                out["quota_key"][-1] = current
+                out["admitted_t"][-1] = a
+
+    def frame():
+        df = pd.DataFrame(
+            {
+                "request_id": pd.array(out["request_id"], dtype="Int64"),
+                "quota_key": out["quota_key"],
+                "allowed": pd.array(out["allowed"], dtype="boolean"),
+                "remaining": pd.array(out["remaining"], dtype="Int32"),
+                "limit": pd.array(out["limit"], dtype="Int32"),
+                "reset_at": pd.array(out["reset_at"], dtype="Int64"),
+                "reset": pd.array(out["reset"], dtype="Int64"),
+                "retry_after": pd.array(out["retry_after"], dtype="Int64"),
+                "admitted_t": pd.array(out["admitted_t"], dtype="Int64"),
+            }
+        )
+        for v in out.values():
+            v.clear()
+        return df
+
     for pdf in batches:
         if pdf.empty:
             continue
-        keys = pdf["quota_key"].tolist()
-        times = pdf["t"].tolist()
-        limits = pdf["limit"].tolist()
-        allowed, remaining, reset_at, reset, retry = [], [], [], [], []
-        for key, t, limit in zip(keys, times, limits):
+        for key, kind, t, rid, limit in zip(
+            pdf["quota_key"].tolist(), pdf["kind"].tolist(), pdf["t"].tolist(),
+            pdf["request_id"].tolist(), pdf["limit"].tolist(),
+        ):
             if key != current:
+                flush_state()
                 current = key
-                log = deque(state.get(key, ()))
+                log = deque()
+            if kind == 0:
+                log.append(t)
+                continue
+            limit = int(limit)
             horizon = t - window_ms
             while log and log[0] <= horizon:
                 log.popleft()
@@ -82,23 +126,50 @@ def fold_sliding_log(batches, window_ms: int, state=None):
             if ok:
                 log.append(t)
             r_at = (log[0] + window_ms) if log else (t + window_ms)
-            allowed.append(ok)
-            remaining.append(max(0, limit - n - (1 if ok else 0)))
-            reset_at.append(r_at)
-            reset.append(_ceil_div(r_at, 1000))
-            retry.append(None if ok else _ceil_div(r_at - t, 1000))
-        yield pd.DataFrame(
-            {
-                "request_id": pdf["request_id"].astype("int64"),
-                "quota_key": keys,
-                "allowed": allowed,
-                "remaining": pd.array(remaining, dtype="int32"),
-                "limit": pd.array(limits, dtype="int32"),
-                "reset_at": pd.array(reset_at, dtype="int64"),
-                "reset": pd.array(reset, dtype="int64"),
-                "retry_after": pd.array(retry, dtype="Int64"),
-            }
-        )
+            out["request_id"].append(int(rid))
+            out["quota_key"].append(key)
+            out["allowed"].append(ok)
+            out["remaining"].append(max(0, limit - n - (1 if ok else 0)))
+            out["limit"].append(limit)
+            out["reset_at"].append(r_at)
+            out["reset"].append(_ceil_div(r_at, 1000))
+            out["retry_after"].append(None if ok else _ceil_div(r_at - t, 1000))
+            out["admitted_t"].append(None)
+        if out["quota_key"]:
+            yield frame()
+    flush_state()
+    if out["quota_key"]:
+        yield frame()
+
+
+def _fold(rows: DataFrame, window_ms: int, keep_after=None) -> DataFrame:
+    """Shuffle by key, sort, and fold; ``rows`` has quota_key, kind, t, requested_at, request_id, limit."""
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartition(n, "quota_key").sortWithinPartitions("quota_key", "kind", "t", "requested_at", "request_id")
+    return ordered.select("quota_key", "kind", "t", "request_id", "limit").mapInPandas(
+        lambda it: fold_sliding_log(it, window_ms, keep_after), FOLD_SCHEMA
+    )
+
+
+def decide_with_state(requests: DataFrame, state: DataFrame, window_ms: int, keep_after: int):
+    """Decide ``requests`` (request_id, requested_at, quota_key, limit) on top of carried state.
+
+    Returns ``(decisions, next_state)``; ``next_state`` keeps only admitted
+    times later than ``keep_after``.
+    """
+    req = requests.select(
+        "quota_key", F.lit(1).alias("kind"), F.unix_millis("requested_at").alias("t"), "requested_at",
+        "request_id", F.col("limit").cast("int").alias("limit"),
+    )
+    carried = state.select(
+        "quota_key", F.lit(0).alias("kind"), F.col("admitted_t").alias("t"),
+        F.lit(None).cast("timestamp").alias("requested_at"), F.lit(None).cast("bigint").alias("request_id"),
+        F.lit(None).cast("int").alias("limit"),
+    )
+    folded = _fold(req.unionByName(carried), window_ms, keep_after)
+    decisions = folded.where(F.col("request_id").isNotNull()).drop("admitted_t")
+    next_state = folded.where(F.col("request_id").isNull()).select("quota_key", "admitted_t")
+    return decisions, next_state
 
 
 def sliding_log(df: DataFrame, key: str, limit, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
@@ -109,17 +180,14 @@ def sliding_log(df: DataFrame, key: str, limit, window_ms: int = DEFAULT_WINDOW_
     """
     limit_col = F.lit(int(limit)) if isinstance(limit, int) else F.col(limit)
     rows = df.select(
-        "request_id",
-        "requested_at",
         F.col(key).alias("quota_key"),
+        F.lit(1).alias("kind"),
         F.unix_millis("requested_at").alias("t"),
+        "requested_at",
+        "request_id",
         limit_col.cast("int").alias("limit"),
     )
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(n, "quota_key").sortWithinPartitions("quota_key", "requested_at", "request_id")
-    return ordered.select("request_id", "quota_key", "t", "limit").mapInPandas(
-        lambda it: fold_sliding_log(it, window_ms), DECISION_SCHEMA
-    )
+    return _fold(rows, window_ms).drop("admitted_t")
 
 
 def rate_limit(requests: DataFrame, limit: int = IP_LIMIT, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:

@@ -27,3 +27,35 @@ def start_redirect_outcomes(outcomes: DataFrame, path: str, checkpoint: str, tri
         .trigger(**trigger)
         .start()
     )
+
+
+def click_record_publisher(path: str, links, geo_ips, regions, country_regions, current_region=traffic.DEFAULT_REGION, node_id=traffic.DEFAULT_NODE):
+    """A callback that turns admitted requests into click records for served redirects.
+
+    Records of one micro-batch go under their own ``batch_id`` folder
+    (overwritten on retry), sorted by key then request time, so records of the
+    same link keep their time order within and across batches.
+    """
+    from pyspark.sql import functions as F
+
+    from linkpulse.sources import stores
+
+    def publish(admitted: DataFrame, batch_id: int) -> None:
+        served = traffic.resolve(admitted, links, geo_ips, regions, country_regions, current_region).where(
+            F.col("status") == 301
+        )
+        events = served.select("request_id", "requested_at", *traffic.click_event_columns(served, node_id, current_region))
+        records = stores.click_records(events, ["requested_at", "request_id"])
+        (
+            records.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+            .repartitionByRange("key", "requested_at", "request_id")
+            .sortWithinPartitions("key", "requested_at", "request_id")
+            .drop("requested_at", "request_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
+            .partitionBy("batch_id")
+            .parquet(path)
+        )
+
+    return publish
