@@ -27,7 +27,7 @@ def redirect_outcomes(requests, links, geo_ips, regions, country_regions, curren
     )
     resolved = traffic.resolve(requests, links, geo_ips, regions, country_regions, current_region)
     joined = resolved.join(policy, "request_id", "left")
-    throttled = F.col("_quota_status") == 429
+    throttled = F.coalesce(F.col("_quota_status") == 429, F.lit(False))
     status = F.when(throttled, F.lit(429)).otherwise(F.col("status"))
     served = status == 301
     events = traffic.click_event_columns(joined, node_id, current_region)
@@ -93,3 +93,32 @@ def request_log_report(spark: SparkSession, events_path: str, facts_path: str, l
     ).parquet(events_path)
     stores.write_click_facts(enrich_clicks(decode_click_events(records_as_messages(records))), facts_path)
     return reports.link_report(links, stores.read_click_facts(spark, facts_path), hours)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+
+def _outcomes_sql() -> str:
+    from linkpulse.operators.quota import _POLICY
+    from linkpulse.operators.traffic import _RESOLVED
+
+    return f"""{_POLICY},
+resolved AS ({_RESOLVED}),
+outcomes AS (
+  SELECT r.request_id, r.requested_at,
+         CASE WHEN p.status = 429 THEN 429 ELSE r.status END AS status,
+         CASE WHEN p.status = 429 THEN NULL ELSE r.location END AS location,
+         CASE WHEN p.status = 429 THEN p.retry_after END AS retry_after
+  FROM resolved r JOIN policy p USING (request_id)
+)"""
+
+
+PROCESS_REDIRECT_LOG_SQL = f"""{_outcomes_sql()}
+SELECT request_id, status, location, retry_after FROM outcomes
+"""
+
+REDIRECT_STATUS_COUNTS_SQL = f"""{_outcomes_sql()}
+SELECT date_trunc('hour', requested_at AT TIME ZONE 'UTC') AS hour, status, count(*)::BIGINT AS requests,
+       count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY date_trunc('hour', requested_at AT TIME ZONE 'UTC')) AS share
+FROM outcomes GROUP BY 1, 2
+"""
