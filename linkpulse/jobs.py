@@ -474,3 +474,11 @@ def stream_redirect_events(spark: SparkSession, root: str) -> DataFrame:
     q.awaitTermination()
     stream_quota.finish(spark, paths, True, publish=publish)
     return spark.read.parquet(paths.store("events")).select("key", "value", "headers")
+
+
+def cache_hit_rate(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cache_hit_rate(_t(spark, root, "click_facts"))
+
+
+def shard_move_summary(spark: SparkSession, root: str) -> DataFrame:
+    return shards.shard_move_summary(_t(spark, root, "links"), _t(spark, root, "nodes"))

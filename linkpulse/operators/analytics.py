@@ -398,3 +398,18 @@ SELECT short_code, original_url, ip_address, user_agent, referrer, device_type,
 FROM click_facts, bound
 WHERE clicked_at >= bound.since AND lat <> 0 AND lon <> 0
 """
+
+
+def cache_hit_rate(facts: DataFrame) -> DataFrame:
+    """Per hour of click time: clicks, cache hits and the hit rate of the link cache."""
+    hourly = facts.groupBy(F.date_trunc("hour", "clicked_at").alias("hour")).agg(
+        _count().alias("clicks"), F.sum("cache_hit").cast("bigint").alias("cache_hits")
+    )
+    return hourly.select("hour", "clicks", "cache_hits", (F.col("cache_hits") / F.col("clicks")).cast("double").alias("hit_rate"))
+
+
+CACHE_HIT_RATE_SQL = """
+SELECT date_trunc('hour', clicked_at AT TIME ZONE 'UTC') AS hour, count(*)::BIGINT AS clicks,
+       sum(cache_hit)::BIGINT AS cache_hits, sum(cache_hit)::DOUBLE / count(*) AS hit_rate
+FROM click_facts GROUP BY 1
+"""

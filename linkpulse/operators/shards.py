@@ -189,3 +189,24 @@ SELECT m.node_id, coalesce(p.positions, 0)::INTEGER AS positions, coalesce(o.key
        coalesce(o.keys, 0)::DOUBLE / (SELECT count(*) FROM links) AS key_share
 FROM members m LEFT JOIN pos p USING (node_id) LEFT JOIN owned o USING (node_id)
 """
+
+
+def shard_move_summary(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """How many link codes move between each pair of nodes in a ring change, and their share.
+
+    The share divides by all links rows; the total is a one-row aggregate
+    joined on a constant key (a single broadcast row).
+    """
+    moves = shard_moves(links, nodes).groupBy("old_node", "new_node").agg(F.count(F.lit(1)).alias("keys"))
+    total = links.agg(F.count(F.lit(1)).alias("_all")).withColumn("_k", F.lit(1))
+    return (
+        moves.withColumn("_k", F.lit(1))
+        .join(F.broadcast(total), "_k")
+        .select("old_node", "new_node", "keys", (F.col("keys") / F.col("_all")).cast("double").alias("share"))
+    )
+
+
+SHARD_MOVE_SUMMARY_SQL = f"""
+SELECT old_node, new_node, count(*)::BIGINT AS keys, count(*)::DOUBLE / (SELECT count(*) FROM links) AS share
+FROM ({SHARD_MOVES_SQL}) GROUP BY 1, 2
+"""

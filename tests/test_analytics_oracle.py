@@ -17,6 +17,7 @@ CASES = [
     ("recent_geo_points", analytics.RECENT_GEO_POINTS_SQL),
     ("top_locations", analytics.TOP_LOCATIONS_SQL),
     ("filter_clicks", analytics.FILTER_CLICKS_SQL),
+    ("cache_hit_rate", analytics.CACHE_HIT_RATE_SQL),
 ]
 
 

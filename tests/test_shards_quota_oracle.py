@@ -11,6 +11,7 @@ CASES = [
     ("assign_replicas", shards.ASSIGN_REPLICAS_SQL),
     ("shard_moves", shards.SHARD_MOVES_SQL),
     ("shard_load", shards.SHARD_LOAD_SQL),
+    ("shard_move_summary", shards.SHARD_MOVE_SUMMARY_SQL),
     ("rate_limit", quota.RATE_LIMIT_SQL),
     ("apply_quota_policy", quota.APPLY_QUOTA_POLICY_SQL),
     ("quota_denials", quota.QUOTA_DENIALS_SQL),
