@@ -33,8 +33,11 @@ from linkpulse.operators.traffic import with_client_ips
 from linkpulse.sources.tables import read_store
 
 DEFAULT_LATENESS_MS = 120_000
-# Requests per bucket when computing the running maximum of earlier arrivals.
+# Smallest id range per bucket when computing the running maximum of earlier
+# arrivals, and the most buckets one micro-batch is split into (the prefix over
+# bucket maxima runs in one task, so it stays this small even for a backfill).
 ID_BUCKET = 4096
+MAX_BUCKETS = 20_000
 
 
 @dataclass(frozen=True)
@@ -82,7 +85,9 @@ def mark_late(batch: DataFrame, carried_clock_ms, lateness_ms: int) -> DataFrame
     single task sees the whole micro-batch.
     """
     t = F.unix_millis("requested_at")
-    bucketed = batch.withColumn("_b", F.floor(F.col("request_id") / ID_BUCKET)).withColumn("_t", t)
+    lo, hi = batch.agg(F.min("request_id"), F.max("request_id")).first()
+    width = ID_BUCKET if lo is None else max(ID_BUCKET, -(-(hi - lo + 1) // MAX_BUCKETS))
+    bucketed = batch.withColumn("_b", F.floor(F.col("request_id") / F.lit(width))).withColumn("_t", t)
     bucket_max = bucketed.groupBy("_b").agg(F.max("_t").alias("_bmax"))
     prefix = bucket_max.select(
         "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prefix")
