@@ -421,9 +421,13 @@ def live_click_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_link_report(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
-    paths = _ingest(spark, root)
-    facts = _t(spark, root, "click_facts").unionByName(ingest.ingested_facts(spark, paths))
-    return reports.link_report(_t(spark, root, "links"), facts, hours)
+    paths = ingest.IngestPaths(new_work_dir(spark, "live_report"))
+    stream = table_stream(configure(spark), root, "click_messages")
+    q = ingest.start_live_report(
+        stream, _t(spark, root, "links"), _t(spark, root, "click_facts"), paths, hours, {"availableNow": True}
+    )
+    q.awaitTermination()
+    return ingest.latest_report(spark, paths)
 
 
 def stream_redirect_outcomes(spark: SparkSession, root: str) -> DataFrame:

@@ -138,14 +138,19 @@ def percent_half_even(part: Column, whole: Column, decimals: int) -> Column:
     return F.rint(part.cast("double") * 100.0 / whole * scale) / scale
 
 
-def device_breakdown(facts: DataFrame, decimals: int = 2) -> DataFrame:
-    """Clicks and percentage per device type of every link, ranked largest first."""
-    counts = facts.groupBy("short_code", "device_type").agg(_count().alias("clicks"))
+def device_counts(facts: DataFrame) -> DataFrame:
+    """Clicks per (link, device type); additive, so partial counts can be summed."""
+    return facts.groupBy("short_code", "device_type").agg(_count().alias("clicks"))
+
+
+def rank_devices(counts: DataFrame, decimals: int = 2) -> DataFrame:
+    """Percentage and rank of each device type per link from (possibly partial) counts."""
+    merged = counts.groupBy("short_code", "device_type").agg(F.sum("clicks").cast("bigint").alias("clicks"))
     total = F.sum("clicks").over(Window.partitionBy("short_code"))
     rank = F.row_number().over(
         Window.partitionBy("short_code").orderBy(F.desc("clicks"), F.asc("device_type"))
     )
-    return counts.select(
+    return merged.select(
         "short_code",
         "device_type",
         "clicks",
@@ -154,6 +159,11 @@ def device_breakdown(facts: DataFrame, decimals: int = 2) -> DataFrame:
     )
 
 
+def device_breakdown(facts: DataFrame, decimals: int = 2) -> DataFrame:
+    """Clicks and percentage per device type of every link, ranked largest first."""
+    return rank_devices(device_counts(facts), decimals)
+
+
 def referrer_label(referrer: Column, width: int = 30) -> Column:
     """The referrer cut to ``width`` characters plus an ellipsis when longer."""
     return F.when(F.length(referrer) <= width, referrer).otherwise(
@@ -161,19 +171,24 @@ def referrer_label(referrer: Column, width: int = 30) -> Column:
     )
 
 
-def top_referrers(facts: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent referrers of every link; ``''`` counts as ``Direct``.
+def referrer_counts(facts: DataFrame) -> DataFrame:
+    """Clicks per (link, referrer) with ``''`` relabelled ``Direct``; additive."""
+    ref = F.when(F.col("referrer") == "", F.lit("Direct")).otherwise(F.col("referrer"))
+    return facts.groupBy("short_code", ref.alias("referrer")).agg(_count().alias("clicks"))
+
+
+def rank_referrers(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent referrers per link from (possibly partial) counts.
 
     The rank filter sits right on top of ``row_number``, so Spark inserts a
     per-partition group limit before the shuffle.
     """
-    ref = F.when(F.col("referrer") == "", F.lit("Direct")).otherwise(F.col("referrer"))
-    counts = facts.groupBy("short_code", ref.alias("referrer")).agg(_count().alias("clicks"))
+    merged = counts.groupBy("short_code", "referrer").agg(F.sum("clicks").cast("bigint").alias("clicks"))
     rank = F.row_number().over(
         Window.partitionBy("short_code").orderBy(F.desc("clicks"), F.asc("referrer"))
     )
     return (
-        counts.withColumn("rank", rank)
+        merged.withColumn("rank", rank)
         .where(F.col("rank") <= k)
         .select(
             "short_code",
@@ -185,6 +200,11 @@ def top_referrers(facts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def top_referrers(facts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent referrers of every link; ``''`` counts as ``Direct``."""
+    return rank_referrers(referrer_counts(facts), k)
+
+
 def recent_geo_points(facts: DataFrame, k: int = 500) -> DataFrame:
     """The latest ``k`` located clicks of every link, newest first."""
     order = Window.partitionBy("short_code").orderBy(

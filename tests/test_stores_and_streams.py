@@ -155,3 +155,13 @@ def test_read_click_stream_keeps_every_record(spark, sf001):
 def test_missing_store_reads_empty(spark):
     empty = tables.read_store(spark, tempfile.mkdtemp() + "/nothing", schemas.MINUTE_ROLLUP)
     assert empty.count() == 0 and empty.schema == schemas.MINUTE_ROLLUP
+
+
+def test_live_report_from_partials_equals_full_report(spark, sf001):
+    from linkpulse.plans import reports
+
+    got = jobs.live_link_report(spark, sf001)
+    facts = read_table(spark, sf001, "click_facts")
+    topic = clicks.enrich_clicks(clicks.decode_click_events(read_table(spark, sf001, "click_messages")))
+    want = reports.link_report(read_table(spark, sf001, "links"), facts.unionByName(topic))
+    assert rows_of(got) == rows_of(want)
