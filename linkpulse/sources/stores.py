@@ -188,3 +188,25 @@ def publish_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str = "c
         .option("includeHeaders", "true")
         .save()
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+STORED_FACTS_SQL = """
+SELECT short_code, original_url, ip_address, user_agent, referrer, device_type, country, city, lat, lon,
+       clicked_at AT TIME ZONE 'UTC' AS clicked_at, cache_hit, node_id, region_id, click_month
+FROM click_facts
+"""
+
+
+def _replay_sql() -> str:
+    from linkpulse.operators.clicks import ENRICH_CLICKS_SQL
+
+    return f"""
+SELECT * FROM ({STORED_FACTS_SQL}) WHERE click_month <> 202603
+UNION ALL
+SELECT * FROM ({ENRICH_CLICKS_SQL}) WHERE click_month = 202603
+"""
+
+
+REPLAY_CLICKS_SQL = _replay_sql()

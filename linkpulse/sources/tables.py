@@ -57,3 +57,13 @@ def scan_tables(spark: SparkSession, root: str, rollup_path: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", "row_count")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+SCAN_TABLES_SQL = """
+SELECT 'users' AS table_name, count(*)::BIGINT AS row_count FROM users
+UNION ALL SELECT 'links', count(*) FROM links
+UNION ALL SELECT 'click_facts', count(*) FROM click_facts
+UNION ALL SELECT 'minute_rollup', 0
+"""
