@@ -198,3 +198,10 @@ def test_redirect_log_sql(spark, sf001):
 
     assert_same(jobs.process_redirect_log(spark, sf001), sf001, redirect_path.PROCESS_REDIRECT_LOG_SQL)
     assert_same(jobs.redirect_status_counts(spark, sf001), sf001, redirect_path.REDIRECT_STATUS_COUNTS_SQL)
+
+
+def test_nested_reports_match_sql(spark, sf001):
+    from tests.compare import assert_same
+
+    assert_same(jobs.link_report(spark, sf001), sf001, reports.LINK_REPORT_SQL)
+    assert_same(jobs.dashboard_report(spark, sf001), sf001, reports.DASHBOARD_REPORT_SQL)
