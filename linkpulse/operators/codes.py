@@ -131,15 +131,13 @@ def find_code_conflicts(validated: DataFrame, links: DataFrame) -> DataFrame:
         "request_id", "requested_at", "custom_code"
     )
     taken = (
-        links.select(F.col("short_code").alias("custom_code"))
-        .where(F.col("custom_code").isNotNull())
-        .distinct()
-        .withColumn("_taken", F.lit(True))
+        wanted.join(links.select(F.col("short_code").alias("custom_code")), "custom_code", "left_semi")
+        .select("request_id", F.lit(True).alias("_taken"))
     )
     first = wanted.groupBy("custom_code").agg(
         F.min(F.struct("requested_at", "request_id"))["request_id"].alias("_first_id")
     )
-    flagged = wanted.join(taken, "custom_code", "left").join(first, "custom_code", "left")
+    flagged = wanted.join(taken, "request_id", "left").join(first, "custom_code", "left")
     conflict = F.when(F.col("_taken"), F.lit("registry")).when(
         F.col("request_id") != F.col("_first_id"), F.lit("batch")
     )
@@ -165,15 +163,17 @@ def assign_random_codes(
     whose code is taken, or shared with a smaller request id, are redrawn with
     the next attempt; each round is one distributed check.
     """
-    taken = taken_codes.select("code").where(F.col("code").isNotNull()).distinct()
+    taken = taken_codes.select("code").where(F.col("code").isNotNull())
     pending = requests.select("request_id").withColumn("_attempt", F.lit(0))
     settled = None
     for _ in range(MAX_REDRAWS):
         drawn = pending.withColumn("code", _draw(seed, F.col("_attempt"), length))
         pool = drawn if settled is None else drawn.unionByName(settled)
         first_claim = pool.groupBy("code").agg(F.min("request_id").alias("_winner"))
+        # A semi-join flags taken codes without de-duplicating the (large) taken set.
+        hits = pool.join(taken, "code", "left_semi").select("request_id", F.lit(True).alias("_taken"))
         judged = (
-            pool.join(taken.withColumn("_taken", F.lit(True)), "code", "left")
+            pool.join(hits, "request_id", "left")
             .join(first_claim, "code", "left")
             .withColumn(
                 "_ok", F.col("_taken").isNull() & (F.col("request_id") == F.col("_winner"))
@@ -215,9 +215,7 @@ def create_links(links: DataFrame, link_requests: DataFrame, base_url: str = "ht
     batch_custom = numbered.where(F.col("custom_code").isNotNull()).select(F.col("custom_code").alias("code"))
     generated = numbered.where(F.col("custom_code").isNull()).withColumn("_gen", base62.encode(F.col("id")))
     clash = generated.join(
-        registry_codes.unionByName(batch_custom).distinct().withColumnRenamed("code", "_gen"),
-        "_gen",
-        "left_semi",
+        registry_codes.unionByName(batch_custom).withColumnRenamed("code", "_gen"), "_gen", "left_semi"
     )
     reserved = registry_codes.unionByName(batch_custom).unionByName(
         generated.select(F.col("_gen").alias("code"))

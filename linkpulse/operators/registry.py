@@ -33,14 +33,28 @@ def link_click_counts(links: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def _counts_for(codes: DataFrame, facts: DataFrame) -> DataFrame:
+    """All-time clicks of just the given codes: facts are semi-joined to them before counting."""
+    return (
+        facts.join(codes.select("short_code"), "short_code", "left_semi")
+        .groupBy("short_code")
+        .agg(F.count(F.lit(1)).alias("click_count"))
+    )
+
+
 def link_details(requests: DataFrame, links: DataFrame, facts: DataFrame) -> DataFrame:
-    """Answer each distinct code looked up in the request log with the link or not found."""
+    """Answer each distinct code looked up in the request log with the link or not found.
+
+    Only the looked-up codes are counted, so the fact scan feeds a semi-join
+    instead of a count over every link.
+    """
     asked = (
         requests.where((F.col("route") == "link_get") & F.col("short_code").isNotNull())
         .select("short_code")
         .distinct()
     )
-    counted = link_click_counts(links, facts).withColumn("_found", F.lit(True))
+    found = links.join(asked, "short_code", "left_semi")
+    counted = found.join(_counts_for(asked, facts), "short_code", "left").withColumn("_found", F.lit(True))
     joined = asked.join(counted, "short_code", "left")
     return joined.select(
         "short_code",
@@ -51,7 +65,7 @@ def link_details(requests: DataFrame, links: DataFrame, facts: DataFrame) -> Dat
         "is_active",
         "expires_at",
         "created_at",
-        "click_count",
+        F.when(F.col("_found"), F.coalesce("click_count", F.lit(0))).cast("bigint").alias("click_count"),
     )
 
 
@@ -65,20 +79,29 @@ def clamp_paging(page=1, limit=DEFAULT_PAGE_LIMIT):
 
 
 def list_links(links: DataFrame, facts: DataFrame, page=1, limit=DEFAULT_PAGE_LIMIT) -> DataFrame:
-    """One page of links with click counts, newest first (ties: larger id first)."""
+    """One page of links with click counts, newest first (ties: larger id first).
+
+    The page is cut from the registry first (a distributed top-k), and only its
+    links are counted; pages deeper than ``TOP_K_PAGE_DEPTH`` are numbered with
+    a distributed sort instead.
+    """
     page, limit = clamp_paging(page, limit)
     offset = (page - 1) * limit
-    counted = link_click_counts(links, facts)
     order = [F.desc("created_at"), F.desc("id")]
     if offset + limit <= TOP_K_PAGE_DEPTH:
-        head = counted.orderBy(*order).limit(offset + limit)
-        numbered = head.withColumn(
-            "position", F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        )
+        head = links.orderBy(*order).limit(offset + limit)
+        numbered = head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+        rows = numbered.where(F.col("position") > offset)
+        # The page holds at most TOP_K_PAGE_DEPTH rows, so it is broadcast.
+        counts = _counts_for(F.broadcast(rows), facts)
+        rows = rows.join(F.broadcast(counts), "short_code", "left")
     else:
-        numbered = number_rows(counted, order)
-    return numbered.where(F.col("position") > offset).select(
-        "position", "id", "short_code", "original_url", "is_active", "expires_at", "created_at", "click_count"
+        numbered = number_rows(links, order)
+        rows = numbered.where((F.col("position") > offset) & (F.col("position") <= offset + limit))
+        rows = rows.join(_counts_for(rows, facts), "short_code", "left")
+    return rows.select(
+        "position", "id", "short_code", "original_url", "is_active", "expires_at", "created_at",
+        F.coalesce("click_count", F.lit(0)).cast("bigint").alias("click_count"),
     )
 
 
@@ -101,7 +124,11 @@ SHORT_CODE_MAX = 12
 
 
 def _duplicates(df: DataFrame, column: str, table: str, rule: str) -> DataFrame:
-    """Every row whose ``column`` value is shared with another row (nulls never clash)."""
+    """Every row whose ``column`` value is shared with another row (nulls never clash).
+
+    Values are counted with a partial aggregate, and only rows holding a shared
+    value are joined back.
+    """
     shared = (
         df.where(F.col(column).isNotNull())
         .groupBy(column)
@@ -117,46 +144,45 @@ def _duplicates(df: DataFrame, column: str, table: str, rule: str) -> DataFrame:
     )
 
 
-def _flag(df: DataFrame, cond, table: str, rule: str, detail) -> DataFrame:
-    return df.where(cond).select(
-        F.lit(table).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.col("id").cast("bigint").alias("id"),
-        detail.cast("string").alias("detail"),
+def _row_rules(df: DataFrame, table: str, rules: list) -> DataFrame:
+    """All per-row rules of a table in one scan: each row yields one output row per broken rule."""
+    checks = F.array(
+        *[F.when(cond, F.struct(F.lit(name).alias("rule"), detail.cast("string").alias("detail"))) for name, cond, detail in rules]
     )
+    broken = df.select(F.col("id").cast("bigint").alias("id"), F.explode(F.array_compact(checks)).alias("_r"))
+    return broken.select(F.lit(table).alias("table_name"), F.col("_r")["rule"].alias("rule"), "id", F.col("_r")["detail"].alias("detail"))
 
 
 def audit_constraints(users: DataFrame, links: DataFrame) -> DataFrame:
     """One row per (rule, offending row) of the registry's key, unique, not-null, length and reference rules."""
     u, l = users, links
-    unknown_user = l.where(F.col("user_id").isNotNull()).join(
-        u.select(F.col("id").alias("user_id")).distinct(), "user_id", "left_anti"
+    known = u.select(F.col("id").alias("user_id"))
+    unknown_user = l.where(F.col("user_id").isNotNull()).join(known, "user_id", "left_anti").select(
+        F.lit("links").alias("table_name"),
+        F.lit("links_user_unknown").alias("rule"),
+        F.col("id").cast("bigint").alias("id"),
+        F.col("user_id").cast("string").alias("detail"),
     )
+    none = F.lit(None).cast("string")
     parts = [
         _duplicates(u, "id", "users", "users_id_duplicate"),
         _duplicates(u, "email", "users", "users_email_duplicate"),
-        _flag(u, F.length("email") > EMAIL_MAX, "users", "users_email_too_long", F.col("email")),
         _duplicates(u, "api_key", "users", "users_api_key_duplicate"),
-        _flag(
-            u,
-            F.col("api_key").isNull() | (F.length("api_key") > API_KEY_MAX),
-            "users",
-            "users_api_key_missing_or_too_long",
-            F.col("api_key"),
-        ),
+        _row_rules(u, "users", [
+            ("users_email_too_long", F.length("email") > EMAIL_MAX, F.col("email")),
+            ("users_api_key_missing_or_too_long",
+             F.col("api_key").isNull() | (F.length("api_key") > API_KEY_MAX), F.col("api_key")),
+        ]),
         _duplicates(l, "id", "links", "links_id_duplicate"),
         _duplicates(l, "short_code", "links", "links_short_code_duplicate"),
-        _flag(
-            l,
-            F.col("short_code").isNull() | (F.length("short_code") > SHORT_CODE_MAX),
-            "links",
-            "links_short_code_missing_or_too_long",
-            F.col("short_code"),
-        ),
-        _flag(l, F.col("original_url").isNull(), "links", "links_original_url_missing", F.lit(None)),
-        _flag(unknown_user, F.lit(True), "links", "links_user_unknown", F.col("user_id")),
-        _flag(l, F.col("is_active").isNull(), "links", "links_is_active_missing", F.lit(None)),
-        _flag(l, F.col("created_at").isNull(), "links", "links_created_at_missing", F.lit(None)),
+        _row_rules(l, "links", [
+            ("links_short_code_missing_or_too_long",
+             F.col("short_code").isNull() | (F.length("short_code") > SHORT_CODE_MAX), F.col("short_code")),
+            ("links_original_url_missing", F.col("original_url").isNull(), none),
+            ("links_is_active_missing", F.col("is_active").isNull(), none),
+            ("links_created_at_missing", F.col("created_at").isNull(), none),
+        ]),
+        unknown_user,
     ]
     return reduce(DataFrame.unionByName, parts)
 
