@@ -305,14 +305,18 @@ def compact_closed_months(spark: SparkSession, root: str, open_month=None) -> Da
 
 
 def merge_rollups(spark: SparkSession, root: str) -> DataFrame:
-    """History rollup plus per-partition partials of the topic clicks, merged and written."""
+    """History rollup plus per-topic-partition partials of the topic clicks, merged and written.
+
+    Each topic partition's clicks are rolled up on their own, as separate
+    consumers would, so the same (link, minute) appears in several partials.
+    """
     old = analytics.minute_rollup(_t(spark, root, "click_facts"))
-    decoded = clicks.decode_click_events(_t(spark, root, "click_messages"))
-    topic = clicks.enrich_clicks(decoded.withColumn("_batch", F.col("partition")))
-    partials = [old, topic.groupBy("short_code", F.date_trunc("minute", "clicked_at").alias("minute")).agg(
-        F.count(F.lit(1)).alias("click_count"), F.sum("cache_hit").cast("bigint").alias("cache_hits"))]
+    topic = clicks.enrich_clicks(clicks.decode_click_events(_t(spark, root, "click_messages")), keep=("partition",))
+    per_partition = topic.groupBy("partition", "short_code", F.date_trunc("minute", "clicked_at").alias("minute")).agg(
+        F.count(F.lit(1)).alias("click_count"), F.sum("cache_hit").cast("bigint").alias("cache_hits")
+    )
     out = new_work_dir(spark, "merged_rollup")
-    analytics.merge_rollups(*partials).write.parquet(out)
+    analytics.merge_rollups(old, per_partition.drop("partition")).write.parquet(out)
     return tables.read_store(spark, out, schemas.MINUTE_ROLLUP)
 
 
