@@ -14,7 +14,7 @@ from collections import deque
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -75,6 +75,8 @@ def fold_sliding_log(batches, window_ms: int, keep_after=None):
     log: deque = deque()
     out = {k: [] for k in FOLD_SCHEMA.fieldNames()}
 
+    current_key = None
+
     def flush_state():
         if keep_after is None or current is None:
             return
@@ -82,7 +84,7 @@ def fold_sliding_log(batches, window_ms: int, keep_after=None):
             if a > keep_after:
                 for k in FOLD_SCHEMA.fieldNames():
                     out[k].append(None)
-                out["quota_key"][-1] = current
+                out["quota_key"][-1] = current_key
                 out["admitted_t"][-1] = a
 
     def frame():
@@ -106,13 +108,15 @@ def fold_sliding_log(batches, window_ms: int, keep_after=None):
     for pdf in batches:
         if pdf.empty:
             continue
-        for key, kind, t, rid, limit in zip(
-            pdf["quota_key"].tolist(), pdf["kind"].tolist(), pdf["t"].tolist(),
+        groups = pdf["_group"].tolist() if "_group" in pdf.columns else pdf["quota_key"].tolist()
+        for group, key, kind, t, rid, limit in zip(
+            groups, pdf["quota_key"].tolist(), pdf["kind"].tolist(), pdf["t"].tolist(),
             pdf["request_id"].tolist(), pdf["limit"].tolist(),
         ):
-            if key != current:
+            if group != current:
                 flush_state()
-                current = key
+                current = group
+                current_key = key
                 log = deque()
             if kind == 0:
                 log.append(t)
@@ -172,11 +176,96 @@ def decide_with_state(requests: DataFrame, state: DataFrame, window_ms: int, kee
     return decisions, next_state
 
 
+# A key holding more than this multiple of an even share of the rows per task
+# is split into independent segments before folding.
+SKEW_FACTOR = 2.0
+_ROW_BITS = 33
+
+
+def _local_resets(batches, window_ms: int):
+    """Per range partition: position of each row and running count of state resets.
+
+    A request starts a fresh state when the previous request of its key came at
+    least one window earlier (every admitted time is then forgotten), or when
+    the key changes. Only the partition's first row cannot be judged locally.
+    """
+    from pyspark import TaskContext
+
+    part = TaskContext.get().partitionId()
+    pos = 0
+    prev_key, prev_t, cum = None, None, 0
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        keys, times = pdf["quota_key"].tolist(), pdf["t"].tolist()
+        positions, cums = [], []
+        for key, t in zip(keys, times):
+            if pos > 0 and (key != prev_key or t - prev_t >= window_ms):
+                cum += 1
+            positions.append(pos)
+            cums.append(cum)
+            prev_key, prev_t = key, t
+            pos += 1
+        out = pdf.copy()
+        out["_part"] = part
+        out["_pos"] = pd.array(positions, dtype="int64")
+        out["_lcum"] = pd.array(cums, dtype="int64")
+        yield out
+
+
+def segment_keys(rows: DataFrame, window_ms: int) -> DataFrame:
+    """Add ``_group``: an id of independent stretches of each key's requests.
+
+    Rows are range-partitioned on (key, time, id), so a hot key spans many
+    tasks; each task counts resets locally, and a table with one row per
+    partition carries the counts and boundary rows across partitions. The
+    segmented rows can then be folded in parallel, a hot key included.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartitionByRange(n, "quota_key", "t", "request_id").sortWithinPartitions("quota_key", "t", "request_id")
+    schema = StructType(list(ordered.schema.fields) + [
+        StructField("_part", IntegerType()), StructField("_pos", LongType()), StructField("_lcum", LongType())
+    ])
+    scanned = ordered.mapInPandas(lambda it: _local_resets(it, window_ms), schema).checkpoint(eager=True)
+    edges = scanned.groupBy("_part").agg(
+        F.min_by("quota_key", "_pos").alias("_first_key"),
+        F.min_by("t", "_pos").alias("_first_t"),
+        F.max_by("quota_key", "_pos").alias("_last_key"),
+        F.max_by("t", "_pos").alias("_last_t"),
+        F.max("_lcum").alias("_local_total"),
+    )
+    w = Window.orderBy("_part")
+    starts_fresh = (
+        F.lag("_last_key").over(w).isNull()
+        | (F.lag("_last_key").over(w) != F.col("_first_key"))
+        | (F.col("_first_t") - F.lag("_last_t").over(w) >= window_ms)
+    ).cast("long")
+    # One row per partition: bounded by the shuffle partition count.
+    offsets = edges.select("_part", starts_fresh.alias("_fresh"), "_local_total").select(
+        "_part",
+        "_fresh",
+        F.coalesce(
+            F.sum(F.col("_fresh") + F.col("_local_total")).over(w.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    return scanned.join(F.broadcast(offsets), "_part").withColumn(
+        "_group", F.col("_offset") + F.col("_fresh") + F.col("_lcum")
+    ).drop("_part", "_pos", "_lcum", "_fresh", "_offset")
+
+
+def _is_skewed(rows: DataFrame) -> bool:
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stats = rows.groupBy("quota_key").count().agg(F.max("count").alias("m"), F.sum("count").alias("s")).first()
+    return bool(stats["s"]) and stats["m"] > SKEW_FACTOR * stats["s"] / n
+
+
 def sliding_log(df: DataFrame, key: str, limit, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
     """Decisions for rows with ``request_id``, ``requested_at`` and a quota key column.
 
     ``limit`` is an int or a column name holding each row's limit (the same for
-    all rows of a key).
+    all rows of a key). When one key holds far more than an even share of the
+    rows, keys are first cut into independent segments (see ``segment_keys``).
     """
     limit_col = F.lit(int(limit)) if isinstance(limit, int) else F.col(limit)
     rows = df.select(
@@ -187,9 +276,19 @@ def sliding_log(df: DataFrame, key: str, limit, window_ms: int = DEFAULT_WINDOW_
         "request_id",
         limit_col.cast("int").alias("limit"),
     )
+    if _is_skewed(rows):
+        return _fold_groups(segment_keys(rows, window_ms), window_ms)
     return _fold(rows, window_ms).drop("admitted_t")
 
 
+def _fold_groups(rows: DataFrame, window_ms: int) -> DataFrame:
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartition(n, "_group").sortWithinPartitions("_group", "t", "requested_at", "request_id")
+    return ordered.select("_group", "quota_key", "kind", "t", "request_id", "limit").mapInPandas(
+        lambda it: fold_sliding_log(it, window_ms), FOLD_SCHEMA
+    ).drop("admitted_t")
+
+
 def rate_limit(requests: DataFrame, limit: int = IP_LIMIT, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
     """Sliding-log decision for every request, keyed by ``ip:`` + the quota-profile client IP."""
     keyed = with_client_ips(requests).withColumn("_key", F.concat(F.lit("ip:"), F.col("quota_ip")))
