@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkpulse.operators import analytics
 from linkpulse.operators.numbering import number_rows
+from linkpulse.operators.traffic import one_link_per_code
 
 LINK_COLUMNS = ["id", "short_code", "original_url", "user_id", "is_active", "expires_at", "created_at"]
 
@@ -53,7 +54,7 @@ def link_details(requests: DataFrame, links: DataFrame, facts: DataFrame) -> Dat
         .select("short_code")
         .distinct()
     )
-    found = links.join(asked, "short_code", "left_semi")
+    found = one_link_per_code(links.join(asked, "short_code", "left_semi"))
     counted = found.join(_counts_for(asked, facts), "short_code", "left").withColumn("_found", F.lit(True))
     joined = asked.join(counted, "short_code", "left")
     return joined.select(
@@ -219,7 +220,7 @@ def deactivate_links(links: DataFrame, requests: DataFrame):
         .select("short_code")
         .distinct()
     )
-    matched = links.select("short_code", "id").join(asked, "short_code", "inner")
+    matched = one_link_per_code(links.select("short_code", "id").join(asked, "short_code", "left_semi"))
     outcomes = asked.join(matched, "short_code", "left").select(
         "short_code",
         F.when(F.col("id").isNotNull(), 200).otherwise(404).alias("status"),
@@ -251,7 +252,7 @@ LINK_CLICK_COUNTS_SQL = _LINK_COUNTS
 
 LINK_DETAILS_SQL = f"""
 WITH asked AS (SELECT DISTINCT short_code FROM requests WHERE route = 'link_get' AND short_code IS NOT NULL),
-counted AS ({_LINK_COUNTS})
+counted AS (SELECT * FROM ({_LINK_COUNTS}) QUALIFY row_number() OVER (PARTITION BY short_code ORDER BY id) = 1)
 SELECT a.short_code, c.id IS NOT NULL AS found, c.id, c.original_url, c.user_id, c.is_active,
        c.expires_at, c.created_at, c.click_count
 FROM asked a LEFT JOIN counted c ON c.short_code = a.short_code
@@ -300,5 +301,6 @@ FROM links l
 DEACTIVATE_LINKS_SQL = """
 WITH asked AS (SELECT DISTINCT short_code FROM requests WHERE route = 'link_delete' AND short_code IS NOT NULL)
 SELECT a.short_code, CASE WHEN l.id IS NOT NULL THEN 200 ELSE 404 END AS status, l.id
-FROM asked a LEFT JOIN links l ON l.short_code = a.short_code
+FROM asked a LEFT JOIN (SELECT * FROM links QUALIFY row_number() OVER (PARTITION BY short_code ORDER BY id) = 1) l
+  ON l.short_code = a.short_code
 """

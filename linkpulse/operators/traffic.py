@@ -207,6 +207,20 @@ def unresolved_ips(requests: DataFrame, geo_ips: DataFrame) -> DataFrame:
     )
 
 
+def one_link_per_code(links: DataFrame) -> DataFrame:
+    """The registry with at most one row per short code (the smallest id wins).
+
+    Codes are unique in a healthy registry; this keeps lookups one-to-one even
+    when a snapshot breaks that rule. It aggregates on the join key, so the
+    following join reuses the same partitioning.
+    """
+    cols = [c for c in links.columns if c != "short_code"]
+    picked = links.where(F.col("short_code").isNotNull()).groupBy("short_code").agg(
+        F.min_by(F.struct(*cols), "id").alias("_l")
+    )
+    return picked.select("short_code", *[F.col("_l")[c].alias(c) for c in cols])
+
+
 def resolve(requests, links, geo_ips, regions, country_regions, current_region: str = DEFAULT_REGION) -> DataFrame:
     """Redirect requests with routing, link lookup, ``status``, ``location`` and ``link_id``.
 
@@ -217,7 +231,7 @@ def resolve(requests, links, geo_ips, regions, country_regions, current_region:
     """
     redirects = requests.where(F.col("route") == "redirect")
     routed = route(geolocate(redirects, geo_ips), regions, country_regions, current_region)
-    link_side = links.select(
+    link_side = one_link_per_code(links).select(
         "short_code",
         F.col("id").alias("_link_id"),
         F.col("original_url").alias("_target"),
@@ -370,7 +384,8 @@ _RESOLVED = f"""
 WITH routed AS (SELECT * FROM ({_ROUTED}) WHERE route = 'redirect'),
 j AS (
   SELECT r.*, l.id AS link_id0, l.original_url AS target, l.is_active AS active, l.expires_at AS link_expires
-  FROM routed r LEFT JOIN links l ON l.short_code = r.short_code
+  FROM routed r LEFT JOIN (SELECT * FROM links QUALIFY row_number() OVER (PARTITION BY short_code ORDER BY id) = 1) l
+    ON l.short_code = r.short_code
 ),
 s AS (
   SELECT *, CASE WHEN NOT is_current THEN 302

@@ -339,3 +339,21 @@ def test_report_for_unknown_link_is_empty_not_null(spark):
     assert rep["none"]["total_clicks"] == 0
     assert rep["none"]["series"] == [] and rep["none"]["referrers"] == [] and rep["none"]["devices"] == []
     assert rep["known"]["total_clicks"] == 1 and len(rep["known"]["series"]) == 1
+
+
+def test_duplicate_codes_resolve_once(spark):
+    t = dt.datetime(2026, 3, 1, 12, tzinfo=UTC)
+    # A made-up registry snapshot that breaks code uniqueness.
+    links = _links(spark, [
+        (7, "dup", "https://t.example/7", None, True, None, t),
+        (3, "dup", "https://t.example/3", None, True, None, t),
+    ])
+    regions = spark.createDataFrame(DEFAULT_REGIONS, schemas.REGIONS)
+    cmap = spark.createDataFrame([("US", "us-east")], schemas.COUNTRY_REGIONS)
+    geo = spark.createDataFrame([], schemas.GEO_IPS)
+    reqs = _requests(spark, [{"short_code": "dup", "requested_at": t}])
+    got = traffic.resolve_redirects(reqs, links, geo, regions, cmap).collect()
+    assert [(r["status"], r["link_id"]) for r in got] == [(301, 3)]
+    assert registry.audit_constraints(spark.createDataFrame([], schemas.USERS), links).where(
+        "rule = 'links_short_code_duplicate'"
+    ).count() == 2
