@@ -9,12 +9,19 @@ then reads back. Written stores go under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkpulse.operators import analytics, clicks
-from linkpulse.plans import reports
-from linkpulse.session import configure
+from linkpulse import schemas
+from linkpulse.operators import analytics, clicks, codes, quota, registry, shards, traffic
+from linkpulse.plans import redirect_path, reports
+from linkpulse.session import configure, new_work_dir
+from linkpulse.sources import stores, tables
 from linkpulse.sources.tables import read_table
-from linkpulse.timeutil import resolve_as_of
+from linkpulse.streaming import ingest, redirects
+from linkpulse.streaming import quota as stream_quota
+from linkpulse.streaming.sources import read_click_stream as _click_stream_view
+from linkpulse.streaming.sources import table_stream
+from linkpulse.timeutil import month_of, resolve_as_of
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -114,7 +121,6 @@ def ingest_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------- registry
 
-from linkpulse.operators import codes, quota, registry, shards, traffic  # noqa: E402
 
 
 def link_click_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -157,8 +163,6 @@ def find_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_random_codes(spark: SparkSession, root: str, length: int = 7, seed: int = 0) -> DataFrame:
-    from pyspark.sql import functions as F
-
     validated = codes.validate_link_requests(_t(spark, root, "link_requests")).where("valid")
     wanted = validated.where(F.col("custom_code").isNull())
     taken = _t(spark, root, "links").select(F.col("short_code").alias("code")).unionByName(
@@ -252,16 +256,7 @@ def quota_denials(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ stores & paths
 
-from pyspark.sql import functions as F  # noqa: E402
 
-from linkpulse import schemas  # noqa: E402
-from linkpulse.plans import redirect_path  # noqa: E402
-from linkpulse.session import new_work_dir  # noqa: E402
-from linkpulse.sources import stores, tables  # noqa: E402
-from linkpulse.streaming import ingest, redirects  # noqa: E402
-from linkpulse.streaming.sources import read_click_stream as _click_stream_view  # noqa: E402
-from linkpulse.streaming.sources import table_stream  # noqa: E402
-from linkpulse.timeutil import month_of  # noqa: E402
 
 
 def scan_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -325,9 +320,7 @@ def link_snapshot_path(spark: SparkSession, name: str) -> str:
 
 
 def create_links(spark: SparkSession, root: str, base_url: str = "http://localhost:3000") -> DataFrame:
-    from linkpulse.operators import codes as _codes
-
-    outcomes, next_links = _codes.create_links(_t(spark, root, "links"), _t(spark, root, "link_requests"), base_url)
+    outcomes, next_links = codes.create_links(_t(spark, root, "links"), _t(spark, root, "link_requests"), base_url)
     next_links.write.parquet(link_snapshot_path(spark, "links_next"))
     return outcomes
 
@@ -349,9 +342,7 @@ def propagate_deletes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_and_resolve_links(spark: SparkSession, root: str) -> DataFrame:
-    from linkpulse.operators import codes as _codes
-
-    _, next_links = _codes.create_links(_t(spark, root, "links"), _t(spark, root, "link_requests"))
+    _, next_links = codes.create_links(_t(spark, root, "links"), _t(spark, root, "link_requests"))
     path = link_snapshot_path(spark, "links_next")
     next_links.write.parquet(path)
     snapshot = tables.read_store(spark, path, schemas.LINKS)
@@ -447,8 +438,6 @@ def stream_redirect_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _quota_stream(spark: SparkSession, root: str, policy: bool):
-    from linkpulse.streaming import quota as stream_quota
-
     paths = stream_quota.QuotaPaths(new_work_dir(spark, "quota_stream"))
     q = stream_quota.start_quota_stream(
         table_stream(configure(spark), root, "requests"), paths, policy, {"availableNow": True}
@@ -471,8 +460,6 @@ def stream_quota_policy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_redirect_events(spark: SparkSession, root: str) -> DataFrame:
-    from linkpulse.streaming import quota as stream_quota
-
     paths = stream_quota.QuotaPaths(new_work_dir(spark, "redirect_events"))
     statics = [_t(spark, root, n) for n in ("links", "geo_ips", "regions", "country_regions")]
     publish = redirects.click_record_publisher(paths.store("events"), *statics)
