@@ -165,3 +165,26 @@ def test_live_report_from_partials_equals_full_report(spark, sf001):
     topic = clicks.enrich_clicks(clicks.decode_click_events(read_table(spark, sf001, "click_messages")))
     want = reports.link_report(read_table(spark, sf001, "links"), facts.unionByName(topic))
     assert rows_of(got) == rows_of(want)
+
+
+def test_redirect_stream_over_many_batches_and_restart_equals_batch(spark, sf001):
+    from linkpulse.operators import traffic
+    from linkpulse.streaming import redirects
+
+    folder = tempfile.mkdtemp(prefix="requests-split-")
+    requests = read_table(spark, sf001, "requests")
+    for i in range(4):
+        part = requests.where(F.pmod(F.col("request_id"), F.lit(4)) == i)
+        part.coalesce(1).write.parquet(os.path.join(folder, f"p{i}"))
+        src = glob.glob(os.path.join(folder, f"p{i}", "*.parquet"))[0]
+        os.rename(src, os.path.join(folder, f"requests-{i:02d}.parquet"))
+    statics = [read_table(spark, sf001, n) for n in ("links", "geo_ips", "regions", "country_regions")]
+    work = tempfile.mkdtemp(prefix="redirect-stream-")
+    for _ in range(2):
+        live = table_stream(spark, folder, "requests", files_per_trigger=1)
+        q = redirects.start_redirect_outcomes(
+            redirects.redirect_outcome_stream(live, *statics), f"{work}/out", f"{work}/_checkpoint", {"availableNow": True}
+        )
+        q.awaitTermination()
+    got = spark.read.parquet(f"{work}/out")
+    _same(got, traffic.resolve_redirects(requests, *statics))
