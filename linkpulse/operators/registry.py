@@ -23,13 +23,20 @@ MAX_PAGE_LIMIT = 100
 TOP_K_PAGE_DEPTH = 100_000
 
 
-def link_click_counts(links: DataFrame, facts: DataFrame) -> DataFrame:
+def link_click_counts(links: DataFrame, facts: DataFrame, key: str = "short_code") -> DataFrame:
     """Every link with all its columns and its all-time click count (0 if none).
 
-    Clicks are counted per code before the join, so a hot link joins as one row.
+    ``key`` names how a click points at its link: ``short_code`` for the fact
+    store, or ``url_id`` for a relational clicks table keyed by link id.
+    Clicks are counted per key before the join, so a hot link joins as one row.
     """
-    counts = analytics.click_totals(facts).withColumnRenamed("total_clicks", "click_count")
-    return links.join(counts, "short_code", "left").select(
+    if key == "url_id":
+        counts = facts.groupBy(F.col("url_id").alias("id")).agg(F.count(F.lit(1)).alias("click_count"))
+        joined = links.join(counts, "id", "left")
+    else:
+        counts = analytics.click_totals(facts).withColumnRenamed("total_clicks", "click_count")
+        joined = links.join(counts, "short_code", "left")
+    return joined.select(
         *LINK_COLUMNS, F.coalesce("click_count", F.lit(0)).cast("bigint").alias("click_count")
     )
 

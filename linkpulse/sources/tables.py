@@ -67,3 +67,32 @@ UNION ALL SELECT 'links', count(*) FROM links
 UNION ALL SELECT 'click_facts', count(*) FROM click_facts
 UNION ALL SELECT 'minute_rollup', 0
 """
+
+
+def read_registry_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str = "urls",
+    properties: dict | None = None,
+    partitions: int = 64,
+) -> DataFrame:
+    """Read a live link registry over JDBC, split into ``partitions`` id ranges.
+
+    The id bounds are read first so each task scans its own range of the
+    primary key instead of one task pulling the whole table. The columns are
+    cast to the declared link schema.
+    """
+    props = dict(properties or {})
+    bounds = spark.read.jdbc(url, f"(SELECT min(id) AS lo, max(id) AS hi FROM {table}) b", properties=props).first()
+    if bounds is None or bounds["lo"] is None:
+        return spark.createDataFrame([], schemas.LINKS)
+    raw = spark.read.jdbc(
+        url,
+        table,
+        column="id",
+        lowerBound=int(bounds["lo"]),
+        upperBound=int(bounds["hi"]) + 1,
+        numPartitions=partitions,
+        properties=props,
+    )
+    return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in schemas.LINKS.fields])

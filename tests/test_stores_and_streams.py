@@ -188,3 +188,31 @@ def test_redirect_stream_over_many_batches_and_restart_equals_batch(spark, sf001
         q.awaitTermination()
     got = spark.read.parquet(f"{work}/out")
     _same(got, traffic.resolve_redirects(requests, *statics))
+
+
+def test_watermarked_windows_equal_batch_counts_when_nothing_is_late(spark, sf001):
+    from linkpulse.streaming import windows
+
+    folder = _split_topic(spark, sf001, n_files=1)
+    facts_stream = clicks.enrich_clicks(clicks.decode_click_events(table_stream(spark, folder, "click_messages")))
+    q = (
+        windows.tumbling_minute_counts(facts_stream, "3650 days").writeStream.outputMode("complete")
+        .format("memory").queryName("minute_counts_check").trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    got = spark.table("minute_counts_check")
+    want = analytics.minute_rollup(clicks.enrich_clicks(clicks.decode_click_events(read_table(spark, sf001, "click_messages"))))
+    _same(got, want)
+
+
+def test_link_counts_by_link_id(spark):
+    import datetime as dt
+
+    from linkpulse.operators import registry
+
+    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    links = spark.createDataFrame([(1, "a", "u", None, True, None, t), (2, "b", "u", None, True, None, t)], schemas.LINKS)
+    # A made-up relational clicks table keyed by link id.
+    clicks_by_id = spark.createDataFrame([(10, 1), (11, 1), (12, 3)], "id long, url_id long")
+    got = {r["id"]: r["click_count"] for r in registry.link_click_counts(links, clicks_by_id, key="url_id").collect()}
+    assert got == {1: 2, 2: 0}
