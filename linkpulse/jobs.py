@@ -163,10 +163,11 @@ def find_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_random_codes(spark: SparkSession, root: str, length: int = 7, seed: int = 0) -> DataFrame:
-    validated = codes.validate_link_requests(_t(spark, root, "link_requests")).where("valid")
+    requests = _t(spark, root, "link_requests")
+    validated = codes.validate_link_requests(requests).where("valid")
     wanted = validated.where(F.col("custom_code").isNull())
     taken = _t(spark, root, "links").select(F.col("short_code").alias("code")).unionByName(
-        validated.select(F.col("custom_code").alias("code"))
+        codes.requested_custom_codes(requests)
     )
     return codes.assign_random_codes(wanted, taken, length, seed)
 

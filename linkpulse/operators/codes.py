@@ -144,6 +144,14 @@ def find_code_conflicts(validated: DataFrame, links: DataFrame) -> DataFrame:
     return flagged.select("request_id", "custom_code", conflict.alias("conflict"))
 
 
+def requested_custom_codes(link_requests: DataFrame) -> DataFrame:
+    """Every custom code text asked for in a batch, valid request or not (column ``code``)."""
+    doc = F.try_parse_json(F.col("body"))
+    return link_requests.select(F.variant_get(doc, "$.customCode", "string").alias("code")).where(
+        F.col("code").isNotNull()
+    )
+
+
 def _draw(seed: int, attempt: Column, length: int) -> Column:
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("request_id").cast("string"), attempt.cast("string")))
     return base62.encode_fixed(F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint"), length)
