@@ -32,10 +32,12 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def minute_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks and cache hits per link per minute of the stored history."""
     return analytics.minute_rollup(_t(spark, root, "click_facts"))
 
 
 def clicks_over_time(spark: SparkSession, root: str, hours: int = 24, as_of=None) -> DataFrame:
+    """Per-minute clicks of every link over the last ``hours`` before ``as_of``."""
     facts = _t(spark, root, "click_facts")
     as_of_us = resolve_as_of(as_of, facts)
     source = analytics.recent_minutes_source(facts, as_of_us, hours)
@@ -43,40 +45,49 @@ def clicks_over_time(spark: SparkSession, root: str, hours: int = 24, as_of=None
 
 
 def total_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """All-time clicks of every registered link, 0 when never clicked."""
     return analytics.total_clicks(_t(spark, root, "links"), _t(spark, root, "click_facts"))
 
 
 def clicks_last_minute(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Clicks of every registered link in the minute up to ``as_of``."""
     facts = _t(spark, root, "click_facts")
     return analytics.clicks_last_minute(_t(spark, root, "links"), facts, resolve_as_of(as_of, facts))
 
 
 def clicks_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """All-time clicks per link and stored country code, with shares."""
     return analytics.clicks_by_country(_t(spark, root, "click_facts"))
 
 
 def device_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks and two-decimal percentage per device type of every link."""
     return analytics.device_breakdown(_t(spark, root, "click_facts"), 2)
 
 
 def top_referrers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent referrers of every link (``''`` shown as Direct)."""
     return analytics.top_referrers(_t(spark, root, "click_facts"), k)
 
 
 def recent_geo_points(spark: SparkSession, root: str, k: int = 500) -> DataFrame:
+    """The latest ``k`` located clicks of every link."""
     return analytics.recent_geo_points(_t(spark, root, "click_facts"), k)
 
 
 def top_locations(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """The ``k`` places with most located clicks per link, with shares."""
     return analytics.top_locations(_t(spark, root, "click_facts"), k)
 
 
 def filter_clicks(spark: SparkSession, root: str, codes=None, hours=24, located=True, as_of=None) -> DataFrame:
+    """Stored clicks sliced by codes, look-back and location."""
     facts = _t(spark, root, "click_facts")
     return analytics.filter_clicks(facts, resolve_as_of(as_of, facts), codes, hours, located)
 
 
 def click_rate_history(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Sliding-minute click samples every 3 s over the last hour, with history bars."""
     facts = _t(spark, root, "click_facts")
     return analytics.click_rate_history(facts, resolve_as_of(as_of, facts))
 
@@ -85,14 +96,17 @@ def click_rate_history(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def link_report(spark: SparkSession, root: str, hours: int = 24, as_of=None) -> DataFrame:
+    """One nested analytics report per registered link."""
     return reports.link_report(_t(spark, root, "links"), _t(spark, root, "click_facts"), hours, as_of)
 
 
 def dashboard_report(spark: SparkSession, root: str, hours: int = 24, as_of=None) -> DataFrame:
+    """The link report with one-decimal device shares and the latest located clicks."""
     return reports.dashboard_report(_t(spark, root, "links"), _t(spark, root, "click_facts"), hours, as_of)
 
 
 def realtime_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per link: all-time total, the last hour per minute, and the report instant."""
     return reports.realtime_report(_t(spark, root, "links"), _t(spark, root, "click_facts"), as_of)
 
 
@@ -100,22 +114,27 @@ def realtime_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def decode_click_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every topic record as a typed click event or a reject with its reason."""
     return clicks.decode_click_events(_t(spark, root, "click_messages"))
 
 
 def enrich_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid topic record as a stored fact row."""
     return clicks.enrich_clicks(clicks.decode_click_events(_t(spark, root, "click_messages")))
 
 
 def classify_user_agents(spark: SparkSession, root: str) -> DataFrame:
+    """Device, browser and OS labels of every distinct user agent, with clicks."""
     return clicks.classify_user_agents(_t(spark, root, "click_facts"))
 
 
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected topic records per produce hour and reason, with their share."""
     return clicks.reject_summary(_t(spark, root, "click_messages"))
 
 
 def ingest_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per produce hour: how far click times trail arrival (approximate quantiles)."""
     return clicks.ingest_lag_quantiles(_t(spark, root, "click_messages"))
 
 
@@ -124,45 +143,55 @@ def ingest_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_click_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every link with all its columns and all-time click count."""
     return registry.link_click_counts(_t(spark, root, "links"), _t(spark, root, "click_facts"))
 
 
 def link_details(spark: SparkSession, root: str) -> DataFrame:
+    """Each looked-up code with its link and click count, or not found."""
     return registry.link_details(
         _t(spark, root, "requests"), _t(spark, root, "links"), _t(spark, root, "click_facts")
     )
 
 
 def list_links(spark: SparkSession, root: str, page: int = 1, limit: int = 20) -> DataFrame:
+    """One page of links with click counts, newest first."""
     return registry.list_links(_t(spark, root, "links"), _t(spark, root, "click_facts"), page, limit)
 
 
 def link_page_summary(spark: SparkSession, root: str, page: int = 1, limit: int = 20) -> DataFrame:
+    """Total registered links and how many pages they fill."""
     return registry.link_page_summary(_t(spark, root, "links"), page, limit)
 
 
 def audit_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Registry rows breaking key, uniqueness, not-null, length or reference rules."""
     return registry.audit_constraints(_t(spark, root, "users"), _t(spark, root, "links"))
 
 
 def assign_short_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The Base62 code of every link id and whether the stored code is that form."""
     return codes.assign_short_codes(_t(spark, root, "links"))
 
 
 def decode_short_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The id behind every code seen in the registry and request log."""
     return codes.decode_short_codes(_t(spark, root, "links"), _t(spark, root, "requests"))
 
 
 def validate_link_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Link-creation bodies split into valid typed requests and rejects."""
     return codes.validate_link_requests(_t(spark, root, "link_requests")).drop("requested_at")
 
 
 def find_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Requested custom codes already taken in the registry or earlier in the batch."""
     validated = codes.validate_link_requests(_t(spark, root, "link_requests"))
     return codes.find_code_conflicts(validated, _t(spark, root, "links"))
 
 
 def assign_random_codes(spark: SparkSession, root: str, length: int = 7, seed: int = 0) -> DataFrame:
+    """A free, reproducible 7-digit Base62 code for each request without a custom code."""
     requests = _t(spark, root, "link_requests")
     validated = codes.validate_link_requests(requests).where("valid")
     wanted = validated.where(F.col("custom_code").isNull())
@@ -180,22 +209,27 @@ def _redirect_inputs(spark: SparkSession, root: str):
 
 
 def resolve_client_ip(spark: SparkSession, root: str) -> DataFrame:
+    """Client IP of every request under the click, geo and quota profiles."""
     return traffic.resolve_client_ip(_t(spark, root, "requests"))
 
 
 def flag_private_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct client addresses with their request counts and internal flag."""
     return traffic.flag_private_ips(_t(spark, root, "requests"))
 
 
 def geolocate_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Location of every request by client IP, with fixed private and unknown values."""
     return traffic.geolocate_requests(_t(spark, root, "requests"), _t(spark, root, "geo_ips"))
 
 
 def nearest_region(spark: SparkSession, root: str) -> DataFrame:
+    """All serving regions ranked by distance from every geolocated address."""
     return traffic.nearest_region(_t(spark, root, "geo_ips"), _t(spark, root, "regions"))
 
 
 def route_regions(spark: SparkSession, root: str, current_region: str = "us-east") -> DataFrame:
+    """The serving region chosen for every request and how it was chosen."""
     return traffic.route_regions(
         _t(spark, root, "requests"), _t(spark, root, "geo_ips"), _t(spark, root, "regions"),
         _t(spark, root, "country_regions"), current_region,
@@ -203,14 +237,17 @@ def route_regions(spark: SparkSession, root: str, current_region: str = "us-east
 
 
 def resolve_redirects(spark: SparkSession, root: str, current_region: str = "us-east") -> DataFrame:
+    """Outcome and target of every redirect request."""
     return traffic.resolve_redirects(*_redirect_inputs(spark, root), current_region)
 
 
 def build_click_events(spark: SparkSession, root: str) -> DataFrame:
+    """The click event of every served redirect."""
     return traffic.build_click_events(*_redirect_inputs(spark, root))
 
 
 def region_traffic_share(spark: SparkSession, root: str) -> DataFrame:
+    """How traffic splits across regions and decision kinds."""
     return traffic.region_traffic_share(
         _t(spark, root, "requests"), _t(spark, root, "geo_ips"), _t(spark, root, "regions"),
         _t(spark, root, "country_regions"),
@@ -218,6 +255,7 @@ def region_traffic_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unresolved_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Public client addresses without geolocation, with first and last sighting."""
     return traffic.unresolved_ips(_t(spark, root, "requests"), _t(spark, root, "geo_ips"))
 
 
@@ -225,18 +263,22 @@ def unresolved_ips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Owner node of every link code on the current ring."""
     return shards.assign_shards(_t(spark, root, "links"), _t(spark, root, "nodes"))
 
 
 def assign_replicas(spark: SparkSession, root: str, count: int = 3) -> DataFrame:
+    """The first ``count`` distinct nodes clockwise from every link code."""
     return shards.assign_replicas(_t(spark, root, "links"), _t(spark, root, "nodes"), count)
 
 
 def shard_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Link codes whose owner changes when nodes leave or join."""
     return shards.shard_moves(_t(spark, root, "links"), _t(spark, root, "nodes"))
 
 
 def shard_load(spark: SparkSession, root: str) -> DataFrame:
+    """Ring positions and owned codes per node of the current ring."""
     return shards.shard_load(_t(spark, root, "links"), _t(spark, root, "nodes"))
 
 
@@ -244,14 +286,17 @@ def shard_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rate_limit(spark: SparkSession, root: str, limit: int = 100, window_ms: int = 60_000) -> DataFrame:
+    """Sliding-log quota decision for every logged request, per client IP."""
     return quota.rate_limit(_t(spark, root, "requests"), limit, window_ms)
 
 
 def apply_quota_policy(spark: SparkSession, root: str) -> DataFrame:
+    """The two-tier request quota and the create quota for every request."""
     return quota.apply_quota_policy(_t(spark, root, "requests")).select(*quota.POLICY_COLUMNS)
 
 
 def quota_denials(spark: SparkSession, root: str) -> DataFrame:
+    """Per quota key with denials: requests, denials, first denial, busiest minute."""
     return quota.quota_denials(quota.apply_quota_policy(_t(spark, root, "requests")))
 
 
@@ -267,18 +312,21 @@ def scan_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_click_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The fact store after one append of the history, read back."""
     store = new_work_dir(spark, "click_facts_store")
     stores.write_click_facts(_t(spark, root, "click_facts"), store)
     return stores.read_click_facts(spark, store)
 
 
 def export_click_ndjson(spark: SparkSession, root: str) -> DataFrame:
+    """The history as newline-delimited JSON lines."""
     out = new_work_dir(spark, "click_facts_ndjson")
     stores.export_click_ndjson(_t(spark, root, "click_facts"), out)
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 
 def replay_clicks(spark: SparkSession, root: str, months=(202603,)) -> DataFrame:
+    """The fact store after rebuilding chosen months from the retained topic."""
     work = new_work_dir(spark, "replay")
     store, rollup = f"{work}/facts", f"{work}/rollup"
     facts = _t(spark, root, "click_facts")
@@ -290,6 +338,7 @@ def replay_clicks(spark: SparkSession, root: str, months=(202603,)) -> DataFrame
 
 
 def compact_closed_months(spark: SparkSession, root: str, open_month=None) -> DataFrame:
+    """The fact store after rewriting closed months into sorted snapshots."""
     facts = _t(spark, root, "click_facts")
     if open_month is None:
         open_month = month_of(resolve_as_of(None, facts))
@@ -316,35 +365,39 @@ def merge_rollups(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_store(spark, out, schemas.MINUTE_ROLLUP)
 
 
-def link_snapshot_path(spark: SparkSession, name: str) -> str:
+def _snapshot_path(spark: SparkSession, name: str) -> str:
     return new_work_dir(spark, name)
 
 
 def create_links(spark: SparkSession, root: str, base_url: str = "http://localhost:3000") -> DataFrame:
+    """Outcome of every creation request; the next registry snapshot is written."""
     outcomes, next_links = codes.create_links(_t(spark, root, "links"), _t(spark, root, "link_requests"), base_url)
-    next_links.write.parquet(link_snapshot_path(spark, "links_next"))
+    next_links.write.parquet(_snapshot_path(spark, "links_next"))
     return outcomes
 
 
 def deactivate_links(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every delete request; the next registry snapshot is written."""
     outcomes, next_links = registry.deactivate_links(_t(spark, root, "links"), _t(spark, root, "requests"))
-    next_links.write.parquet(link_snapshot_path(spark, "links_next"))
+    next_links.write.parquet(_snapshot_path(spark, "links_next"))
     return outcomes
 
 
 def propagate_deletes(spark: SparkSession, root: str) -> DataFrame:
+    """The next registry snapshot with removals carried into dependent rows."""
     links_next, facts_next = registry.propagate_deletes(
         _t(spark, root, "links"), _t(spark, root, "users"), _t(spark, root, "click_facts")
     )
-    links_path = link_snapshot_path(spark, "links_next")
+    links_path = _snapshot_path(spark, "links_next")
     links_next.write.parquet(links_path)
     stores.write_click_facts(facts_next, new_work_dir(spark, "click_facts_next"))
     return tables.read_store(spark, links_path, schemas.LINKS)
 
 
 def create_and_resolve_links(spark: SparkSession, root: str) -> DataFrame:
+    """Redirect outcomes against the registry after a bulk create."""
     _, next_links = codes.create_links(_t(spark, root, "links"), _t(spark, root, "link_requests"))
-    path = link_snapshot_path(spark, "links_next")
+    path = _snapshot_path(spark, "links_next")
     next_links.write.parquet(path)
     snapshot = tables.read_store(spark, path, schemas.LINKS)
     return traffic.resolve_redirects(
@@ -360,22 +413,26 @@ def _redirect_log(spark: SparkSession, root: str):
 
 
 def process_redirect_log(spark: SparkSession, root: str) -> DataFrame:
+    """Quota plus redirect outcome of every redirect request; click records written."""
     outcomes, _ = _redirect_log(spark, root)
     return outcomes.select(*redirect_path.OUTCOME_COLUMNS)
 
 
 def redirect_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly redirect outcomes and their shares."""
     outcomes, _ = _redirect_log(spark, root)
     return redirect_path.redirect_status_counts(outcomes)
 
 
 def request_log_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-link reports over the clicks the request log produced."""
     _, events = _redirect_log(spark, root)
     facts = new_work_dir(spark, "request_log_facts")
     return redirect_path.request_log_report(spark, events, facts, _t(spark, root, "links"))
 
 
 def publish_click_events(spark: SparkSession, root: str) -> DataFrame:
+    """Topic records of served redirects, written and read back."""
     served = traffic.resolve(*_redirect_inputs(spark, root)).where(F.col("status") == 301)
     events = served.select("request_id", "requested_at", *traffic.click_event_columns(served))
     out = new_work_dir(spark, "click_records")
@@ -405,18 +462,22 @@ def _ingest(spark: SparkSession, root: str) -> ingest.IngestPaths:
 
 
 def ingest_click_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The fact store after consuming the whole topic as a stream."""
     return ingest.ingested_facts(spark, _ingest(spark, root))
 
 
 def stream_minute_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The minute rollup kept by the ingest stream, partials merged."""
     return ingest.merged_rollup(spark, _ingest(spark, root))
 
 
 def live_click_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Sliding 60 s click counts every 3 s, from the ingest stream."""
     return ingest.live_click_rate(spark, _ingest(spark, root))
 
 
 def live_link_report(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    """Every link's report over history plus the streamed topic."""
     paths = ingest.IngestPaths(new_work_dir(spark, "live_report"))
     stream = table_stream(configure(spark), root, "click_messages")
     q = ingest.start_live_report(
@@ -427,6 +488,7 @@ def live_link_report(spark: SparkSession, root: str, hours: int = 24) -> DataFra
 
 
 def stream_redirect_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Redirect outcomes decided by a stream over the request log."""
     work = new_work_dir(spark, "redirect_stream")
     live = table_stream(configure(spark), root, "requests")
     statics = [_t(spark, root, n) for n in ("links", "geo_ips", "regions", "country_regions")]
@@ -449,6 +511,7 @@ def _quota_stream(spark: SparkSession, root: str, policy: bool):
 
 
 def stream_rate_limit(spark: SparkSession, root: str) -> DataFrame:
+    """The per-IP sliding-log quota decided by a stream, with late requests flagged."""
     mod, paths = _quota_stream(spark, root, policy=False)
     return mod.general_decisions(spark, paths).select(
         "request_id", "quota_key", "late", "allowed", "remaining", "reset_at", "retry_after"
@@ -456,11 +519,13 @@ def stream_rate_limit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_quota_policy(spark: SparkSession, root: str) -> DataFrame:
+    """The two-tier plus create quota decided by a stream."""
     mod, paths = _quota_stream(spark, root, policy=True)
     return mod.policy_decisions(spark, paths).select("request_id", "late", "allowed", "status", "retry_after")
 
 
 def stream_redirect_events(spark: SparkSession, root: str) -> DataFrame:
+    """Click records of admitted, served redirects published by a stream."""
     paths = stream_quota.QuotaPaths(new_work_dir(spark, "redirect_events"))
     statics = [_t(spark, root, n) for n in ("links", "geo_ips", "regions", "country_regions")]
     publish = redirects.click_record_publisher(paths.store("events"), *statics)
@@ -473,8 +538,10 @@ def stream_redirect_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cache_hit_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly clicks, cache hits and hit rate of the link cache."""
     return analytics.cache_hit_rate(_t(spark, root, "click_facts"))
 
 
 def shard_move_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Moved codes per (old node, new node) pair of a ring change."""
     return shards.shard_move_summary(_t(spark, root, "links"), _t(spark, root, "nodes"))
