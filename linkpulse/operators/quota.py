@@ -64,9 +64,10 @@ FOLD_SCHEMA = StructType(list(DECISION_SCHEMA.fields) + [StructField("admitted_t
 def fold_sliding_log(batches, window_ms: int, keep_after=None):
     """Decide sorted rows one key at a time.
 
-    Input rows: ``quota_key, kind, t, request_id, limit`` sorted by key, kind,
-    time and id. ``kind`` 0 rows are admitted times carried in from earlier
-    micro-batches; ``kind`` 1 rows are requests to decide. With ``keep_after``
+    Input rows: ``quota_key, kind, t, request_id, limit`` (plus ``_group`` when
+    keys were cut into segments), each key or segment contiguous and in time
+    order, carried times first. ``kind`` 0 rows are admitted times carried in
+    from earlier micro-batches; ``kind`` 1 rows are requests to decide. With ``keep_after``
     set, each key's admitted times later than it are emitted again as state
     rows (``request_id`` null) for the next micro-batch; older ones can no
     longer matter and are dropped, so idle keys expire.
@@ -170,7 +171,13 @@ def decide_with_state(requests: DataFrame, state: DataFrame, window_ms: int, kee
         F.lit(None).cast("timestamp").alias("requested_at"), F.lit(None).cast("bigint").alias("request_id"),
         F.lit(None).cast("int").alias("limit"),
     )
-    folded = _fold(req.unionByName(carried), window_ms, keep_after)
+    rows = req.unionByName(carried)
+    if _is_skewed(rows):
+        # Carried times sort before requests of the same instant; a segment that
+        # ends before a full-window pause has no times left to carry.
+        folded = _fold_groups(segment_keys(rows, window_ms), window_ms, keep_after)
+    else:
+        folded = _fold(rows, window_ms, keep_after)
     decisions = folded.where(F.col("request_id").isNotNull()).drop("admitted_t")
     next_state = folded.where(F.col("request_id").isNull()).select("quota_key", "admitted_t")
     return decisions, next_state
@@ -222,7 +229,9 @@ def segment_keys(rows: DataFrame, window_ms: int) -> DataFrame:
     segmented rows can then be folded in parallel, a hot key included.
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(n, "quota_key", "t", "request_id").sortWithinPartitions("quota_key", "t", "request_id")
+    ordered = rows.repartitionByRange(n, "quota_key", "t", "kind", "request_id").sortWithinPartitions(
+        "quota_key", "t", "kind", "request_id"
+    )
     schema = StructType(list(ordered.schema.fields) + [
         StructField("_part", IntegerType()), StructField("_pos", LongType()), StructField("_lcum", LongType())
     ])
@@ -277,16 +286,16 @@ def sliding_log(df: DataFrame, key: str, limit, window_ms: int = DEFAULT_WINDOW_
         limit_col.cast("int").alias("limit"),
     )
     if _is_skewed(rows):
-        return _fold_groups(segment_keys(rows, window_ms), window_ms)
+        return _fold_groups(segment_keys(rows, window_ms), window_ms).drop("admitted_t")
     return _fold(rows, window_ms).drop("admitted_t")
 
 
-def _fold_groups(rows: DataFrame, window_ms: int) -> DataFrame:
+def _fold_groups(rows: DataFrame, window_ms: int, keep_after=None) -> DataFrame:
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(n, "_group").sortWithinPartitions("_group", "t", "requested_at", "request_id")
+    ordered = rows.repartition(n, "_group").sortWithinPartitions("_group", "t", "kind", "requested_at", "request_id")
     return ordered.select("_group", "quota_key", "kind", "t", "request_id", "limit").mapInPandas(
-        lambda it: fold_sliding_log(it, window_ms), FOLD_SCHEMA
-    ).drop("admitted_t")
+        lambda it: fold_sliding_log(it, window_ms, keep_after), FOLD_SCHEMA
+    )
 
 
 def rate_limit(requests: DataFrame, limit: int = IP_LIMIT, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:

@@ -45,7 +45,7 @@ def test_fold_and_segmented_fold_equal_brute_force(spark, sf001, limit, window):
     want = brute_force([(r["quota_key"], r["t"], r["request_id"]) for r in rows.collect()], limit, window)
     plain = {r["request_id"]: (r["allowed"], r["remaining"], r["reset_at"], r["retry_after"]) for r in quota._fold(rows, window).collect()}
     assert plain == want
-    segmented = quota._fold_groups(quota.segment_keys(rows, window), window)
+    segmented = quota._fold_groups(quota.segment_keys(rows, window), window).drop("admitted_t")
     assert rows_of(segmented) == rows_of(quota._fold(rows, window).drop("admitted_t"))
 
 
@@ -54,3 +54,11 @@ def test_hot_key_is_split_across_segments(spark, sf001):
     hot = rows.groupBy("quota_key").count().orderBy(F.desc("count")).first()["quota_key"]
     segments = quota.segment_keys(rows, 60_000).where(F.col("quota_key") == hot).select("_group").distinct().count()
     assert segments > 1
+
+
+def test_streaming_quota_with_every_key_segmented(spark, sf001, monkeypatch):
+    """Force the segmented fold for every micro-batch: decisions still equal the SQL."""
+    import tests.test_stream_quota as streams
+
+    monkeypatch.setattr(quota, "SKEW_FACTOR", 0.0)
+    streams.test_many_micro_batches_and_restart_equal_one_batch(spark, sf001, policy=True)
