@@ -43,7 +43,13 @@ def write_click_facts(facts: DataFrame, path: str, files=None) -> None:
     """
     if facts.isEmpty():
         return
-    sorted_for_store(facts, files).write.mode("append").partitionBy("click_month").parquet(path)
+    (
+        sorted_for_store(facts, files)
+        .write.mode("append")
+        .option("maxRecordsPerFile", TARGET_ROWS_PER_FILE)
+        .partitionBy("click_month")
+        .parquet(path)
+    )
 
 
 def replace_months(facts: DataFrame, path: str, files=None) -> None:
@@ -52,6 +58,7 @@ def replace_months(facts: DataFrame, path: str, files=None) -> None:
         sorted_for_store(facts, files)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", TARGET_ROWS_PER_FILE)
         .partitionBy("click_month")
         .parquet(path)
     )
@@ -124,17 +131,22 @@ def replay_clicks(
     replace_rollup_months(analytics.minute_rollup(read_click_facts(spark, store_path).where(F.col("click_month").isin(months))), rollup_path)
 
 
-def compact_closed_months(spark: SparkSession, store_path: str, open_month: int, files_per_month: int = 1) -> None:
+def compact_closed_months(
+    spark: SparkSession, store_path: str, open_month: int, target_rows: int = TARGET_ROWS_PER_FILE
+) -> None:
     """Rewrite every month before ``open_month`` as a few sorted files; later months are untouched.
 
     The closed months are first checkpointed (a reliable copy in the
     checkpoint folder), so the store is never read and overwritten by the same
-    plan; then each closed month is swapped in whole.
+    plan. Each month is then swapped in whole, with its file count sized from
+    its row count (one small row per month reaches the driver).
     """
     closed = read_click_facts(spark, store_path).where(F.col("click_month") < F.lit(int(open_month)))
     staged = closed.checkpoint(eager=True)
-    months = staged.select("click_month").distinct().count()
-    replace_months(staged, store_path, files=max(1, months * files_per_month))
+    sizes = staged.groupBy("click_month").count().collect()
+    for row in sorted(sizes, key=lambda r: r["click_month"]):
+        files = max(1, -(-row["count"] // target_rows))
+        replace_months(staged.where(F.col("click_month") == row["click_month"]), store_path, files=files)
 
 
 def click_records(events: DataFrame, order: list | None = None) -> DataFrame:
