@@ -74,12 +74,15 @@ ROLLUP_STORE = schemas.StructType(list(schemas.MINUTE_ROLLUP.fields) + [schemas.
 def replace_rollup_months(rollup: DataFrame, path: str) -> None:
     """Swap in whole months of the minute rollup store."""
     month = (F.year("minute") * 100 + F.month("minute")).cast("int")
+    n = _file_count(rollup.sparkSession)
+    order = [F.col("click_month"), F.col("short_code"), F.col("minute")]
     (
         rollup.withColumn("click_month", month)
-        .repartition("click_month")
-        .sortWithinPartitions("short_code", "minute")
+        .repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", TARGET_ROWS_PER_FILE)
         .partitionBy("click_month")
         .parquet(path)
     )
