@@ -100,9 +100,12 @@ def assign_replicas(links: DataFrame, nodes: DataFrame, count: int = 3, states=C
     """The first ``count`` distinct nodes clockwise from each link code, owner first."""
     positions = ring_positions(nodes, states)
     keys = links.select("id", "short_code", ring_hash(F.col("short_code")).alias("key_hash"))
-    located = _locate(keys, ring_ranges(positions))
+    ranges = ring_ranges(positions)
+    located = _locate(keys, ranges)
     replicas = ring_replicas(positions, count)
-    joined = located.join(F.broadcast(replicas), "idx", "left")
+    # One row per ring position: broadcast only below the same bound as the ranges.
+    side = F.broadcast(replicas) if ranges.count() <= BROADCAST_POSITIONS else replicas
+    joined = located.join(side, "idx", "left")
     return joined.select(
         "id", "short_code", F.posexplode_outer("replicas").alias("rank", "node_id")
     ).where(F.col("node_id").isNotNull()).select("id", "short_code", (F.col("rank") + 1).alias("rank"), "node_id")
