@@ -10,6 +10,8 @@ written data are swapped, each from a staging folder at commit.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,6 +117,26 @@ def read_click_ndjson(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("click_month", (F.year("clicked_at") * 100 + F.month("clicked_at")).cast("int"))
 
 
+def clear_month(spark: SparkSession, path: str, schema, month: int) -> None:
+    """Empty one ``click_month`` partition of a store: a static partition overwrite with no rows.
+
+    The store is registered for the statement as an external table under a
+    unique name (dropping it leaves the data in place), because only a
+    table insert can name a partition that receives no rows.
+    """
+    name = f"linkpulse_store_{uuid.uuid4().hex[:12]}"
+    view = f"{name}_rows"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (click_month) LOCATION '{path}'")
+    try:
+        data_fields = [f for f in schema.fields if f.name != "click_month"]
+        spark.createDataFrame([], schemas.StructType(data_fields)).createOrReplaceTempView(view)
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (click_month = {int(month)}) SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def replay_clicks(
     spark: SparkSession,
     decoded_facts: DataFrame,
@@ -126,12 +148,19 @@ def replay_clicks(
 
     ``decoded_facts`` are fact rows rebuilt from the retained topic records;
     only their rows in ``months`` are written, each month replacing the stored
-    one whole. The rollup of those months is rebuilt from the same rows.
+    one whole. A chosen month without any retained record is emptied. The
+    rollup of those months is rebuilt from the same rows.
     """
-    months = [int(m) for m in months]
-    fresh = decoded_facts.where(F.col("click_month").isin(months))
+    months = sorted({int(m) for m in months})
+    # Cut lineage once: the rows feed two writes and a month listing.
+    fresh = decoded_facts.where(F.col("click_month").isin(months)).checkpoint(eager=True)
     replace_months(fresh, store_path)
-    replace_rollup_months(analytics.minute_rollup(read_click_facts(spark, store_path).where(F.col("click_month").isin(months))), rollup_path)
+    replace_rollup_months(analytics.minute_rollup(fresh), rollup_path)
+    present = {r["click_month"] for r in fresh.select("click_month").distinct().collect()}
+    for month in months:
+        if month not in present:
+            clear_month(spark, store_path, schemas.CLICK_FACTS, month)
+            clear_month(spark, rollup_path, ROLLUP_STORE, month)
 
 
 def compact_closed_months(

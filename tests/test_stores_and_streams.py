@@ -216,3 +216,15 @@ def test_link_counts_by_link_id(spark):
     clicks_by_id = spark.createDataFrame([(10, 1), (11, 1), (12, 3)], "id long, url_id long")
     got = {r["id"]: r["click_count"] for r in registry.link_click_counts(links, clicks_by_id, key="url_id").collect()}
     assert got == {1: 2, 2: 0}
+
+
+def test_replay_empties_a_month_without_topic_rows(spark, sf001):
+    facts = read_table(spark, sf001, "click_facts")
+    store = tempfile.mkdtemp(prefix="replay-") + "/facts"
+    rollup = tempfile.mkdtemp(prefix="replay-") + "/rollup"
+    stores.write_click_facts(facts, store)
+    stores.replace_rollup_months(analytics.minute_rollup(facts), rollup)
+    topic = clicks.enrich_clicks(clicks.decode_click_events(read_table(spark, sf001, "click_messages")))
+    stores.replay_clicks(spark, topic, store, rollup, [202601, 202603])
+    _same(stores.read_click_facts(spark, store), facts.where("click_month = 202602").unionByName(topic.where("click_month = 202603")))
+    _same(stores.read_rollup(spark, rollup), analytics.minute_rollup(facts.where("click_month = 202602").unionByName(topic.where("click_month = 202603"))))
