@@ -545,3 +545,8 @@ def cache_hit_rate(spark: SparkSession, root: str) -> DataFrame:
 def shard_move_summary(spark: SparkSession, root: str) -> DataFrame:
     """Moved codes per (old node, new node) pair of a ring change."""
     return shards.shard_move_summary(_t(spark, root, "links"), _t(spark, root, "nodes"))
+
+
+def referrer_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """All-time clicks per link and referrer host, with shares."""
+    return analytics.referrer_hosts(_t(spark, root, "click_facts"))

@@ -433,3 +433,40 @@ SELECT date_trunc('hour', clicked_at AT TIME ZONE 'UTC') AS hour, count(*)::BIGI
        sum(cache_hit)::BIGINT AS cache_hits, sum(cache_hit)::DOUBLE / count(*) AS hit_rate
 FROM click_facts GROUP BY 1
 """
+
+
+# Host part of a referrer URL: text after 'scheme://' and any user info, up to
+# the first '/', '?', '#' or ':'.
+REFERRER_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:@]+)"
+
+
+def referrer_hosts(facts: DataFrame) -> DataFrame:
+    """All-time clicks per link and referrer host (lower-cased), with the share of the link.
+
+    ``''`` and ``Direct`` count as ``Direct``; a referrer without a parsable
+    host is ``(other)``.
+    """
+    ref = F.col("referrer")
+    host = F.lower(F.regexp_extract(ref, REFERRER_HOST_PATTERN, 1))
+    label = (
+        F.when((ref == "") | (ref == "Direct"), F.lit("Direct"))
+        .when(host != "", host)
+        .otherwise(F.lit("(other)"))
+    )
+    counts = facts.groupBy("short_code", label.alias("host")).agg(_count().alias("clicks"))
+    total = F.sum("clicks").over(Window.partitionBy("short_code"))
+    return counts.select("short_code", "host", "clicks", (F.col("clicks") / total).cast("double").alias("share"))
+
+
+REFERRER_HOSTS_SQL = r"""
+WITH c AS (
+  SELECT short_code,
+         CASE WHEN referrer = '' OR referrer = 'Direct' THEN 'Direct'
+              WHEN lower(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:@]+)', 1)) <> ''
+                THEN lower(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:@]+)', 1))
+              ELSE '(other)' END AS host,
+         count(*)::BIGINT AS clicks
+  FROM click_facts GROUP BY 1, 2
+)
+SELECT short_code, host, clicks, clicks::DOUBLE / sum(clicks) OVER (PARTITION BY short_code) AS share FROM c
+"""

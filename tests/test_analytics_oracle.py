@@ -18,6 +18,7 @@ CASES = [
     ("top_locations", analytics.TOP_LOCATIONS_SQL),
     ("filter_clicks", analytics.FILTER_CLICKS_SQL),
     ("cache_hit_rate", analytics.CACHE_HIT_RATE_SQL),
+    ("referrer_hosts", analytics.REFERRER_HOSTS_SQL),
 ]
 
 
