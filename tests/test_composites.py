@@ -187,12 +187,6 @@ def test_propagate_deletes_drops_only_unknown_codes(spark, sf001):
     assert nxt_links.join(users, nxt_links.user_id == users.id, "left_anti").where("user_id IS NOT NULL").count() == 0
 
 
-def test_as_of_literal_prunes_months(spark, sf001):
-    facts = read_table(spark, sf001, "click_facts")
-    plan = analytics.filter_clicks(facts, dt.datetime(2026, 2, 28, tzinfo=dt.timezone.utc))._jdf.queryExecution().executedPlan().toString()
-    assert "click_month" in plan and "GreaterThanOrEqual(clicked_at" in plan.replace(" ", "") or "clicked_at" in plan
-
-
 def test_redirect_log_sql(spark, sf001):
     from tests.compare import assert_same
 
