@@ -183,9 +183,12 @@ def decide_with_state(requests: DataFrame, state: DataFrame, window_ms: int, kee
     return decisions, next_state
 
 
-# A key holding more than this multiple of an even share of the rows per task
-# is split into independent segments before folding.
+# A key holding more than this multiple of an even share of the rows per task,
+# and at least MIN_HOT_ROWS rows, is split into independent segments before
+# folding; smaller keys fold in well under a second and are not worth the
+# extra shuffle.
 SKEW_FACTOR = 2.0
+MIN_HOT_ROWS = 200_000
 _ROW_BITS = 33
 
 
@@ -266,15 +269,17 @@ def segment_keys(rows: DataFrame, window_ms: int) -> DataFrame:
 def _is_skewed(rows: DataFrame) -> bool:
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stats = rows.groupBy("quota_key").count().agg(F.max("count").alias("m"), F.sum("count").alias("s")).first()
-    return bool(stats["s"]) and stats["m"] > SKEW_FACTOR * stats["s"] / n
+    return bool(stats["s"]) and stats["m"] >= MIN_HOT_ROWS and stats["m"] > SKEW_FACTOR * stats["s"] / n
 
 
-def sliding_log(df: DataFrame, key: str, limit, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
+def sliding_log(df: DataFrame, key: str, limit, window_ms: int = DEFAULT_WINDOW_MS, skew_probe: DataFrame | None = None) -> DataFrame:
     """Decisions for rows with ``request_id``, ``requested_at`` and a quota key column.
 
     ``limit`` is an int or a column name holding each row's limit (the same for
     all rows of a key). When one key holds far more than an even share of the
     rows, keys are first cut into independent segments (see ``segment_keys``).
+    Both ways give the same decisions, so the skew test may look at a cheaper
+    ``skew_probe`` (same key column) instead of ``df`` itself.
     """
     limit_col = F.lit(int(limit)) if isinstance(limit, int) else F.col(limit)
     rows = df.select(
@@ -285,7 +290,8 @@ def sliding_log(df: DataFrame, key: str, limit, window_ms: int = DEFAULT_WINDOW_
         "request_id",
         limit_col.cast("int").alias("limit"),
     )
-    if _is_skewed(rows):
+    probe = rows if skew_probe is None else skew_probe.select(F.col(key).alias("quota_key"))
+    if _is_skewed(probe):
         return _fold_groups(segment_keys(rows, window_ms), window_ms).drop("admitted_t")
     return _fold(rows, window_ms).drop("admitted_t")
 
@@ -346,7 +352,12 @@ def apply_quota_policy(
     creates = decided.where((F.col("route") == "shorten") & F.col("g_allowed")).withColumn(
         "create_key", F.concat(F.lit("shorten:"), F.col("quota_ip"))
     )
-    create = sliding_log(creates, "create_key", create_limit, window_ms).select(
+    # All create requests, admitted or not: probing them avoids running the
+    # general fold just to test the create keys for skew.
+    probe = keyed.where(F.col("route") == "shorten").select(
+        F.concat(F.lit("shorten:"), F.col("quota_ip")).alias("create_key")
+    )
+    create = sliding_log(creates, "create_key", create_limit, window_ms, skew_probe=probe).select(
         "request_id",
         F.col("quota_key").alias("create_key"),
         F.col("allowed").alias("c_allowed"),

@@ -61,4 +61,5 @@ def test_streaming_quota_with_every_key_segmented(spark, sf001, monkeypatch):
     import tests.test_stream_quota as streams
 
     monkeypatch.setattr(quota, "SKEW_FACTOR", 0.0)
+    monkeypatch.setattr(quota, "MIN_HOT_ROWS", 0)
     streams.test_many_micro_batches_and_restart_equal_one_batch(spark, sf001, policy=True)
