@@ -102,10 +102,34 @@ def mark_late(batch: DataFrame, carried_clock_ms, lateness_ms: int) -> DataFrame
     ).drop("_b", "_t", "_prefix", "_before")
 
 
+def _without_batch(schema: StructType) -> StructType:
+    return StructType([f for f in schema.fields if f.name != "batch_id"])
+
+
+def _read_batch(spark: SparkSession, path: str, schema: StructType, batch_id) -> DataFrame:
+    """One batch's folder of a per-batch store, read directly (no listing of older batches)."""
+    if batch_id is None:
+        return spark.createDataFrame([], _without_batch(schema))
+    return read_store(spark, f"{path}/batch_id={int(batch_id)}", _without_batch(schema))
+
+
 def _previous(spark: SparkSession, paths: QuotaPaths, batch_id: int):
-    clocks = read_store(spark, paths.store("clock"), CLOCK_STORE).where(F.col("batch_id") < batch_id)
-    row = clocks.orderBy(F.desc("batch_id")).limit(1).collect()
-    return (None, None) if not row else (row[0]["batch_id"], row[0]["clock_ms"])
+    """The committed step before ``batch_id`` and its clock.
+
+    Micro-batch ids run consecutively, and a step runs only after the one
+    before it committed, so the predecessor is ``batch_id - 1``.
+    """
+    prev = batch_id - 1
+    if prev < 0:
+        return None, None
+    row = _read_batch(spark, paths.store("clock"), CLOCK_STORE, prev).collect()
+    return (None, None) if not row else (prev, row[0]["clock_ms"])
+
+
+def _last_step(spark: SparkSession, paths: QuotaPaths):
+    """The newest step written so far (read once, when the stream has ended)."""
+    row = read_store(spark, paths.store("clock"), CLOCK_STORE).agg(F.max("batch_id")).first()
+    return None if row is None else row[0]
 
 
 def _overwrite(df: DataFrame, path: str) -> None:
@@ -140,7 +164,6 @@ def quota_step(
     spark = batch.sparkSession
     prev_id, prev_clock = _previous(spark, paths, batch_id)
     tag = F.lit(int(batch_id)).cast("bigint").alias("batch_id")
-    prev_filter = F.col("batch_id") == F.lit(-1 if prev_id is None else prev_id)
 
     incoming = batch.select(*schemas.REQUESTS.fieldNames())
     flagged = mark_late(incoming, prev_clock, lateness_ms).persist()
@@ -148,7 +171,7 @@ def quota_step(
         batch_max = flagged.agg(F.max(F.unix_millis("requested_at"))).first()[0]
         clock = max([c for c in (prev_clock, batch_max) if c is not None], default=None)
         late_rows = flagged.where("late")
-        pending = read_store(spark, paths.store("pending"), PENDING_STORE).where(prev_filter).drop("batch_id")
+        pending = _read_batch(spark, paths.store("pending"), PENDING_STORE, prev_id)
         candidates = flagged.where(~F.col("late")).drop("late").unionByName(pending)
         if final or clock is None:
             ready, waiting = candidates, candidates.limit(0)
@@ -159,7 +182,7 @@ def quota_step(
             ready, waiting = candidates.where(cutoff), candidates.where(~cutoff)
         keep_after = -(1 << 62) if horizon is None else horizon - window_ms
 
-        state = read_store(spark, paths.store("state"), STATE_STORE).where(prev_filter)
+        state = _read_batch(spark, paths.store("state"), STATE_STORE, prev_id)
         rows = _general_rows(ready, policy, limit)
         decided, next_state = quota.decide_with_state(
             rows.select("request_id", "requested_at", "quota_key", "limit"),
@@ -179,7 +202,7 @@ def quota_step(
         states = [next_state.select(F.lit("general").alias("pass"), "quota_key", "admitted_t")]
 
         if policy:
-            written = read_store(spark, paths.store("general"), DECISION_STORE).where(F.col("batch_id") == batch_id)
+            written = _read_batch(spark, paths.store("general"), DECISION_STORE, batch_id)
             creates = written.where((F.col("route") == "shorten") & F.col("allowed")).select(
                 "request_id", "requested_at",
                 F.concat(F.lit("shorten:"), F.col("quota_ip")).alias("quota_key"),
@@ -192,14 +215,13 @@ def quota_step(
             states.append(c_state.select(F.lit("create").alias("pass"), "quota_key", "admitted_t"))
 
         if publish is not None:
-            admitted = read_store(spark, paths.store("general"), DECISION_STORE).where(
-                (F.col("batch_id") == batch_id) & F.col("allowed")
+            admitted = _read_batch(spark, paths.store("general"), DECISION_STORE, batch_id).where(
+                F.col("allowed")
             ).select("request_id")
             if policy:
-                denied_create = read_store(
-                    spark, paths.store("create"),
-                    StructType(list(quota.DECISION_SCHEMA.fields) + [StructField("batch_id", LongType())]),
-                ).where((F.col("batch_id") == batch_id) & ~F.col("allowed")).select("request_id")
+                denied_create = _read_batch(
+                    spark, paths.store("create"), quota.DECISION_SCHEMA, batch_id
+                ).where(~F.col("allowed")).select("request_id")
                 admitted = admitted.join(denied_create, "request_id", "left_anti")
             publish(ready.join(admitted, "request_id", "left_semi"), batch_id)
         _overwrite(waiting.select("*", tag), paths.store("pending"))
@@ -222,7 +244,7 @@ def start_quota_stream(requests_stream: DataFrame, paths: QuotaPaths, policy: bo
 
 def finish(spark: SparkSession, paths: QuotaPaths, policy: bool, **params) -> None:
     """Decide every request still buffered once the stream has ended (end of input)."""
-    last_id, _ = _previous(spark, paths, 1 << 62)
+    last_id = _last_step(spark, paths)
     if last_id is None:
         return
     empty = spark.createDataFrame([], schemas.REQUESTS)
