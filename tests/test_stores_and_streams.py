@@ -228,3 +228,21 @@ def test_replay_empties_a_month_without_topic_rows(spark, sf001):
     stores.replay_clicks(spark, topic, store, rollup, [202601, 202603])
     _same(stores.read_click_facts(spark, store), facts.where("click_month = 202602").unionByName(topic.where("click_month = 202603")))
     _same(stores.read_rollup(spark, rollup), analytics.minute_rollup(facts.where("click_month = 202602").unionByName(topic.where("click_month = 202603"))))
+
+
+def test_live_report_with_folded_partials_equals_full_report(spark, sf001):
+    from linkpulse.plans import reports
+
+    folder = _split_topic(spark, sf001, n_files=5)
+    paths = ingest.IngestPaths(tempfile.mkdtemp(prefix="live-fold-"))
+    links = read_table(spark, sf001, "links")
+    facts = read_table(spark, sf001, "click_facts")
+    q = ingest.start_live_report(
+        table_stream(spark, folder, "click_messages", files_per_trigger=1), links, facts, paths,
+        trigger={"availableNow": True}, fold_every=2,
+    )
+    q.awaitTermination()
+    assert len(glob.glob(f"{paths.bases}/upto=*")) >= 2
+    topic = clicks.enrich_clicks(clicks.decode_click_events(read_table(spark, sf001, "click_messages")))
+    want = reports.link_report(links, facts.unionByName(topic))
+    assert rows_of(ingest.latest_report(spark, paths)) == rows_of(want)
