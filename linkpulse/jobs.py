@@ -550,3 +550,8 @@ def shard_move_summary(spark: SparkSession, root: str) -> DataFrame:
 def referrer_hosts(spark: SparkSession, root: str) -> DataFrame:
     """All-time clicks per link and referrer host, with shares."""
     return analytics.referrer_hosts(_t(spark, root, "click_facts"))
+
+
+def device_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per link and day, clicks per device type and the day's bot share."""
+    return analytics.device_trend(_t(spark, root, "click_facts"))

@@ -470,3 +470,28 @@ WITH c AS (
 )
 SELECT short_code, host, clicks, clicks::DOUBLE / sum(clicks) OVER (PARTITION BY short_code) AS share FROM c
 """
+
+
+def device_trend(facts: DataFrame) -> DataFrame:
+    """Per link and UTC day, clicks per device type and the day's bot share, to watch bot traffic."""
+    daily = facts.groupBy("short_code", F.to_date("clicked_at").alias("day"), "device_type").agg(
+        _count().alias("clicks")
+    )
+    per_day = Window.partitionBy("short_code", "day")
+    bots = F.sum(F.when(F.col("device_type") == "bot", F.col("clicks")).otherwise(F.lit(0))).over(per_day)
+    return daily.select(
+        "short_code", "day", "device_type", "clicks",
+        (bots / F.sum("clicks").over(per_day)).cast("double").alias("bot_share"),
+    )
+
+
+DEVICE_TREND_SQL = """
+WITH d AS (
+  SELECT short_code, CAST(clicked_at AT TIME ZONE 'UTC' AS DATE) AS day, device_type, count(*)::BIGINT AS clicks
+  FROM click_facts GROUP BY 1, 2, 3
+)
+SELECT short_code, day, device_type, clicks,
+       sum(CASE WHEN device_type = 'bot' THEN clicks ELSE 0 END) OVER (PARTITION BY short_code, day)::DOUBLE
+         / sum(clicks) OVER (PARTITION BY short_code, day) AS bot_share
+FROM d
+"""

@@ -19,6 +19,7 @@ CASES = [
     ("filter_clicks", analytics.FILTER_CLICKS_SQL),
     ("cache_hit_rate", analytics.CACHE_HIT_RATE_SQL),
     ("referrer_hosts", analytics.REFERRER_HOSTS_SQL),
+    ("device_trend", analytics.DEVICE_TREND_SQL),
 ]
 
 
