@@ -199,3 +199,13 @@ def test_nested_reports_match_sql(spark, sf001):
 
     assert_same(jobs.link_report(spark, sf001), sf001, reports.LINK_REPORT_SQL)
     assert_same(jobs.dashboard_report(spark, sf001), sf001, reports.DASHBOARD_REPORT_SQL)
+
+
+def test_reports_export_one_json_document_per_link(spark, sf001):
+    import json
+
+    docs = reports.report_json(jobs.link_report(spark, sf001)).collect()
+    assert len(docs) == read_table(spark, sf001, "links").count()
+    first = json.loads(docs[0]["json"])
+    assert set(first) == {"short_code", "total_clicks", "hours", "series", "referrers", "devices"}
+    assert first["short_code"] == docs[0]["short_code"]
