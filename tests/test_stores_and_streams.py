@@ -246,3 +246,23 @@ def test_live_report_with_folded_partials_equals_full_report(spark, sf001):
     topic = clicks.enrich_clicks(clicks.decode_click_events(read_table(spark, sf001, "click_messages")))
     want = reports.link_report(links, facts.unionByName(topic))
     assert rows_of(ingest.latest_report(spark, paths)) == rows_of(want)
+
+
+def test_watermarked_sliding_rate_matches_brute_force(spark, sf001):
+    from linkpulse.streaming import windows
+
+    folder = _split_topic(spark, sf001, n_files=1)
+    events = clicks.decode_click_events(table_stream(spark, folder, "click_messages")).where("reject_reason IS NULL")
+    q = (
+        windows.sliding_click_rate(events, "3650 days").writeStream.outputMode("complete")
+        .format("memory").queryName("sliding_rate_check").trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    got = {(r["short_code"], int(r["tick"].timestamp() * 1000)): r["clicks_per_minute"] for r in spark.table("sliding_rate_check").collect()}
+    decoded = clicks.decode_click_events(read_table(spark, sf001, "click_messages")).where("reject_reason IS NULL")
+    want = {}
+    for r in decoded.select("short_code", F.unix_micros("clicked_at").alias("us")).collect():
+        first = r["us"] // 3_000_000 + 1
+        for k in range(first, first + 20):
+            want[(r["short_code"], k * 3000)] = want.get((r["short_code"], k * 3000), 0) + 1
+    assert got == want
