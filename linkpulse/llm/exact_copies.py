@@ -26,7 +26,8 @@ _WIDER = 64  # how much wider each further digit is
 def _shared(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Groups of two or more rows, each with a number."""
     sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    return staged(sizes.withColumn("_next", F.monotonically_increasing_id()), name)
+    # The table grows with the corpus, so it is merged with the texts, never broadcast.
+    return staged(sizes.withColumn("_next", F.monotonically_increasing_id()), name).hint("merge")
 
 
 def exact_copies(docs: DataFrame, keep: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
