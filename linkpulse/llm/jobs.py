@@ -4,14 +4,27 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.llm import exact_copies, mixing, packing, token_counts, token_file
+from linkpulse.llm import (
+    exact_copies,
+    mixing,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+    surrogates,
+    token_counts,
+    token_file,
+    vector_search,
+)
 from linkpulse.llm.workspace import read, tokenizer_definition
 from linkpulse.session import new_work_dir
 
 UNIGRAM_VOCABULARY = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+PACKING_END = 1  # the id that closes a document
 
 
 def unigram_scores(tokenizer_dir: str | None = None) -> dict[str, float]:
@@ -33,9 +46,8 @@ def source_mixture(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens, one row a piece."""
-    pieces = packing.pack_documents(
-        read(spark, folder, "documents"), tokenizer_definition(tokenizer_dir, "word_bpe_49k.json"), end_id=1
-    )
+    definition = tokenizer_definition(tokenizer_dir, PACKING_TOKENIZER)
+    pieces = packing.pack_documents(read(spark, folder, "documents"), definition, PACKING_END)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
@@ -57,3 +69,55 @@ def exact_document_copies(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text", F.sha2(text, 256).alias("text_sha256"))
     found = exact_copies.exact_copies(docs, keep=["doc_id", "text_sha256"])
     return found.select("row.doc_id", "keep_id", "group_size", "kept", "row.text_sha256")
+
+
+def near_document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in three bits or fewer."""
+    found = simhash.near_copies(read(spark, folder, "documents").select("doc_id", "text"), keep=["doc_id"])
+    code = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("row.doc_id", code.alias("fingerprint"), "component_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document resembles those labelled good, and whether it is kept."""
+    docs = read(spark, folder, "documents")
+    found = quality.select_quality(docs, read(spark, folder, "labels"), keep=["doc_id"])
+    return found.select("row.doc_id", "log_weight", "kept")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, as spans ``kind:start:end``."""
+    found = secret_scan.scan_secrets(read(spark, folder, "documents"), keep=["doc_id"])
+    kinds = F.array(*map(F.lit, secret_scan.KINDS))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint")
+
+    return found.select(
+        "row.doc_id",
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def private_documents(spark: SparkSession, folder: str, key: str = "linkpulse") -> DataFrame:
+    """All documents with personal data replaced by surrogates.
+
+    ``key`` should be a secret of the owner. Should two entities ever share a
+    surrogate, the key is extended until none do.
+    """
+    docs = read(spark, folder, "documents")
+    while not surrogates.shared_surrogates(docs, key).isEmpty():
+        key += "+"
+    return surrogates.replace_entities(docs, key, keep=["doc_id"])
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches, by inner product, of every hundredth vector."""
+    return vector_search.top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
