@@ -16,8 +16,9 @@ import numpy as np
 
 # A run of white space stays with the word after it.
 _PIECES = re.compile(r"\s*\S+|\s+")
-# Letters on which every pre-tokenizer agrees, with at most one closing mark.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+# Runs on which every pre-tokenizer agrees: letters, marks, and a line break between words.
+_PLAIN_WORD = re.compile(r"(?:[A-Za-zÀ-ÖØ-öø-ÿ]+|[.,;:!?%&*$#|]+|(?<=\S)\n(?=\S))+")
+_PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[.,;:!?%&*$#|]+|\n")
 # Separators that Python counts as white space and the tokenizers do not.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
 
@@ -32,9 +33,8 @@ def _byte_letters() -> dict[int, str]:
     Printable Latin-1 bytes stand for themselves; the others take the code
     points from 256 on, in order.
     """
-    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in own]
-    return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(rest)}
+    own = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    return {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in own)}
 
 
 class WordMemo(dict):
@@ -73,7 +73,9 @@ class TextEncoder:
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         # Vocabularies with word ends drop white space and case; the others keep both.
-        self.drops_space = bool(self.tokenizer.model.end_of_word_suffix)
+        self.drops_space = bool(self.model.end_of_word_suffix)
+        self.lead = "" if self.drops_space else self.letters[ord(" ")]
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.memo = WordMemo(self, limit)
 
     def encode_whole(self, text: str) -> bytes:
@@ -83,15 +85,26 @@ class TextEncoder:
 
     def encode_word(self, word: str) -> bytes:
         """Ids of a space followed by ``word``."""
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
+        stem = word[:-1] if word[-1] in ".," else word
+        if stem.isascii() and stem.isalpha():
+            parts = [stem] if stem is word else [stem, word[-1]]
+        elif _PLAIN_WORD.fullmatch(word):
+            parts = _PARTS.findall(word)
+        else:
             return self.encode_whole(" " + word)
-        stem = plain[1].lower() if self.drops_space else " " + plain[1]
-        spelled = "".join(map(self.letters.__getitem__, stem.encode()))
-        ids = [t.id for t in self.model.tokenize(spelled)]
-        if plain[2]:
-            ids += [t.id for t in self.model.tokenize(plain[2])]
-        return np.array(ids, dtype="<u4").tobytes()
+        if self.drops_space:
+            parts = [part.lower() for part in parts]
+        parts[0] = self.lead + parts[0]
+        ids = []
+        for part in parts:
+            if part == "\n" and self.drops_space:
+                continue
+            if not part.isascii() or part == "\n":
+                # The lead is already in the vocabulary's own letters.
+                own = part[len(self.lead) :] if part is parts[0] else part
+                part = part[: len(part) - len(own)] + own.encode().decode("latin-1").translate(self.letters)
+            ids += [self.id_bytes[t.id] for t in self.model.tokenize(part)]
+        return b"".join(ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text; equal to ``encode_whole`` for every text."""

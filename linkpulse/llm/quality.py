@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from linkpulse.llm.workspace import staged
 
 BUCKETS = 1 << 13  # for single words, and again for pairs
+_PRIOR = 16 * BUCKETS  # n-grams that the raw model lends the target model
 _TOKENS = re.compile(rb"[A-Za-z0-9_\x80-\xff]+|[^\sA-Za-z0-9_\x80-\xff]+")
 
 
@@ -59,14 +60,24 @@ def fit_ratio(texts: DataFrame) -> np.ndarray:
         counts[:, at] = raw, target
     if not counts[1].any():
         return np.zeros(2 * BUCKETS)
-    shares = np.log(counts + 1) - np.log(counts.sum(axis=1, keepdims=True) + 2 * BUCKETS)
-    return shares[1] - shares[0]
+    # Buckets of which the target has seen little lean towards the raw model.
+    raw = (counts[0] + 1) / (counts[0].sum() + 2 * BUCKETS)
+    return np.log((counts[1] / raw + _PRIOR) / (counts[1].sum() + _PRIOR))
 
 
-def labelled_limit(scores: np.ndarray, good: np.ndarray, recall: float) -> float:
-    """The largest score limit that keeps the share ``recall`` of the good documents."""
-    kept = np.sort(scores[good == 1])
-    return kept[int((1 - recall) * len(kept))] if len(kept) else -np.inf
+def labelled_limit(scores: np.ndarray, good: np.ndarray, loss: float) -> float:
+    """The score limit with the least cost on labelled documents.
+
+    Losing a good document costs ``loss``, keeping another one costs 1.
+    """
+    order = np.argsort(scores)
+    scores, good = scores[order], good[order] == 1
+    if not good.any():
+        return -np.inf
+    lost = loss * np.concatenate([[0], np.cumsum(good)])
+    kept = np.concatenate([np.cumsum(~good[::-1])[::-1], [0]])
+    best = int(np.argmin(lost + kept))
+    return -np.inf if best == 0 else (scores[best - 1] + scores[min(best, len(scores) - 1)]) / 2
 
 
 def kth_largest(df: DataFrame, column: str, k: int) -> float:
@@ -90,7 +101,7 @@ def select_quality(
     docs: DataFrame,
     labels: DataFrame,
     keep: list[str],
-    recall: float = 0.999,
+    loss: float = 10.0,
     max_labels: int = 50_000,
     seed: int = 0,
     id_col: str = "doc_id",
@@ -98,9 +109,10 @@ def select_quality(
 ) -> DataFrame:
     """Score every document and mark those drawn.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 not). The target model
-    and the limit are fitted on at most ``max_labels`` of them, chosen by hash;
-    the raw model counts all documents. Returns ``row`` (a struct of the
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 not). At most
+    ``max_labels`` of them are used, chosen by hash: two thirds make the target
+    model, the others, which it has not seen, set the limit; there, losing a good document counts
+    as much as keeping ``loss`` others. The raw model counts all documents. Returns ``row`` (a struct of the
     columns in ``keep``), ``log_weight`` and ``kept``. A null or empty text has
     the weight 1. Without good labels every document is kept. Repeated rows
     are scored and drawn alike, and ties at the k-th place all stay.
@@ -110,7 +122,9 @@ def select_quality(
     rows = docs.select(F.struct(*[F.col(c) for c in keep]).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # Bounded by max_labels, so it can be sent to every task.
     rows = rows.join(F.broadcast(known.withColumnRenamed("doc_id", "of")), F.col("id") == F.col("of"), "left").drop("of")
-    ratio = docs.sparkSession.sparkContext.broadcast(fit_ratio(rows.select("text", "good")))
+    held = F.pmod(F.xxhash64("id", F.lit("held")), F.lit(3)) == 0
+    fitted = fit_ratio(rows.select("text", F.when(~held, F.col("good")).alias("good")))
+    ratio = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,8 +137,8 @@ def select_quality(
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "id", "log_weight"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     scored = staged(scored.withColumn("drawn", F.col("log_weight") - F.log(-F.log(uniform))), "quality-scores")
 
-    seen = scored.where("good IS NOT NULL").select("log_weight", "good").limit(2 * max_labels).toPandas()
-    limit = labelled_limit(seen["log_weight"].to_numpy(), seen["good"].to_numpy(), recall)
+    seen = scored.where(held & F.col("good").isNotNull()).select("log_weight", "good").limit(2 * max_labels).toPandas()
+    limit = labelled_limit(seen["log_weight"].to_numpy(), seen["good"].to_numpy(), loss)
     k = scored.where(F.col("log_weight") >= F.lit(float(limit))).count()
     least = kth_largest(scored, "drawn", k) if k else float("inf")
     return scored.select("row", "log_weight", (F.col("drawn") >= F.lit(least)).alias("kept"))
