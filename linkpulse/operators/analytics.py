@@ -437,7 +437,7 @@ FROM click_facts GROUP BY 1
 
 # Host part of a referrer URL: text after 'scheme://' and any user info, up to
 # the first '/', '?', '#' or ':'.
-REFERRER_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:@]+)"
+REFERRER_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:@]+)"
 
 
 def referrer_hosts(facts: DataFrame) -> DataFrame:
@@ -462,8 +462,8 @@ REFERRER_HOSTS_SQL = r"""
 WITH c AS (
   SELECT short_code,
          CASE WHEN referrer = '' OR referrer = 'Direct' THEN 'Direct'
-              WHEN lower(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:@]+)', 1)) <> ''
-                THEN lower(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:@]+)', 1))
+              WHEN lower(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:@]+)', 1)) <> ''
+                THEN lower(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:@]+)', 1))
               ELSE '(other)' END AS host,
          count(*)::BIGINT AS clicks
   FROM click_facts GROUP BY 1, 2

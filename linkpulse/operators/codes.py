@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkpulse.functions import base62
+from linkpulse.functions import base62, jsontext
 from linkpulse.operators.numbering import number_rows
 
 # A URL: scheme, ':', then at least one character; no white space or control
@@ -18,12 +18,11 @@ from linkpulse.operators.numbering import number_rows
 URL_PATTERN = r"^[A-Za-z][A-Za-z0-9+.\-]*:[^\s\p{Cntrl}]+\z"
 # Schemes whose rest must be '//' and a non-empty host (after optional user info).
 HIER_SCHEMES = ["http", "https", "ftp", "ws", "wss"]
-HOST_PATTERN = r"^//([^/?#]*@)?[^/?#@:]"
+HOST_PATTERN = r"^//([^/?#]*@[^/?#@:]|[^/?#@:][^/?#@]*([/?#]|$))"
 CUSTOM_CODE_PATTERN = r"^[A-Za-z0-9]{3,12}\z"
 EXPIRES_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z\z"
 
 RANDOM_CODE_LENGTH = 7
-MAX_REDRAWS = 16
 
 
 def assign_short_codes(links: DataFrame) -> DataFrame:
@@ -60,12 +59,11 @@ def validate_link_requests(link_requests: DataFrame) -> DataFrame:
     ``['body']`` when the body is not one JSON object.
     """
     body = F.col("body")
-    doc = F.try_parse_json(body)
-    is_object = doc.isNotNull() & body.rlike(r"^[ \t\n\r]*\{")
+    doc = jsontext.one_object(body)
     staged = link_requests.select(
         "request_id",
         "requested_at",
-        is_object.alias("_object"),
+        doc.isNotNull().alias("_object"),
         F.variant_get(doc, "$.url", "string").alias("url_text"),
         doc.alias("_doc"),
     )
@@ -169,12 +167,13 @@ def assign_random_codes(
     with every code that must not be used. Codes derive from
     ``md5(seed:request_id:attempt)``, so reruns and task retries agree. Rows
     whose code is taken, or shared with a smaller request id, are redrawn with
-    the next attempt; each round is one distributed check.
+    the next attempt until none is left; each round is one distributed check.
+    ``length`` must leave enough free codes for all requests.
     """
     taken = taken_codes.select("code").where(F.col("code").isNotNull())
     pending = requests.select("request_id").withColumn("_attempt", F.lit(0))
     settled = None
-    for _ in range(MAX_REDRAWS):
+    while True:
         drawn = pending.withColumn("code", _draw(seed, F.col("_attempt"), length))
         pool = drawn if settled is None else drawn.unionByName(settled)
         first_claim = pool.groupBy("code").agg(F.min("request_id").alias("_winner"))
@@ -194,7 +193,6 @@ def assign_random_codes(
             return judged.select("request_id", "code")
         settled = judged.where(F.col("_ok")).drop("_ok")
         pending = losers.select("request_id", (F.col("_attempt") + 1).alias("_attempt"))
-    raise RuntimeError("could not find free codes; use a longer code length")
 
 
 def create_links(links: DataFrame, link_requests: DataFrame, base_url: str = "http://localhost:3000", seed: int = 0):
@@ -295,7 +293,7 @@ WITH b AS (
   SELECT *,
     coalesce(k_url = 'VARCHAR' AND regexp_full_match(url, '[A-Za-z][A-Za-z0-9+.\-]*:[^\s\x00-\x1f\x7f]+')
       AND (lower(split_part(url, ':', 1)) NOT IN ('http', 'https', 'ftp', 'ws', 'wss')
-           OR regexp_matches(substr(url, strpos(url, ':') + 1), '^//([^/?#]*@)?[^/?#@:]')), false) AS url_ok,
+           OR regexp_matches(substr(url, strpos(url, ':') + 1), '^//([^/?#]*@[^/?#@:]|[^/?#@:][^/?#@]*([/?#]|$))')), false) AS url_ok,
     (k_code IS NULL OR coalesce(k_code = 'VARCHAR' AND regexp_full_match(code, '[A-Za-z0-9]{3,12}'), false)) AS code_ok,
     (k_exp IS NULL OR coalesce(k_exp = 'VARCHAR' AND regexp_full_match(exp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z')
                                AND TRY_CAST(exp AS TIMESTAMPTZ) IS NOT NULL, false)) AS exp_ok

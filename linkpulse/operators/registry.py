@@ -42,7 +42,11 @@ def link_click_counts(links: DataFrame, facts: DataFrame, key: str = "short_code
 
 
 def _counts_for(codes: DataFrame, facts: DataFrame) -> DataFrame:
-    """All-time clicks of just the given codes: facts are semi-joined to them before counting."""
+    """All-time clicks of just the given codes: facts are semi-joined to them before counting.
+
+    ``codes`` may repeat. They are not made distinct first, since adaptive
+    execution splits a hot code only where both sides are plain exchanges.
+    """
     return (
         facts.join(codes.select("short_code"), "short_code", "left_semi")
         .groupBy("short_code")
@@ -56,13 +60,10 @@ def link_details(requests: DataFrame, links: DataFrame, facts: DataFrame) -> Dat
     Only the looked-up codes are counted, so the fact scan feeds a semi-join
     instead of a count over every link.
     """
-    asked = (
-        requests.where((F.col("route") == "link_get") & F.col("short_code").isNotNull())
-        .select("short_code")
-        .distinct()
-    )
+    lookups = requests.where((F.col("route") == "link_get") & F.col("short_code").isNotNull()).select("short_code")
+    asked = lookups.distinct()
     found = one_link_per_code(links.join(asked, "short_code", "left_semi"))
-    counted = found.join(_counts_for(asked, facts), "short_code", "left").withColumn("_found", F.lit(True))
+    counted = found.join(_counts_for(lookups, facts), "short_code", "left").withColumn("_found", F.lit(True))
     joined = asked.join(counted, "short_code", "left")
     return joined.select(
         "short_code",
@@ -211,7 +212,8 @@ def propagate_deletes(links: DataFrame, users: DataFrame, facts: DataFrame):
         "expires_at",
         "created_at",
     )
-    codes = links.select("short_code").where(F.col("short_code").isNotNull()).distinct()
+    # Repeats do no harm in a semi-join, and without a distinct a hot code can be split.
+    codes = links.select("short_code").where(F.col("short_code").isNotNull())
     next_facts = facts.join(codes, "short_code", "left_semi")
     return next_links, next_facts
 

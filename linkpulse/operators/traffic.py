@@ -211,8 +211,7 @@ def one_link_per_code(links: DataFrame) -> DataFrame:
     """The registry with at most one row per short code (the smallest id wins).
 
     Codes are unique in a healthy registry; this keeps lookups one-to-one even
-    when a snapshot breaks that rule. It aggregates on the join key, so the
-    following join reuses the same partitioning.
+    when a snapshot breaks that rule.
     """
     cols = [c for c in links.columns if c != "short_code"]
     picked = links.where(F.col("short_code").isNotNull()).groupBy("short_code").agg(
@@ -231,8 +230,10 @@ def resolve(requests, links, geo_ips, regions, country_regions, current_region:
     """
     redirects = requests.where(F.col("route") == "redirect")
     routed = route(geolocate(redirects, geo_ips), regions, country_regions, current_region)
+    # A key computed anew gives the registry an exchange of its own. Reusing that of
+    # its aggregation would keep adaptive execution from splitting a hot code.
     link_side = one_link_per_code(links).select(
-        "short_code",
+        F.concat("short_code", F.lit("")).alias("short_code"),
         F.col("id").alias("_link_id"),
         F.col("original_url").alias("_target"),
         F.col("is_active").alias("_active"),

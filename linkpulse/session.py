@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 # adaptive execution for skewed link codes, and small-file coalescing.
 RUNTIME_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # An object that repeats a key is still one object; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -49,9 +49,11 @@ def latest_micros(df: DataFrame, column: str):
 
 
 def resolve_as_of(as_of, facts: DataFrame, column: str = "clicked_at") -> int:
+    """``as_of`` in epoch micros, by default the latest instant of ``column``.
+
+    An empty input stands for the present, so that reports over it show zeros.
+    """
     if as_of is None:
         latest = latest_micros(facts, column)
-        if latest is None:
-            raise ValueError("as_of is required when the input has no rows")
-        return latest
+        return to_micros(dt.datetime.now(dt.timezone.utc).replace(microsecond=0)) if latest is None else latest
     return to_micros(as_of)
