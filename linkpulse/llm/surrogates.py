@@ -115,7 +115,8 @@ def shared_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> Data
     """Surrogates that stand for more than one entity of the corpus; there should be none."""
     entities = docs.select(F.explode(F.array_distinct(_found(F.col(text_col)))).alias("entity"))
     entities = entities.select(F.when(F.col("entity").contains("@"), F.lower("entity")).otherwise(F.col("entity")).alias("entity"))
-    named = entities.distinct().select("entity", surrogate(F.col("entity"), key).alias("surrogate"))
+    # Rewritten where they are read: after the exchange, few large tasks would do all the work.
+    named = entities.select("entity", surrogate(F.col("entity"), key).alias("surrogate")).distinct()
     return named.groupBy("surrogate").agg(F.count(F.lit(1)).alias("entities")).where("entities > 1")
 
 
