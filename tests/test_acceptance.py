@@ -59,8 +59,9 @@ def test_reports_without_clicks(session, sf001):
     links, none = read_table(session, sf001, "links"), read_table(session, sf001, "click_facts").limit(0)
     last = analytics.clicks_last_minute(links, none, resolve_as_of(None, none)).collect()
     assert len(last) == links.count() and {r[-1] for r in last} == {0}
-    assert analytics.clicks_over_time(none).count() == 0
-    assert reports.link_report(links, none).count() == links.count()
+    now = resolve_as_of(None, none)
+    assert analytics.clicks_over_time(none, now).count() == 0
+    assert reports.link_report(links, none, now).count() == links.count()
 
 
 def test_hot_codes_can_be_split(session, sf001):
