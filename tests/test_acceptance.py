@@ -60,8 +60,8 @@ def test_reports_without_clicks(session, sf001):
     last = analytics.clicks_last_minute(links, none, resolve_as_of(None, none)).collect()
     assert len(last) == links.count() and {r[-1] for r in last} == {0}
     now = resolve_as_of(None, none)
-    assert analytics.clicks_over_time(none, now).count() == 0
-    assert reports.link_report(links, none, now).count() == links.count()
+    assert analytics.clicks_over_time(analytics.minute_rollup(none), now).count() == 0
+    assert reports.link_report(links, none).count() == links.count()
 
 
 def test_hot_codes_can_be_split(session, sf001):
