@@ -325,30 +325,48 @@ def export_click_ndjson(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 
+def _topic_facts(spark: SparkSession, root: str) -> DataFrame:
+    return clicks.enrich_clicks(clicks.decode_click_events(_t(spark, root, "click_messages")))
+
+
 def replay_clicks(spark: SparkSession, root: str, months=(202603,)) -> DataFrame:
     """The fact store after rebuilding chosen months from the retained topic."""
-    work = new_work_dir(spark, "replay")
-    store, rollup = f"{work}/facts", f"{work}/rollup"
-    facts = _t(spark, root, "click_facts")
-    stores.write_click_facts(facts, store)
-    stores.replace_rollup_months(analytics.minute_rollup(facts), rollup)
-    topic = clicks.enrich_clicks(clicks.decode_click_events(_t(spark, root, "click_messages")))
-    stores.replay_clicks(spark, topic, store, rollup, list(months))
+    store = new_work_dir(spark, "replay")
+    stores.write_click_facts(_t(spark, root, "click_facts"), store)
+    stores.replay_clicks(spark, _topic_facts(spark, root), store, months)
     return stores.read_click_facts(spark, store)
 
 
 def compact_closed_months(spark: SparkSession, root: str, open_month=None) -> DataFrame:
-    """The fact store after rewriting closed months into sorted snapshots."""
+    """The fact store after rewriting closed months, loaded in two parts, as one sorted version each."""
     facts = _t(spark, root, "click_facts")
     if open_month is None:
         open_month = month_of(resolve_as_of(None, facts))
     store = new_work_dir(spark, "compact")
-    # The store as a streaming ingest leaves it: many small files per month.
-    stores.write_click_facts(facts, store, files=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cached = F.col("cache_hit") == 1
+    stores.write_click_facts(facts.where(cached), store)
+    stores.write_click_facts(facts.where(~cached), store)
     stores.compact_closed_months(spark, store, int(open_month))
     return stores.read_click_facts(spark, store)
 
 
+def maintain_fact_store(spark: SparkSession, root: str, open_month: int = 202603, months=(202603,)) -> DataFrame:
+    """One fact store through its whole life, read back at the end.
+
+    The history is loaded and compacted, the topic is ingested into the same
+    store by a stream that stops and starts again, chosen months are replayed
+    from the retained topic, and what arrived late in closed months is compacted.
+    """
+    store = new_work_dir(spark, "fact_store")
+    stores.write_click_facts(_t(spark, root, "click_facts"), store)
+    stores.compact_closed_months(spark, store, open_month)
+    for _ in range(2):
+        ingest.run_ingest_until_caught_up(table_stream(configure(spark), root, "click_messages"), ingest.IngestPaths(store))
+    stores.replay_clicks(spark, _topic_facts(spark, root), store, months)
+    stores.compact_closed_months(spark, store, open_month)
+    return stores.read_click_facts(spark, store)
+
+
 def merge_rollups(spark: SparkSession, root: str) -> DataFrame:
     """History rollup plus per-topic-partition partials of the topic clicks, merged and written.
 

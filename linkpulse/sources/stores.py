@@ -1,18 +1,27 @@
-"""Writers of the month-partitioned fact store, its rollup, exports and topic records.
-
-The fact store is Parquet partitioned by ``click_month``. Writes sort rows by
-``(click_month, short_code, clicked_at)`` through a range partitioner, so a hot
-link is spread over several ordered files instead of one, and every file
-carries tight min/max statistics for per-link time scans. Month replacement
-uses Spark's dynamic partition overwrite: only the months present in the
-written data are swapped, each from a staging folder at commit.
+"""The click fact store with its minute rollup, exports and topic records.
+
+A fact store is one folder that streaming ingest, bulk loads, compaction and
+replay share:
+
+- ``facts`` and ``rollup_partials`` hold what the stream writes, one folder a
+  micro-batch;
+- ``months`` and ``rollups`` hold versions of whole months, written by loads,
+  compaction and replay, each to new folders;
+- ``published`` says for every month which versions count and up to which
+  micro-batch the stream's rows are already in them.
+
+A change becomes visible when its one small file appears in ``published``, so
+readers see facts and rollup of all changed months switch together. Ingest never
+publishes and may run during a compaction; loads, compactions and replays must
+not overlap each other. Superseded versions stay for readers that still use them
+and are left for the store's owner to expire.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse import schemas
@@ -21,77 +30,153 @@ from linkpulse.operators import analytics
 from linkpulse.sources.tables import read_store
 
 FACT_ORDER = ["click_month", "short_code", "clicked_at"]
-# Rows per output file the fact writer aims for.
-TARGET_ROWS_PER_FILE = 2_000_000
+MAX_ROWS_PER_FILE = 2_000_000
 
+_BATCH = schemas.StructField("batch_id", schemas.LongType())
+STREAMED_FACTS = schemas.StructType([*schemas.CLICK_FACTS.fields, _BATCH])
+STREAMED_ROLLUP = schemas.StructType([*schemas.MINUTE_ROLLUP.fields, _BATCH])
+MONTH_ROLLUP = schemas.StructType([*schemas.MINUTE_ROLLUP.fields, schemas.StructField("click_month", schemas.IntegerType())])
+PUBLISHED = "generation long, months array<struct<click_month: int, versions: array<string>, absorbed: long>>"
 
-def _file_count(spark: SparkSession, estimate_rows=None) -> int:
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if estimate_rows is None:
-        return parts
-    return max(1, min(parts, -(-estimate_rows // TARGET_ROWS_PER_FILE)))
+# The versions of a month, and the last micro-batch whose rows are in them.
+Month = tuple[list[str], int]
+UNPUBLISHED: Month = ([], -1)
 
 
-def sorted_for_store(facts: DataFrame, files=None) -> DataFrame:
-    n = files or _file_count(facts.sparkSession)
-    cols = [F.col(c) for c in FACT_ORDER]
-    return facts.select(*schemas.CLICK_FACTS.fieldNames()).repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+def sorted_for_store(facts: DataFrame) -> DataFrame:
+    """Facts in store order; adaptive execution sets how many files they fill.
 
+    A hot link is spread over several ordered files, and every file carries
+    tight min/max statistics for per-link time scans.
+    """
+    return facts.select(*schemas.CLICK_FACTS.fieldNames()).repartitionByRange(*FACT_ORDER).sortWithinPartitions(*FACT_ORDER)
 
-def write_click_facts(facts: DataFrame, path: str, files=None) -> None:
-    """Append facts to the store at ``path``; months already stored are never rewritten.
 
-    An empty input writes nothing.
-    """
-    if facts.isEmpty():
-        return
-    (
-        sorted_for_store(facts, files)
-        .write.mode("append")
-        .option("maxRecordsPerFile", TARGET_ROWS_PER_FILE)
-        .partitionBy("click_month")
-        .parquet(path)
-    )
+def _published(spark: SparkSession, root: str) -> tuple[int, dict[int, Month]]:
+    """The latest generation and its months (a few entries a year)."""
+    schema = schemas.StructType.fromDDL(PUBLISHED)
+    row = read_store(spark, f"{root}/published", schema).orderBy(F.desc("generation")).first()
+    if row is None:
+        return 0, {}
+    return row["generation"], {m["click_month"]: (list(m["versions"]), m["absorbed"]) for m in row["months"]}
+
+
+def _publish(spark: SparkSession, root: str, changed: dict[int, Month]) -> None:
+    """Make new versions of some months current, all at once."""
+    generation, months = _published(spark, root)
+    entries = [(month, versions, absorbed) for month, (versions, absorbed) in sorted((months | changed).items())]
+    rows = spark.createDataFrame([(generation + 1, entries)], PUBLISHED)
+    rows.coalesce(1).write.mode("append").parquet(f"{root}/published")
 
 
-def replace_months(facts: DataFrame, path: str, files=None) -> None:
-    """Swap in whole months: every month present in ``facts`` replaces the stored one."""
+def _write_version(facts: DataFrame, root: str) -> tuple[str, list[int]]:
+    """Write facts and their rollup as a new version; returns it and the months it has rows of."""
+    spark, version = facts.sparkSession, f"v{uuid.uuid4().hex}"
+    path = f"{root}/months/version={version}"
+    sorted_for_store(facts).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy("click_month").parquet(path)
+    written = read_store(spark, path, schemas.CLICK_FACTS)
+    order = ["click_month", "short_code", "minute"]
     (
-        sorted_for_store(facts, files)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", TARGET_ROWS_PER_FILE)
+        analytics.minute_rollup(written)
+        .withColumn("click_month", _month("minute"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .partitionBy("click_month")
-        .parquet(path)
+        .parquet(f"{root}/rollups/version={version}")
     )
+    return version, [r["click_month"] for r in written.select("click_month").distinct().collect()]
 
 
-def read_click_facts(spark: SparkSession, path: str) -> DataFrame:
-    return read_store(spark, path, schemas.CLICK_FACTS).select(*schemas.CLICK_FACTS.fieldNames())
+def _month(column: str) -> Column:
+    return (F.year(column) * 100 + F.month(column)).cast("int")
 
 
-ROLLUP_STORE = schemas.StructType(list(schemas.MINUTE_ROLLUP.fields) + [schemas.StructField("click_month", schemas.IntegerType())])
+def _not_absorbed(month: Column, months: dict[int, Month]) -> Column:
+    """Whether a streamed row is not yet in a version of its month."""
+    newer = F.col("batch_id") > UNPUBLISHED[1]
+    for number, (_, absorbed) in months.items():
+        newer &= (month != number) | (F.col("batch_id") > absorbed)
+    return newer
 
 
-def replace_rollup_months(rollup: DataFrame, path: str) -> None:
-    """Swap in whole months of the minute rollup store."""
-    month = (F.year("minute") * 100 + F.month("minute")).cast("int")
-    n = _file_count(rollup.sparkSession)
-    order = [F.col("click_month"), F.col("short_code"), F.col("minute")]
-    (
-        rollup.withColumn("click_month", month)
-        .repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", TARGET_ROWS_PER_FILE)
-        .partitionBy("click_month")
-        .parquet(path)
-    )
+def _versions(spark: SparkSession, base: str, schema: schemas.StructType, months: dict[int, Month]) -> DataFrame | None:
+    """The current versions of ``months``, read by path; None if there are none."""
+    folders = [f"{base}/version={v}/click_month={month}" for month, (versions, _) in months.items() for v in versions]
+    if not folders:
+        return None
+    return spark.read.schema(schema).option("basePath", base).parquet(*folders).select(*schema.fieldNames())
+
+
+def _current_facts(streamed: DataFrame, root: str, months: dict[int, Month]) -> DataFrame:
+    fresh = streamed.where(_not_absorbed(F.col("click_month"), months)).drop("batch_id")
+    stored = _versions(streamed.sparkSession, f"{root}/months", schemas.CLICK_FACTS, months)
+    return fresh if stored is None else stored.unionByName(fresh)
+
+
+def read_click_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact row of the store; a store not yet written is empty."""
+    streamed = read_store(spark, f"{root}/facts", STREAMED_FACTS)
+    return _current_facts(streamed, root, _published(spark, root)[1]).select(*schemas.CLICK_FACTS.fieldNames())
+
+
+def read_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The store's minute rollup: month versions and later micro-batches, summed per link and minute."""
+    months = _published(spark, root)[1]
+    streamed = read_store(spark, f"{root}/rollup_partials", STREAMED_ROLLUP)
+    fresh = streamed.where(_not_absorbed(_month("minute"), months)).drop("batch_id")
+    stored = _versions(spark, f"{root}/rollups", MONTH_ROLLUP, months)
+    return analytics.merge_rollups(fresh) if stored is None else analytics.merge_rollups(stored.drop("click_month"), fresh)
+
 
+def write_click_facts(facts: DataFrame, root: str) -> None:
+    """Add facts to the store; months already stored are never rewritten.
 
-def read_rollup(spark: SparkSession, path: str) -> DataFrame:
-    return read_store(spark, path, ROLLUP_STORE).select(*schemas.MINUTE_ROLLUP.fieldNames())
+    An empty input changes nothing.
+    """
+    spark = facts.sparkSession
+    version, present = _write_version(facts, root)
+    if present:
+        months = _published(spark, root)[1]
+        known = {month: months.get(month, UNPUBLISHED) for month in present}
+        _publish(spark, root, {month: ([*versions, version], absorbed) for month, (versions, absorbed) in known.items()})
+
+
+def _last_batches(streamed: DataFrame) -> dict[int, int]:
+    """The latest micro-batch with rows of each month."""
+    return {r["click_month"]: r["last"] for r in streamed.groupBy("click_month").agg(F.max("batch_id").alias("last")).collect()}
+
+
+def replay_clicks(spark: SparkSession, decoded_facts: DataFrame, root: str, months) -> None:
+    """Rebuild the chosen months of the store and its rollup from re-enriched raw records.
+
+    ``decoded_facts`` are fact rows rebuilt from the retained topic records;
+    only their rows in ``months`` are used. They replace all that the store holds
+    of these months, so a month without any retained record ends up empty.
+    Replay an open month while ingest is stopped.
+    """
+    months = sorted({int(m) for m in months})
+    last = _last_batches(read_store(spark, f"{root}/facts", STREAMED_FACTS))
+    version, present = _write_version(decoded_facts.where(F.col("click_month").isin(months)), root)
+    _publish(spark, root, {m: ([version] if m in present else [], last.get(m, UNPUBLISHED[1])) for m in months})
+
+
+def compact_closed_months(spark: SparkSession, root: str, open_month: int) -> None:
+    """Rewrite every month before ``open_month`` as one sorted version; later months are untouched.
+
+    Months that are one version already, without later streamed rows, stay as they are.
+    """
+    closed = {m: entry for m, entry in _published(spark, root)[1].items() if m < open_month}
+    # One listing of the folder serves both uses, so that a batch arriving meanwhile stays out.
+    streamed = read_store(spark, f"{root}/facts", STREAMED_FACTS).where(F.col("click_month") < int(open_month))
+    last = _last_batches(streamed.where(_not_absorbed(F.col("click_month"), closed)))
+    loose = {m for m, (versions, _) in closed.items() if len(versions) > 1} | set(last)
+    if not loose:
+        return
+    months = {m: closed.get(m, UNPUBLISHED) for m in loose}
+    rows = _current_facts(streamed.where(F.col("click_month").isin(sorted(loose))), root, months)
+    version, _ = _write_version(rows, root)
+    _publish(spark, root, {m: ([version], last.get(m, absorbed)) for m, (_, absorbed) in months.items()})
 
 
 def export_click_ndjson(facts: DataFrame, path: str, compression: str = "none") -> None:
@@ -117,70 +202,6 @@ def read_click_ndjson(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("click_month", (F.year("clicked_at") * 100 + F.month("clicked_at")).cast("int"))
 
 
-def clear_month(spark: SparkSession, path: str, schema, month: int) -> None:
-    """Empty one ``click_month`` partition of a store: a static partition overwrite with no rows.
-
-    The store is registered for the statement as an external table under a
-    unique name (dropping it leaves the data in place), because only a
-    table insert can name a partition that receives no rows.
-    """
-    name = f"linkpulse_store_{uuid.uuid4().hex[:12]}"
-    view = f"{name}_rows"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (click_month) LOCATION '{path}'")
-    try:
-        data_fields = [f for f in schema.fields if f.name != "click_month"]
-        spark.createDataFrame([], schemas.StructType(data_fields)).createOrReplaceTempView(view)
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (click_month = {int(month)}) SELECT * FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def replay_clicks(
-    spark: SparkSession,
-    decoded_facts: DataFrame,
-    store_path: str,
-    rollup_path: str,
-    months,
-) -> None:
-    """Rebuild the chosen months of the fact store and its rollup from re-enriched raw records.
-
-    ``decoded_facts`` are fact rows rebuilt from the retained topic records;
-    only their rows in ``months`` are written, each month replacing the stored
-    one whole. A chosen month without any retained record is emptied. The
-    rollup of those months is rebuilt from the same rows.
-    """
-    months = sorted({int(m) for m in months})
-    # Cut lineage once: the rows feed two writes and a month listing.
-    fresh = decoded_facts.where(F.col("click_month").isin(months)).checkpoint(eager=True)
-    replace_months(fresh, store_path)
-    replace_rollup_months(analytics.minute_rollup(fresh), rollup_path)
-    present = {r["click_month"] for r in fresh.select("click_month").distinct().collect()}
-    for month in months:
-        if month not in present:
-            clear_month(spark, store_path, schemas.CLICK_FACTS, month)
-            clear_month(spark, rollup_path, ROLLUP_STORE, month)
-
-
-def compact_closed_months(
-    spark: SparkSession, store_path: str, open_month: int, target_rows: int = TARGET_ROWS_PER_FILE
-) -> None:
-    """Rewrite every month before ``open_month`` as a few sorted files; later months are untouched.
-
-    The closed months are first checkpointed (a reliable copy in the
-    checkpoint folder), so the store is never read and overwritten by the same
-    plan. Each month is then swapped in whole, with its file count sized from
-    its row count (one small row per month reaches the driver).
-    """
-    closed = read_click_facts(spark, store_path).where(F.col("click_month") < F.lit(int(open_month)))
-    staged = closed.checkpoint(eager=True)
-    sizes = staged.groupBy("click_month").count().collect()
-    for row in sorted(sizes, key=lambda r: r["click_month"]):
-        files = max(1, -(-row["count"] // target_rows))
-        replace_months(staged.where(F.col("click_month") == row["click_month"]), store_path, files=files)
-
-
 def click_records(events: DataFrame, order: list | None = None) -> DataFrame:
     """Topic records for click events: key = short code, JSON value, service headers.
 

@@ -31,7 +31,7 @@ def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], schema).limit(0)  # known to be empty when planned
         raise
 
 

@@ -12,8 +12,8 @@ would decide it over all non-late requests, which needs two things:
   window. Older times can never matter again, so idle keys expire.
 
 Each micro-batch reads the state its predecessor wrote and writes decisions,
-buffered requests, key state and the clock under its own ``batch_id``
-(dynamic partition overwrite), so a retried batch replaces its own output and
+buffered requests, key state and the clock to its own ``batch_id`` folders,
+so a retried batch replaces its own output and
 a restart from the checkpoint neither loses nor re-decides requests. The
 create quota runs in the same micro-batch on the general decisions it has just
 written and read back.
@@ -132,8 +132,9 @@ def _last_step(spark: SparkSession, paths: QuotaPaths):
     return None if row is None else row[0]
 
 
-def _overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+def _overwrite(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's own folder; no rows also replace what an earlier attempt left there."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
 def _general_rows(df: DataFrame, policy: bool, limit: int) -> DataFrame:
@@ -163,7 +164,6 @@ def quota_step(
     """
     spark = batch.sparkSession
     prev_id, prev_clock = _previous(spark, paths, batch_id)
-    tag = F.lit(int(batch_id)).cast("bigint").alias("batch_id")
 
     incoming = batch.select(*schemas.REQUESTS.fieldNames())
     flagged = mark_late(incoming, prev_clock, lateness_ms).persist()
@@ -198,7 +198,7 @@ def quota_step(
             "request_id", "requested_at", "route", "quota_ip", F.lit(False).alias("late"), "quota_key",
             "allowed", "remaining", "limit", "reset_at", "reset", "retry_after",
         ).unionByName(late_out)
-        _overwrite(out.select("*", tag), paths.store("general"))
+        _overwrite(out, paths.store("general"), batch_id)
         states = [next_state.select(F.lit("general").alias("pass"), "quota_key", "admitted_t")]
 
         if policy:
@@ -211,7 +211,7 @@ def quota_step(
             c_decided, c_state = quota.decide_with_state(
                 creates, state.where(F.col("pass") == "create"), window_ms, -(1 << 62) if horizon is None else keep_after
             )
-            _overwrite(c_decided.select("*", tag), paths.store("create"))
+            _overwrite(c_decided, paths.store("create"), batch_id)
             states.append(c_state.select(F.lit("create").alias("pass"), "quota_key", "admitted_t"))
 
         if publish is not None:
@@ -224,10 +224,10 @@ def quota_step(
                 ).where(~F.col("allowed")).select("request_id")
                 admitted = admitted.join(denied_create, "request_id", "left_anti")
             publish(ready.join(admitted, "request_id", "left_semi"), batch_id)
-        _overwrite(waiting.select("*", tag), paths.store("pending"))
+        _overwrite(waiting, paths.store("pending"), batch_id)
         state_rows = states[0] if len(states) == 1 else states[0].unionByName(states[1])
-        _overwrite(state_rows.select("*", tag), paths.store("state"))
-        _overwrite(spark.createDataFrame([(clock, int(batch_id))], CLOCK_STORE), paths.store("clock"))
+        _overwrite(state_rows, paths.store("state"), batch_id)
+        _overwrite(spark.createDataFrame([(clock,)], _without_batch(CLOCK_STORE)), paths.store("clock"), batch_id)
     finally:
         flagged.unpersist()
 

@@ -47,15 +47,12 @@ def click_record_publisher(path: str, links, geo_ips, regions, country_regions,
         events = served.select("request_id", "requested_at", *traffic.click_event_columns(served, node_id, current_region))
         records = stores.click_records(events, ["requested_at", "request_id"])
         (
-            records.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-            .repartitionByRange("key", "requested_at", "request_id")
+            records.repartitionByRange("key", "requested_at", "request_id")
             .sortWithinPartitions("key", "requested_at", "request_id")
             .drop("requested_at", "request_id")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
             .option("compression", "zstd")
-            .partitionBy("batch_id")
-            .parquet(path)
+            .parquet(f"{path}/batch_id={int(batch_id)}")
         )
 
     return publish

@@ -26,15 +26,16 @@ def test_write_click_facts_round_trip_and_order(spark, sf001):
     stores.write_click_facts(facts, store)
     back = stores.read_click_facts(spark, store)
     _same(back, facts)
-    for month_dir in glob.glob(f"{store}/click_month=*"):
+    for month_dir in glob.glob(f"{store}/months/version=*/click_month=*"):
         files = sorted(glob.glob(f"{month_dir}/*.parquet"))
         keys = []
         for f in files:
             keys += [(r["short_code"], r["clicked_at"]) for r in spark.read.parquet(f).select("short_code", "clicked_at").collect()]
         assert keys == sorted(keys)
-    before = sorted(glob.glob(f"{store}/**/*.parquet", recursive=True))
+    _same(stores.read_rollup(spark, store), analytics.minute_rollup(facts))
+    before = os.listdir(f"{store}/published")
     stores.write_click_facts(facts.limit(0), store)
-    assert sorted(glob.glob(f"{store}/**/*.parquet", recursive=True)) == before
+    assert os.listdir(f"{store}/published") == before
 
 
 def test_ndjson_export_round_trip(spark, sf001):
@@ -66,15 +67,67 @@ def test_replay_replaces_whole_months(spark, sf001):
 def test_compaction_keeps_rows_and_open_month(spark, sf001):
     facts = read_table(spark, sf001, "click_facts")
     store = tempfile.mkdtemp(prefix="compact-") + "/store"
-    stores.write_click_facts(facts, store, files=8)
-    months = sorted(int(p.split("=")[1]) for p in os.listdir(store) if p.startswith("click_month="))
-    open_month = months[-1]
-    open_files = sorted(glob.glob(f"{store}/click_month={open_month}/*.parquet"))
-    stores.compact_closed_months(spark, store, open_month)
+    for cached in (0, 1):
+        stores.write_click_facts(facts.where(F.col("cache_hit") == cached), store)
+
+    def files_by_month():
+        files = [os.path.relpath(f.replace("file://", ""), store) for f in stores.read_click_facts(spark, store).inputFiles()]
+        months = {f.split("click_month=")[1].split("/")[0] for f in files}
+        return {m: sorted(f for f in files if f"click_month={m}/" in f) for m in months}
+
+    before = files_by_month()
+    *closed, open_month = sorted(before)
+    assert closed and all(len(before[m]) > 1 for m in closed)
+    stores.compact_closed_months(spark, store, int(open_month))
+    after = files_by_month()
     _same(stores.read_click_facts(spark, store), facts)
-    assert sorted(glob.glob(f"{store}/click_month={open_month}/*.parquet")) == open_files
-    for m in months[:-1]:
-        assert len(glob.glob(f"{store}/click_month={m}/*.parquet")) == 1
+    assert after[open_month] == before[open_month]
+    assert all(len(after[m]) == 1 for m in closed)
+    stores.compact_closed_months(spark, store, int(open_month))
+    assert files_by_month() == after
+
+
+def test_one_store_is_ingested_compacted_and_replayed(spark, sf001):
+    """Late clicks reach compacted months, and every stage leaves a store that reads in full."""
+    facts = read_table(spark, sf001, "click_facts")
+    topic = clicks.enrich_clicks(clicks.decode_click_events(read_table(spark, sf001, "click_messages")))
+    assert topic.where("click_month < 202603").count() > 0
+    folder = _split_topic(spark, sf001, n_files=3)
+    store = tempfile.mkdtemp(prefix="fact-store-") + "/store"
+
+    def ingest_files(names):
+        # The stream stops after some files and finds the next ones when it starts again.
+        live = tempfile.mkdtemp(prefix="topic-") if not ingested else ingested[0]
+        ingested.append(live)
+        for name in names:
+            os.link(os.path.join(folder, name), os.path.join(live, name))
+        ingest.run_ingest_until_caught_up(table_stream(spark, live, "click_messages"), ingest.IngestPaths(store))
+
+    def check(rows):
+        _same(stores.read_click_facts(spark, store), rows)
+        _same(stores.read_rollup(spark, store), analytics.minute_rollup(rows))
+
+    ingested = []
+    first, *later = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    stores.write_click_facts(facts, store)
+    ingest_files([first])
+    stores.compact_closed_months(spark, store, 202603)
+    ingest_files(later)
+    everything = facts.unionByName(topic)
+    check(everything)
+    stores.compact_closed_months(spark, store, 202604)
+    check(everything)
+    stores.replay_clicks(spark, topic, store, [202603])
+    replayed = facts.where("click_month <> 202603").unionByName(topic)
+    check(replayed)
+    stores.replay_clicks(spark, topic, store, [202603])
+    stores.compact_closed_months(spark, store, 202603)
+    check(replayed)
+
+
+def test_maintained_store_holds_history_and_topic(spark, sf001):
+    facts = read_table(spark, sf001, "click_facts").where("click_month <> 202603")
+    _same(jobs.maintain_fact_store(spark, sf001), facts.unionByName(jobs.enrich_clicks(spark, sf001)))
 
 
 def test_merge_rollups_is_split_invariant(spark, sf001):
@@ -220,14 +273,14 @@ def test_link_counts_by_link_id(spark):
 
 def test_replay_empties_a_month_without_topic_rows(spark, sf001):
     facts = read_table(spark, sf001, "click_facts")
-    store = tempfile.mkdtemp(prefix="replay-") + "/facts"
-    rollup = tempfile.mkdtemp(prefix="replay-") + "/rollup"
+    store = tempfile.mkdtemp(prefix="replay-") + "/store"
     stores.write_click_facts(facts, store)
-    stores.replace_rollup_months(analytics.minute_rollup(facts), rollup)
     topic = clicks.enrich_clicks(clicks.decode_click_events(read_table(spark, sf001, "click_messages")))
-    stores.replay_clicks(spark, topic, store, rollup, [202601, 202603])
-    _same(stores.read_click_facts(spark, store), facts.where("click_month = 202602").unionByName(topic.where("click_month = 202603")))
-    _same(stores.read_rollup(spark, rollup), analytics.minute_rollup(facts.where("click_month = 202602").unionByName(topic.where("click_month = 202603"))))
+    topic = topic.where("click_month = 202603")
+    stores.replay_clicks(spark, topic, store, [202601, 202603])
+    want = facts.where("click_month = 202602").unionByName(topic)
+    _same(stores.read_click_facts(spark, store), want)
+    _same(stores.read_rollup(spark, store), analytics.minute_rollup(want))
 
 
 def test_live_report_with_folded_partials_equals_full_report(spark, sf001):
