@@ -28,6 +28,11 @@ def quota_ip(xff: Column, x_real_ip: Column) -> Column:
     return F.coalesce(first_forwarded(xff), x_real_ip, F.lit("unknown"))
 
 
+def probe_ip(ip: Column, xff: Column) -> Column:
+    """The address of a routing test: one named outright, else the header as it is, all hops included."""
+    return F.coalesce(ip, xff, F.lit("127.0.0.1"))
+
+
 def is_private(ip: Column) -> Column:
     """Text match, not address arithmetic: ``fd00::1`` and ``169.254.0.1`` are public."""
     return F.coalesce(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkpulse import schemas
 from linkpulse.operators import analytics, clicks, codes, quota, registry, shards, traffic
-from linkpulse.plans import redirect_path, reports
+from linkpulse.plans import redirect_path, reports, usage
 from linkpulse.session import configure, new_work_dir
 from linkpulse.sources import stores, tables
 from linkpulse.sources.tables import read_table
@@ -555,6 +555,27 @@ def stream_redirect_events(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths.store("events")).select("key", "value", "headers")
 
 
+def probe_routing(spark: SparkSession, root: str, ip: str | None = None, current_region: str = "us-east") -> DataFrame:
+    """The routing test's answer for every logged request."""
+    statics = [_t(spark, root, n) for n in ("geo_ips", "regions", "country_regions")]
+    return traffic.probe_routing(_t(spark, root, "requests"), *statics, ip, current_region)
+
+
+def campaign_report(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Links, clicks and top referrer hosts per campaign."""
+    return usage.campaign_report(_t(spark, root, "links"), _t(spark, root, "click_facts"), k)
+
+
+def account_report(spark: SparkSession, root: str) -> DataFrame:
+    """Links, clicks, requests and refused requests of every account."""
+    return usage.account_report(*[_t(spark, root, n) for n in ("users", "links", "click_facts", "requests")])
+
+
+def service_level_report(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, errors and latency per hour, route and lookup source."""
+    return usage.service_level_report(_t(spark, root, "requests"), _t(spark, root, "responses"))
+
+
 def cache_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     """Hourly clicks, cache hits and hit rate of the link cache."""
     return analytics.cache_hit_rate(_t(spark, root, "click_facts"))

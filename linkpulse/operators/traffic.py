@@ -4,9 +4,8 @@ Client address, private-traffic flag, geolocation, region choice, link lookup
 and outcome are column expressions plus equi-joins, so the same functions run
 over a batch log or a request stream joined to static snapshots.
 
-The serving regions and the country map are small fixed dimensions: they are
-read once (behind a row-count check) and inlined as literals, so no join is
-needed and every request is decided inside one code-generated stage.
+The serving regions are a small fixed dimension: they are read once (behind a
+row-count check) and inlined as literals, so ranking them needs no join.
 """
 
 from __future__ import annotations
@@ -60,13 +59,16 @@ def flag_private_ips(requests: DataFrame) -> DataFrame:
     return counted.select("ip", netaddr.is_private(F.col("ip")).alias("is_private"), "requests")
 
 
-def geolocate(requests: DataFrame, geo_ips: DataFrame) -> DataFrame:
+def geolocate(requests: DataFrame, geo_ips: DataFrame, ip: Column | None = None) -> DataFrame:
     """Requests with their geo address and location columns; no request is dropped.
 
+    ``ip``, if given, is located instead of the address that the geo profile picks.
     A left equi-join on the exact IP text; private addresses take fixed values
     before the lookup result, misses take the unknown defaults.
     """
     located = with_client_ips(requests)
+    if ip is not None:
+        located = located.withColumn("geo_ip", ip)
     geo = geo_ips.select(
         F.col("ip").alias("geo_ip"),
         F.col("country").alias("_country"),
@@ -151,7 +153,7 @@ def route(geolocated: DataFrame, regions: DataFrame, country_regions: DataFrame,
     region_rows = _regions_literal(regions)
     ids = [r["id"] for r in region_rows]
     fallback = region_rows[0]["id"] if region_rows else None
-    mapping = {r["country_code"]: r["region_id"] for r in small_dimension(country_regions)}
+    by_country = country_regions.groupBy(F.col("country_code").alias("_mapped_country")).agg(F.min("region_id").alias("_mapped"))
     endpoints = {r["id"]: r["endpoint"] for r in region_rows}
 
     def lookup(table: dict, key: Column) -> Column:
@@ -160,7 +162,7 @@ def route(geolocated: DataFrame, regions: DataFrame, country_regions: DataFrame,
         m = F.create_map(*[x for kv in table.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
         return F.try_element_at(m, key)
 
-    mapped = lookup(mapping, F.col("country_code"))
+    mapped = F.col("_mapped")
     nearest = region_ranking(F.col("lat"), F.col("lon"), region_rows)[0]
     local = F.col("is_private") | (F.col("country_code") == "XX")
     region_id = (
@@ -170,7 +172,7 @@ def route(geolocated: DataFrame, regions: DataFrame, country_regions: DataFrame,
     )
     decision = F.when(local, F.lit("local")).when(mapped.isNotNull(), F.lit("country")).otherwise(F.lit("nearest"))
     distance = F.when(local | mapped.isNotNull(), F.lit(0)).otherwise(nearest["distance_km"])
-    out = geolocated.withColumns(
+    out = geolocated.join(by_country, F.col("country_code") == F.col("_mapped_country"), "left").withColumns(
         {"region_id": region_id, "decision": decision, "distance_km": distance.cast("int")}
     )
     return out.withColumns(
@@ -178,7 +180,7 @@ def route(geolocated: DataFrame, regions: DataFrame, country_regions: DataFrame,
             "is_current": F.coalesce(F.col("region_id") == F.lit(current_region), F.lit(False)),
             "endpoint": lookup(endpoints, F.col("region_id")),
         }
-    )
+    ).drop("_mapped_country", "_mapped")
 
 
 def route_regions(requests, geo_ips, regions, country_regions, current_region: str = DEFAULT_REGION) -> DataFrame:
@@ -186,6 +188,28 @@ def route_regions(requests, geo_ips, regions, country_regions, current_region: s
     return routed.select("request_id", "region_id", "decision", "distance_km", "is_current", "endpoint")
 
 
+def probe_routing(
+    requests: DataFrame, geo_ips: DataFrame, regions: DataFrame, country_regions: DataFrame,
+    ip: str | None = None, current_region: str = DEFAULT_REGION,
+) -> DataFrame:
+    """What the service's routing test would answer for every request.
+
+    The test takes ``ip`` or the whole forwarded-for header as the address, and
+    lists all regions: by distance where distance decided, else as declared.
+    """
+    address = netaddr.probe_ip(F.lit(ip).cast("string"), F.col("x_forwarded_for"))
+    routed = route(geolocate(requests, geo_ips, address), regions, country_regions, current_region)
+    rows = _regions_literal(regions)
+    declared = F.array(*[F.struct(F.lit(r["id"]).alias("region_id"), F.lit(0).alias("distance_km")) for r in rows])
+    by_distance = region_ranking(F.col("lat"), F.col("lon"), rows)
+    listed = "array<struct<region_id:string,distance_km:int>>"
+    return routed.select(
+        "request_id", "ip", "country_code", "city", "lat", "lon", "is_private", "region_id", "distance_km", "is_current",
+        F.when(~F.col("is_current"), F.col("endpoint")).alias("would_redirect_to"),
+        F.when(F.col("decision") == "nearest", by_distance.cast(listed)).otherwise(declared.cast(listed)).alias("all_regions"),
+    )
+
+
 def region_traffic_share(requests, geo_ips, regions, country_regions) -> DataFrame:
     """How traffic splits across regions and how each choice was made."""
     routed = route(geolocate(requests, geo_ips), regions, country_regions)
@@ -368,6 +392,22 @@ FROM decided d LEFT JOIN regions rg ON rg.id = d.region_id
 
 ROUTE_REGIONS_SQL = f"SELECT request_id, region_id, decision, distance_km, is_current, endpoint FROM ({_ROUTED})"
 
+_PROBED = _ROUTED.replace(_IPS, "SELECT *, coalesce(x_forwarded_for, '127.0.0.1') AS geo_ip FROM requests")
+
+PROBE_ROUTING_SQL = f"""
+WITH probed AS ({_PROBED}),
+listed AS (
+  SELECT request_id, list({{'region_id': g.id, 'distance_km': CASE WHEN decision = 'nearest' THEN km ELSE 0 END}}
+    ORDER BY CASE WHEN decision = 'nearest' THEN km ELSE 0 END, g.position) AS all_regions
+  FROM (SELECT q.request_id, q.decision, g.id, g.position, {_DISTANCE.format(lat='q.lat', lon='q.lon')} AS km
+        FROM probed q, (SELECT id, position, lat AS lat2, lon AS lon2 FROM regions) g) g
+  GROUP BY request_id
+)
+SELECT request_id, ip, country_code, city, lat, lon, is_private, region_id, distance_km, is_current,
+       CASE WHEN NOT is_current THEN endpoint END AS would_redirect_to, all_regions
+FROM probed JOIN listed USING (request_id)
+"""
+
 REGION_TRAFFIC_SHARE_SQL = f"""
 SELECT region_id, decision, count(*)::BIGINT AS requests, count(*)::DOUBLE / sum(count(*)) OVER () AS share
 FROM ({_ROUTED}) GROUP BY 1, 2

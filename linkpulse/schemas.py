@@ -141,6 +141,8 @@ COUNTRY_REGIONS = _struct(("country_code", StringType()), ("region_id", StringTy
 
 NODES = _struct(("node_id", StringType()), ("address", StringType()), ("state", StringType()))
 
+RESPONSES = _struct(("request_id", LongType()), ("duration_us", LongType()), ("server_error", BooleanType()))
+
 TABLES = {
     "users": USERS,
     "links": LINKS,
@@ -148,6 +150,7 @@ TABLES = {
     "click_facts": CLICK_FACTS,
     "requests": REQUESTS,
     "link_requests": LINK_REQUESTS,
+    "responses": RESPONSES,
     "geo_ips": GEO_IPS,
     "regions": REGIONS,
     "country_regions": COUNTRY_REGIONS,

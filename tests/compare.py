@@ -8,7 +8,7 @@ import duckdb
 
 TABLES = [
     "users", "links", "click_messages", "click_facts", "requests", "link_requests",
-    "geo_ips", "regions", "country_regions", "nodes",
+    "responses", "geo_ips", "regions", "country_regions", "nodes",
 ]
 
 
