@@ -125,12 +125,16 @@ WITH query AS (
 ), ranked AS (
   SELECT campaign, host, count(*)::BIGINT AS clicks,
          row_number() OVER (PARTITION BY campaign ORDER BY count(*) DESC, host) AS rank
-  FROM clicked WHERE host <> '' GROUP BY ALL
+  FROM clicked WHERE host <> '' GROUP BY campaign, host
+), totals AS (
+  SELECT campaign, count(*)::BIGINT AS clicks FROM clicked GROUP BY 1
+), tops AS (
+  SELECT campaign, list({'host': host, 'clicks': clicks} ORDER BY rank) AS hosts FROM ranked WHERE rank <= 10 GROUP BY 1
+), sizes AS (
+  SELECT campaign, count(*)::BIGINT AS links FROM tagged GROUP BY 1
 )
-SELECT campaign, count(*)::BIGINT AS links,
-  (SELECT count(*) FROM clicked c WHERE c.campaign = t.campaign)::BIGINT AS clicks,
-  coalesce((SELECT list({'host': host, 'clicks': clicks} ORDER BY rank) FROM ranked r WHERE r.campaign = t.campaign AND rank <= 10), []) AS referrer_hosts
-FROM tagged t GROUP BY campaign
+SELECT campaign, links, coalesce(clicks, 0)::BIGINT AS clicks, coalesce(hosts, []) AS referrer_hosts
+FROM sizes LEFT JOIN totals USING (campaign) LEFT JOIN tops USING (campaign)
 """
 
 ACCOUNT_REPORT_SQL = f"""
