@@ -205,18 +205,24 @@ def top_referrers(facts: DataFrame, k: int = 10) -> DataFrame:
     return rank_referrers(referrer_counts(facts), k)
 
 
+# Tasks that share the first cut of a link's latest clicks.
+_CUTS = 256
+
+
 def recent_geo_points(facts: DataFrame, k: int = 500) -> DataFrame:
-    """The latest ``k`` located clicks of every link, newest first."""
-    order = Window.partitionBy("short_code").orderBy(
-        F.desc("clicked_at"), "lat", "lon", "country", "city"
-    )
-    return (
-        located(facts)
-        .select("short_code", "lat", "lon", "country", "city", "clicked_at")
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("short_code", "rank", "lat", "lon", "country", "city", "clicked_at")
+    """The latest ``k`` located clicks of every link, newest first.
+
+    Every scan task sends up to ``k`` clicks of a hot link. They are cut to ``k``
+    in several tasks, by the scan task they come from, before one task ranks the rest.
+    """
+    newest = [F.desc("clicked_at"), "lat", "lon", "country", "city"]
+    points = located(facts).select(
+        "short_code", "lat", "lon", "country", "city", "clicked_at", (F.spark_partition_id() % _CUTS).alias("_cut")
     )
+    for keys in (["short_code", "_cut"], ["short_code"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*newest))
+        points = points.withColumn("rank", rank).where(F.col("rank") <= k)
+    return points.select("short_code", "rank", "lat", "lon", "country", "city", "clicked_at")
 
 
 def share_half_up(part: Column, whole: Column) -> Column:

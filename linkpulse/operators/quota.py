@@ -2,9 +2,9 @@
 
 Each decision depends on earlier decisions (a denied request is not
 remembered), so a windowed count is wrong. Rows are hash-partitioned by quota
-key and sorted by ``(key, requested_at, request_id)``; a vectorised pass over
-each partition's Arrow batches folds one key at a time, keeping at most
-``limit`` admitted timestamps as state. No key ever has to fit in memory.
+key and sorted by ``(key, requested_at, request_id)``; a pass over each
+partition's Arrow batches decides keys that stay within their limit all at once
+and walks only the others, keeping at most ``limit`` admitted timestamps as state. No key ever has to fit in memory.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import sys
 from collections import deque
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -50,10 +51,6 @@ DECISION_SCHEMA = StructType(
 )
 
 
-def _ceil_div(a: int, b: int) -> int:
-    return -((-a) // b)
-
-
 STATE_SCHEMA = StructType(
     [StructField("quota_key", StringType()), StructField("admitted_t", LongType())]
 )
@@ -61,90 +58,94 @@ STATE_SCHEMA = StructType(
 FOLD_SCHEMA = StructType(list(DECISION_SCHEMA.fields) + [StructField("admitted_t", LongType())])
 
 
+def _walk(t, asks, limit, window_ms: int):
+    """Decide one key's rows one by one: admitted, earlier admitted ones in the window, oldest of the log."""
+    log: deque = deque()
+    out = []
+    for time, asked, most in zip(t.tolist(), asks.tolist(), limit.tolist()):
+        if asked:
+            while log and log[0] <= time - window_ms:
+                log.popleft()
+        earlier = len(log)
+        admitted = not asked or earlier < most
+        if admitted:
+            log.append(time)
+        out.append((admitted, earlier, log[0] if log else time))
+    return zip(*out)
+
+
+def decide_rows(group, t, asks, limit, window_ms: int):
+    """Decide rows sorted by group and time.
+
+    A request that follows fewer than ``limit`` others within the window is
+    admitted whatever became of those. Where that holds for all requests of a
+    group, its log is simply its rows, and counts follow from their positions.
+    Only the other groups are walked row by row. Returns whether each row is
+    admitted, how many admitted ones its window held before it, the oldest
+    time in the log after it, and whether it belongs to the last group.
+    """
+    starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+    number = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(t))))
+    low = t.min()
+    # Times of different groups lie further apart than one window.
+    at = t - low + number * (t.max() - low + window_ms + 1)
+    first = np.searchsorted(at, at - window_ms, side="right")
+    admitted, earlier = np.ones(len(t), dtype=bool), np.arange(len(t)) - first
+    oldest = t[np.minimum(first, len(t) - 1)]
+    exceeded = number[asks & (earlier >= limit)]
+    unordered = number[1:][np.diff(at) < 0]
+    for one in np.unique(np.concatenate([exceeded, unordered])):
+        rows = slice(starts[one], starts[one + 1] if one + 1 < len(starts) else len(t))
+        admitted[rows], earlier[rows], oldest[rows] = _walk(t[rows], asks[rows], limit[rows], window_ms)
+    return admitted, earlier, oldest, number == number[-1]
+
+
 def fold_sliding_log(batches, window_ms: int, keep_after=None):
     """Decide sorted rows one key at a time.
 
     Input rows: ``quota_key, kind, t, request_id, limit`` (plus ``_group`` when
     keys were cut into segments), each key or segment contiguous and in time
     order, carried times first. ``kind`` 0 rows are admitted times carried in
-    from earlier micro-batches; ``kind`` 1 rows are requests to decide. With ``keep_after``
-    set, each key's admitted times later than it are emitted again as state
-    rows (``request_id`` null) for the next micro-batch; older ones can no
-    longer matter and are dropped, so idle keys expire.
+    from earlier micro-batches; ``kind`` 1 rows are requests to decide. A request
+    without a time counts as made in 1970. With ``keep_after`` set, each key's
+    admitted times later than it are emitted again as state rows
+    (``request_id`` null) for the next micro-batch; older ones can no longer
+    matter and are dropped, so idle keys expire.
     """
-    current = None
-    log: deque = deque()
-    out = {k: [] for k in FOLD_SCHEMA.fieldNames()}
-
-    current_key = None
-
-    def flush_state():
-        if keep_after is None or current is None:
-            return
-        for a in log:
-            if a > keep_after:
-                for k in FOLD_SCHEMA.fieldNames():
-                    out[k].append(None)
-                out["quota_key"][-1] = current_key
-                out["admitted_t"][-1] = a
-
-    def frame():
-        df = pd.DataFrame(
-            {
-                "request_id": pd.array(out["request_id"], dtype="Int64"),
-                "quota_key": out["quota_key"],
-                "allowed": pd.array(out["allowed"], dtype="boolean"),
-                "remaining": pd.array(out["remaining"], dtype="Int32"),
-                "limit": pd.array(out["limit"], dtype="Int32"),
-                "reset_at": pd.array(out["reset_at"], dtype="Int64"),
-                "reset": pd.array(out["reset"], dtype="Int64"),
-                "retry_after": pd.array(out["retry_after"], dtype="Int64"),
-                "admitted_t": pd.array(out["admitted_t"], dtype="Int64"),
-            }
-        )
-        for v in out.values():
-            v.clear()
-        return df
 
+    def state(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows[rows["t"] > keep_after]
+        return pd.DataFrame({"quota_key": rows["quota_key"], "admitted_t": rows["t"]}).reindex(columns=FOLD_SCHEMA.fieldNames())
+
+    held = None  # what the last group of a batch has admitted in its last window
     for pdf in batches:
         if pdf.empty:
             continue
-        groups = pdf["_group"].tolist() if "_group" in pdf.columns else pdf["quota_key"].tolist()
-        for group, key, kind, t, rid, limit in zip(
-            groups, pdf["quota_key"].tolist(), pdf["kind"].tolist(), pdf["t"].tolist(),
-            pdf["request_id"].tolist(), pdf["limit"].tolist(),
-        ):
-            if group != current:
-                flush_state()
-                current = group
-                current_key = key
-                log = deque()
-            if kind == 0:
-                log.append(t)
-                continue
-            limit = int(limit)
-            horizon = t - window_ms
-            while log and log[0] <= horizon:
-                log.popleft()
-            n = len(log)
-            ok = n < limit
-            if ok:
-                log.append(t)
-            r_at = (log[0] + window_ms) if log else (t + window_ms)
-            out["request_id"].append(int(rid))
-            out["quota_key"].append(key)
-            out["allowed"].append(ok)
-            out["remaining"].append(max(0, limit - n - (1 if ok else 0)))
-            out["limit"].append(limit)
-            out["reset_at"].append(r_at)
-            out["reset"].append(_ceil_div(r_at, 1000))
-            out["retry_after"].append(None if ok else _ceil_div(r_at - t, 1000))
-            out["admitted_t"].append(None)
-        if out["quota_key"]:
-            yield frame()
-    flush_state()
-    if out["quota_key"]:
-        yield frame()
+        rows = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
+        rows = rows.assign(t=rows["t"].fillna(0).astype("int64"), limit=rows["limit"].fillna(0).astype("int64"))
+        t, limit, asks = rows["t"].to_numpy(), rows["limit"].to_numpy(), rows["kind"].to_numpy() == 1
+        group = rows["_group" if "_group" in rows else "quota_key"].to_numpy()
+        admitted, earlier, oldest, last = decide_rows(group, t, asks, limit, window_ms)
+        reset_at = oldest + window_ms
+        decided = pd.DataFrame(
+            {
+                "request_id": rows["request_id"].astype("Int64"),
+                "quota_key": rows["quota_key"],
+                "allowed": admitted,
+                "remaining": np.maximum(limit - earlier - admitted, 0),
+                "limit": limit,
+                "reset_at": reset_at,
+                "reset": -(-reset_at // 1000),
+                "retry_after": pd.Series(-((t - reset_at) // 1000), dtype="Int64").mask(admitted),
+                "admitted_t": pd.Series(pd.NA, index=rows.index, dtype="Int64"),
+            }
+        )
+        yield decided[asks]
+        if keep_after is not None:
+            yield state(rows[admitted & ~last])
+        held = rows[admitted & last & (t > t[-1] - window_ms)].assign(kind=0, request_id=None)
+    if keep_after is not None and held is not None:
+        yield state(held)
 
 
 def _fold(rows: DataFrame, window_ms: int, keep_after=None) -> DataFrame:

@@ -12,15 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpulse.operators import analytics
-from linkpulse.operators.numbering import number_rows
 from linkpulse.operators.traffic import one_link_per_code
 
 LINK_COLUMNS = ["id", "short_code", "original_url", "user_id", "is_active", "expires_at", "created_at"]
 
 DEFAULT_PAGE_LIMIT = 20
 MAX_PAGE_LIMIT = 100
-# Pages deeper than this are numbered with a distributed sort instead of a top-k.
-TOP_K_PAGE_DEPTH = 100_000
 
 
 def link_click_counts(links: DataFrame, facts: DataFrame, key: str = "short_code") -> DataFrame:
@@ -90,24 +87,17 @@ def clamp_paging(page=1, limit=DEFAULT_PAGE_LIMIT):
 def list_links(links: DataFrame, facts: DataFrame, page=1, limit=DEFAULT_PAGE_LIMIT) -> DataFrame:
     """One page of links with click counts, newest first (ties: larger id first).
 
-    The page is cut from the registry first (a distributed top-k), and only its
-    links are counted; pages deeper than ``TOP_K_PAGE_DEPTH`` are numbered with
-    a distributed sort instead.
+    The page is cut from the registry first, and only its links are counted.
     """
     page, limit = clamp_paging(page, limit)
     offset = (page - 1) * limit
     order = [F.desc("created_at"), F.desc("id")]
-    if offset + limit <= TOP_K_PAGE_DEPTH:
-        head = links.orderBy(*order).limit(offset + limit)
-        numbered = head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-        rows = numbered.where(F.col("position") > offset)
-        # The page holds at most TOP_K_PAGE_DEPTH rows, so it is broadcast.
-        counts = _counts_for(F.broadcast(rows), facts)
-        rows = rows.join(F.broadcast(counts), "short_code", "left")
-    else:
-        numbered = number_rows(links, order)
-        rows = numbered.where((F.col("position") > offset) & (F.col("position") <= offset + limit))
-        rows = rows.join(_counts_for(rows, facts), "short_code", "left")
+    rows = links.orderBy(*order).offset(offset).limit(limit)
+    place = F.row_number().over(Window.orderBy(*order)) + F.lit(offset).cast("bigint")
+    rows = rows.withColumn("position", place)
+    # A page holds at most MAX_PAGE_LIMIT links, so it is broadcast.
+    counts = _counts_for(F.broadcast(rows), facts)
+    rows = rows.join(F.broadcast(counts), "short_code", "left")
     return rows.select(
         "position", "id", "short_code", "original_url", "is_active", "expires_at", "created_at",
         F.coalesce("click_count", F.lit(0)).cast("bigint").alias("click_count"),

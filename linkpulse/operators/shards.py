@@ -2,7 +2,7 @@
 
 The ring (150 positions per node) is a small dimension. It is turned into
 hash ranges ``(lo, hi]`` owned by the node at ``hi``; each range is expanded
-into the coarse buckets (``hash >> 22``) it touches, so keys find their range
+into the coarse buckets (``hash >> 16``) it touches, so keys find their range
 with an equi-join on the bucket plus a range filter instead of a nested loop.
 """
 
@@ -17,11 +17,7 @@ VIRTUAL_NODES = 150
 CURRENT_STATES = ("active", "leaving")
 AFTER_STATES = ("active", "joining")
 HASH_SPACE = 1 << 32
-BUCKET_SHIFT = 22
-# Rings up to this many positions are broadcast; larger rings are shuffled on
-# a finer bucket so no bucket holds a large share of the keys.
-BROADCAST_POSITIONS = 1_000_000
-FINE_BUCKET_SHIFT = 12
+BUCKET_SHIFT = 16
 
 
 def ring_positions(nodes: DataFrame, states=CURRENT_STATES) -> DataFrame:
@@ -58,22 +54,15 @@ def ring_ranges(positions: DataFrame) -> DataFrame:
     return regular.unionByName(wrap)
 
 
-def _bucketed(ranges: DataFrame, shift: int) -> DataFrame:
-    return ranges.withColumn(
-        "bucket",
-        F.explode(F.sequence(F.shiftright(F.col("lo") + 1, shift), F.shiftright(F.col("hi"), shift))),
-    )
-
-
 def _locate(keys: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Join each key (with ``key_hash``) to the range that owns it."""
-    size = ranges.count()
-    if size <= BROADCAST_POSITIONS:
-        shift, side = BUCKET_SHIFT, F.broadcast(_bucketed(ranges, BUCKET_SHIFT))
-    else:
-        shift, side = FINE_BUCKET_SHIFT, _bucketed(ranges, FINE_BUCKET_SHIFT)
-    keyed = keys.withColumn("bucket", F.shiftright(F.col("key_hash"), shift))
-    return keyed.join(side, "bucket", "left").where(
+    """Join each key (with ``key_hash``) to the range that owns it.
+
+    Spark broadcasts the ranges of a small ring. Those of a large one are
+    shuffled, and no bucket then holds a large share of the keys.
+    """
+    touched = F.sequence(F.shiftright(F.col("lo") + 1, BUCKET_SHIFT), F.shiftright(F.col("hi"), BUCKET_SHIFT))
+    keyed = keys.withColumn("bucket", F.shiftright(F.col("key_hash"), BUCKET_SHIFT))
+    return keyed.join(ranges.withColumn("bucket", F.explode(touched)), "bucket", "left").where(
         F.col("lo").isNull() | ((F.col("key_hash") > F.col("lo")) & (F.col("key_hash") <= F.col("hi")))
     ).drop("bucket", "lo", "hi")
 
@@ -100,12 +89,7 @@ def assign_replicas(links: DataFrame, nodes: DataFrame, count: int = 3, states=C
     """The first ``count`` distinct nodes clockwise from each link code, owner first."""
     positions = ring_positions(nodes, states)
     keys = links.select("id", "short_code", ring_hash(F.col("short_code")).alias("key_hash"))
-    ranges = ring_ranges(positions)
-    located = _locate(keys, ranges)
-    replicas = ring_replicas(positions, count)
-    # One row per ring position: broadcast only below the same bound as the ranges.
-    side = F.broadcast(replicas) if ranges.count() <= BROADCAST_POSITIONS else replicas
-    joined = located.join(side, "idx", "left")
+    joined = _locate(keys, ring_ranges(positions)).join(ring_replicas(positions, count), "idx", "left")
     return joined.select(
         "id", "short_code", F.posexplode_outer("replicas").alias("rank", "node_id")
     ).where(F.col("node_id").isNotNull()).select("id", "short_code", (F.col("rank") + 1).alias("rank"), "node_id")
@@ -113,10 +97,10 @@ def assign_replicas(links: DataFrame, nodes: DataFrame, count: int = 3, states=C
 
 def shard_moves(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Codes whose owner differs between the current ring and the ring after the change."""
-    before = assign_shards(links, nodes, CURRENT_STATES).select("id", "short_code", F.col("node_id").alias("old_node"))
-    after = assign_shards(links, nodes, AFTER_STATES).select("id", F.col("node_id").alias("new_node"))
-    both = before.join(after, "id")
-    return both.where(~F.col("old_node").eqNullSafe(F.col("new_node"))).select("id", "short_code", "old_node", "new_node")
+    owned = links.select("id", "short_code", ring_hash(F.col("short_code")).alias("key_hash"))
+    for states, name in ((CURRENT_STATES, "old_node"), (AFTER_STATES, "new_node")):
+        owned = _locate(owned, ring_ranges(ring_positions(nodes, states))).drop("idx").withColumnRenamed("node_id", name)
+    return owned.where(~F.col("old_node").eqNullSafe(F.col("new_node"))).select("id", "short_code", "old_node", "new_node")
 
 
 def shard_load(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -152,17 +136,16 @@ def _ring_sql(states) -> str:
 _KEYS = "SELECT id, short_code, ('0x' || substr(md5(short_code), 1, 8))::BIGINT AS h FROM links"
 
 
-def _owner_sql(states) -> str:
-    return f"""
-WITH ring AS ({_ring_sql(states)}), keys AS ({_KEYS})
-SELECT k.id, k.short_code, k.h AS key_hash,
-  coalesce((SELECT r.node_id FROM ring r WHERE r.pos >= k.h ORDER BY r.pos LIMIT 1),
-           (SELECT r.node_id FROM ring r ORDER BY r.pos LIMIT 1)) AS node_id
-FROM keys k
-"""
+def _owner_sql(ring: str) -> str:
+    """The node of ``ring`` that owns the key ``k``."""
+    return f"""coalesce((SELECT r.node_id FROM {ring} r WHERE r.pos >= k.h ORDER BY r.pos LIMIT 1),
+           (SELECT r.node_id FROM {ring} r ORDER BY r.pos LIMIT 1))"""
 
 
-ASSIGN_SHARDS_SQL = _owner_sql(CURRENT_STATES)
+ASSIGN_SHARDS_SQL = f"""
+WITH ring AS ({_ring_sql(CURRENT_STATES)}), keys AS ({_KEYS})
+SELECT k.id, k.short_code, k.h AS key_hash, {_owner_sql("ring")} AS node_id FROM keys k
+"""
 
 ASSIGN_REPLICAS_SQL = f"""
 WITH ring AS ({_ring_sql(CURRENT_STATES)}), keys AS ({_KEYS}),
@@ -177,15 +160,15 @@ SELECT id, short_code, rank, node_id FROM (
 """
 
 SHARD_MOVES_SQL = f"""
-SELECT b.id, b.short_code, b.node_id AS old_node, a.node_id AS new_node
-FROM ({_owner_sql(CURRENT_STATES)}) b JOIN ({_owner_sql(AFTER_STATES)}) a USING (id)
-WHERE b.node_id IS DISTINCT FROM a.node_id
+WITH ring AS ({_ring_sql(CURRENT_STATES)}), next_ring AS ({_ring_sql(AFTER_STATES)}), keys AS ({_KEYS}),
+owners AS (SELECT k.id, k.short_code, {_owner_sql("ring")} AS old_node, {_owner_sql("next_ring")} AS new_node FROM keys k)
+SELECT id, short_code, old_node, new_node FROM owners WHERE old_node IS DISTINCT FROM new_node
 """
 
 SHARD_LOAD_SQL = f"""
 WITH ring AS ({_ring_sql(CURRENT_STATES)}),
 members AS (SELECT DISTINCT node_id FROM nodes WHERE state IN ('active', 'leaving')),
-owners AS ({_owner_sql(CURRENT_STATES)}),
+owners AS ({ASSIGN_SHARDS_SQL}),
 owned AS (SELECT node_id, count(*) AS keys FROM owners GROUP BY 1),
 pos AS (SELECT node_id, count(*) AS positions FROM ring GROUP BY 1)
 SELECT m.node_id, coalesce(p.positions, 0)::INTEGER AS positions, coalesce(o.keys, 0)::BIGINT AS keys,
