@@ -56,6 +56,7 @@ class WordTrie:
     """
 
     def __init__(self, scores: dict[str, float], limit: int = 1_000_000) -> None:
+        self.scores = scores  # held, so that no other vocabulary can take its id
         # Every ending of a piece, with the score of those that are pieces.
         self.endings: dict[str, float | None] = dict.fromkeys(p[i:] for p in scores for i in range(len(p)))
         self.endings.update(scores)
