@@ -473,25 +473,25 @@ def read_click_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/records")
 
 
-def _ingest(spark: SparkSession, root: str) -> ingest.IngestPaths:
+def _ingest(spark: SparkSession, root: str, *outputs: str) -> ingest.IngestPaths:
     paths = ingest.IngestPaths(new_work_dir(spark, "ingest"))
-    ingest.run_ingest_until_caught_up(table_stream(configure(spark), root, "click_messages"), paths)
+    ingest.run_ingest_until_caught_up(table_stream(configure(spark), root, "click_messages"), paths, outputs=outputs)
     return paths
 
 
 def ingest_click_stream(spark: SparkSession, root: str) -> DataFrame:
     """The fact store after consuming the whole topic as a stream."""
-    return ingest.ingested_facts(spark, _ingest(spark, root))
+    return ingest.ingested_facts(spark, _ingest(spark, root, "facts", "rollup", "rejects"))
 
 
 def stream_minute_rollup(spark: SparkSession, root: str) -> DataFrame:
     """The minute rollup kept by the ingest stream, partials merged."""
-    return ingest.merged_rollup(spark, _ingest(spark, root))
+    return ingest.merged_rollup(spark, _ingest(spark, root, "rollup"))
 
 
 def live_click_rate(spark: SparkSession, root: str) -> DataFrame:
     """Sliding 60 s click counts every 3 s, from the ingest stream."""
-    return ingest.live_click_rate(spark, _ingest(spark, root))
+    return ingest.live_click_rate(spark, _ingest(spark, root, "rates"))
 
 
 def live_link_report(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:

@@ -319,3 +319,17 @@ def test_watermarked_sliding_rate_matches_brute_force(spark, sf001):
         for k in range(first, first + 20):
             want[(r["short_code"], k * 3000)] = want.get((r["short_code"], k * 3000), 0) + 1
     assert got == want
+
+
+def test_live_report_without_any_click_shows_zeros(spark, sf001, tmp_path):
+    """Neither history nor topic has a click; a second start reads no history and keeps the report."""
+    spark.createDataFrame([], schemas.CLICK_MESSAGES).write.parquet(str(tmp_path / "tables" / "click_messages.parquet"))
+    links = read_table(spark, sf001, "links")
+    history = read_table(spark, sf001, "click_facts")
+    paths = ingest.IngestPaths(str(tmp_path / "live"))
+    for known in (history.limit(0), history):
+        stream = table_stream(spark, str(tmp_path / "tables"), "click_messages")
+        ingest.start_live_report(stream, links, known, paths, trigger={"availableNow": True}).awaitTermination()
+        report = ingest.latest_report(spark, paths)
+        assert report.count() == links.count()
+        assert report.where("total_clicks <> 0 OR size(series) + size(referrers) + size(devices) > 0").isEmpty()
