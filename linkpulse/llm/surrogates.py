@@ -30,6 +30,8 @@ ANY_ENTITY = "|".join(PATTERNS.values())
 # Every entity has one of these in it or before it; texts without them are not searched further.
 _HINT = "[@0-9]|M[rs]|Dr|Herr|Frau|Mme|Sr"
 
+_IS_IP = r"^\d+\.\d+\.\d+\.\d+$"
+
 # Classes of characters that are exchanged among themselves.
 CLASSES = [
     "0123456789",
@@ -101,7 +103,7 @@ def surrogate(entity: Column, key: str) -> Column:
     name = F.array_join(F.transform(F.split(entity, " "), part), " ")
     return (
         F.when(entity.contains("@"), email)
-        .when(entity.rlike(r"^\d+\.\d+\.\d+\.\d+$"), ip)
+        .when(entity.rlike(_IS_IP), ip)
         .when(entity.rlike(r"\d"), F.concat(country, spread))
         .otherwise(name)
     )
@@ -111,10 +113,16 @@ def _found(text: Column) -> Column:
     return F.when(text.rlike(_HINT), F.regexp_extract_all(text, F.lit(ANY_ENTITY), F.lit(0)))
 
 
+def _plain(entity: Column) -> Column:
+    """One spelling for all that name the same address: e-mail addresses in small letters, octets without leading zeros."""
+    octets = F.array_join(F.transform(F.split(entity, r"\."), lambda o: o.cast("bigint").cast("string")), ".")
+    return F.when(entity.contains("@"), F.lower(entity)).when(entity.rlike(_IS_IP), octets).otherwise(entity)
+
+
 def shared_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Surrogates that stand for more than one entity of the corpus; there should be none."""
     entities = docs.select(F.explode(F.array_distinct(_found(F.col(text_col)))).alias("entity"))
-    entities = entities.select(F.when(F.col("entity").contains("@"), F.lower("entity")).otherwise(F.col("entity")).alias("entity"))
+    entities = entities.select(_plain(F.col("entity")).alias("entity"))
     # Rewritten where they are read: after the exchange, few large tasks would do all the work.
     named = entities.select("entity", surrogate(F.col("entity"), key).alias("surrogate")).distinct()
     return named.groupBy("surrogate").agg(F.count(F.lit(1)).alias("entities")).where("entities > 1")
