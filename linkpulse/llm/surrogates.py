@@ -1,7 +1,8 @@
 """Replacing personal data by surrogates of the same kind and form.
 
 E-mail addresses, telephone and card numbers, IP addresses and names after a
-title are found by pattern. Each is rewritten by a keyed cipher that maps every
+title are found by pattern, and so is every other place of a text where a word of
+its names stands without a title. Each is rewritten by a keyed cipher that maps every
 character to one of its own class: digits to digits, vowels to vowels, capitals
 to capitals, Cyrillic to Cyrillic, while marks and spaces stay. A surrogate thus
 has the form, script and length of what it replaces. Titles stay and so do the
@@ -9,7 +10,7 @@ endings of names, which carry their gender.
 
 The cipher can be undone with the key, so different entities never share a
 surrogate, and an entity has the same one wherever it occurs. Nothing is looked
-up or shuffled to rewrite a text. ``distinct_surrogates`` checks both on all
+up or shuffled to rewrite a text. ``shared_surrogates`` checks this on all
 entities of a corpus. Everything is built of Spark's own functions.
 """
 
@@ -18,15 +19,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A capitalised word, and one that may be joined of several, as in O'Hara or Anne-Marie.
+_WORD = r"(?<![\p{L}\p{M}\p{N}])\p{Lu}[\p{L}\p{M}]++"
+_JOINED = rf"(?:\p{{Lu}}['’])?{_WORD}(?:['’-]{_WORD})*+"
+
 # In the order in which they are tried at one place of a text.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "ip": r"(?=\d)(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{N}]|\.\d)",
     "card": r"(?=\d)(?<![\p{N}+])\d{4}([ -]?)\d{4}\1\d{4}\1\d{2,7}(?!\p{N})",
     "phone": r"(?=[+(\d])(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\p{N})",
-    "name": r"(?=\p{Lu})(?<=\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sr|Sra)\.? )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "name": rf"(?=\p{{Lu}})(?<=\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sr|Sra)\.? ){_JOINED}(?: {_JOINED})?",
 }
 ANY_ENTITY = "|".join(PATTERNS.values())
+# Where a text has names, each of its capitalised words may be one of them.
+_ENTITY_OR_WORD = "|".join([*(p for kind, p in PATTERNS.items() if kind != "name"), _WORD])
 # Every entity has one of these in it or before it; texts without them are not searched further.
 _HINT = "[@0-9]|M[rs]|Dr|Herr|Frau|Mme|Sr"
 
@@ -80,7 +87,7 @@ def _cipher(key: str, symbols: Column, step) -> Column:
 
 
 def surrogate(entity: Column, key: str) -> Column:
-    """The surrogate of one entity, found by ``ANY_ENTITY``."""
+    """The surrogate of one entity, found by ``ANY_ENTITY``; names are given word by word."""
     letters = lambda text: F.split(text, "")
     octet = lambda s, by: F.pmod(s.cast("bigint") + by, F.lit(256)).cast("string")
     ip = F.array_join(_cipher(key, F.split(entity, r"\."), octet), ".")
@@ -98,9 +105,8 @@ def surrogate(entity: Column, key: str) -> Column:
         ).otherwise(F.struct(F.concat(done["text"], s).alias("text"), done["used"].alias("used"))),
         lambda done: done["text"],
     )
-    # Each part of a name by itself, so that a surname alone stays recognisable; its ending stays.
-    part = lambda w: F.concat(F.array_join(_cipher(key, letters(F.substring(w, F.lit(1), F.length(w) - 1)), _shift), ""), F.right(w, F.lit(1)))
-    name = F.array_join(F.transform(F.split(entity, " "), part), " ")
+    # The ending of a name stays.
+    name = F.concat(F.array_join(_cipher(key, letters(F.substring(entity, F.lit(1), F.length(entity) - 1)), _shift), ""), F.right(entity, F.lit(1)))
     return (
         F.when(entity.contains("@"), email)
         .when(entity.rlike(_IS_IP), ip)
@@ -113,6 +119,15 @@ def _found(text: Column) -> Column:
     return F.when(text.rlike(_HINT), F.regexp_extract_all(text, F.lit(ANY_ENTITY), F.lit(0)))
 
 
+def _is_name(entity: Column) -> Column:
+    return ~entity.rlike(r"[@\d]")
+
+
+def _name_words(found: Column) -> Column:
+    """The words of all names found, each by itself, so that a surname alone stays recognisable."""
+    return F.flatten(F.transform(F.filter(found, _is_name), lambda e: F.regexp_extract_all(e, F.lit(_WORD), F.lit(0))))
+
+
 def _plain(entity: Column) -> Column:
     """One spelling for all that name the same address: e-mail addresses in small letters, octets without leading zeros."""
     octets = F.array_join(F.transform(F.split(entity, r"\."), lambda o: o.cast("bigint").cast("string")), ".")
@@ -121,7 +136,9 @@ def _plain(entity: Column) -> Column:
 
 def shared_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Surrogates that stand for more than one entity of the corpus; there should be none."""
-    entities = docs.select(F.explode(F.array_distinct(_found(F.col(text_col)))).alias("entity"))
+    found = docs.select(_found(F.col(text_col)).alias("found"))
+    words = F.concat(F.filter("found", lambda e: ~_is_name(e)), _name_words(F.col("found")))
+    entities = found.select(F.explode(F.array_distinct(words)).alias("entity"))
     entities = entities.select(_plain(F.col("entity")).alias("entity"))
     # Rewritten where they are read: after the exchange, few large tasks would do all the work.
     named = entities.select("entity", surrogate(F.col("entity"), key).alias("surrogate")).distinct()
@@ -139,10 +156,17 @@ def replace_entities(docs: DataFrame, key: str, keep: list[str], text_col: str =
     it occurs.
     """
     rows = docs.select(*[F.col(c) for c in keep if c != text_col], F.col(text_col).alias("_text"), _found(F.col(text_col)).alias("_found"))
-    new = F.concat(F.transform("_found", lambda e: surrogate(e, key)), F.array(F.lit("")))
-    woven = F.array_join(F.zip_with(F.split("_text", ANY_ENTITY, -1), new, lambda before, e: F.concat(before, e)), "")
+    rows = rows.withColumn("_names", _name_words(F.col("_found")))
+    named = F.size("_names") > 0
+    rows = rows.withColumn("_places", F.when(named, F.regexp_extract_all("_text", F.lit(_ENTITY_OR_WORD), F.lit(0))).otherwise(F.col("_found")))
+    other = lambda e: _is_name(e) & ~F.array_contains("_names", e)
+    new = F.concat(F.transform("_places", lambda e: F.when(other(e), e).otherwise(surrogate(e, key))), F.array(F.lit("")))
+    between = F.when(named, F.split("_text", _ENTITY_OR_WORD, -1)).otherwise(F.split("_text", ANY_ENTITY, -1))
+    woven = F.array_join(F.zip_with(between, new, lambda before, e: F.concat(before, e)), "")
+    # A name after a title is one place, however many words it has.
+    untitled = F.when(named, F.size(F.filter("_places", lambda e: F.array_contains("_names", e))) - F.size("_names")).otherwise(0)
     return rows.select(
         *[c for c in keep if c != text_col],
         F.when(F.size("_found") > 0, woven).otherwise(F.col("_text")).alias("text"),
-        F.greatest(F.size("_found"), F.lit(0)).alias("n_entities"),
+        F.greatest(F.size("_found") + untitled, F.lit(0)).alias("n_entities"),
     )
