@@ -23,12 +23,32 @@ from pyspark.sql import functions as F
 _WORD = r"(?<![\p{L}\p{M}\p{N}])\p{Lu}[\p{L}\p{M}]++"
 _JOINED = rf"(?:\p{{Lu}}['’])?{_WORD}(?:['’-]{_WORD})*+"
 
+_GAP = r"(?>\.|\)? ?[(/-]? ?)"  # what may stand between two digits of an international number
+_PHONE = "|".join([
+    # International: of fixed length in North America, France and Spain, else 8 to 15 digits.
+    rf"\+(?:1(?:{_GAP}\d){{10}}|3[34](?: ?\(0\))?(?:{_GAP}\d){{9}}|\d(?:{_GAP}\d){{7,14}})",
+    rf"00[1-9]\d{{0,2}}[ /-](?:{_GAP}\d){{7,12}}",
+    # (555) 010-0199, 555-010-0199
+    r"(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}",
+    # The others do not begin within a date or a decimal number.
+    r"(?<!\d[.,/-])(?:" + "|".join([
+        # 020 7946 0958, 01632 960001, 030/1234567, (089) 12 34 56 78
+        r"\(?0[1-9]\d{1,3}(?:\) ?| ?[/-] ?| )(?:\d{5,8}|\d{3,4}[ -]\d{3,5}|\d{2,3}(?:[ -]\d{2,3}){2,3})",
+        r"0[1-9](?<fr>[ .-])\d\d(?:\k<fr>\d\d){3}",  # 01 23 45 67 89
+        r"[6-9]\d\d(?<es>[ -])\d{3}\k<es>\d{3}",  # 612 345 678
+        r"[6-9]\d{1,2}(?<sp>[ -])\d{2,3}\k<sp>\d\d\k<sp>\d\d",  # 91 234 56 78, 612 34 56 78
+        r"0[1-9]\d{7,10}|1?[2-9]\d{9}|[6-9]\d{8}",  # without any gap
+    ]) + ")",
+])
+# Country codes are told apart by their first digits; a trunk zero in brackets is not dialled after them.
+_COUNTRY = r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?: ?\(0\))?)?"
+
 # In the order in which they are tried at one place of a text.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "ip": r"(?=\d)(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{N}]|\.\d)",
     "card": r"(?=\d)(?<![\p{N}+])\d{4}([ -]?)\d{4}\1\d{4}\1\d{2,7}(?!\p{N})",
-    "phone": r"(?=[+(\d])(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\p{N})",
+    "phone": rf"(?=[+(\d])(?<![\p{{L}}\p{{N}}])(?:{_PHONE})(?!\p{{N}})",
     "name": rf"(?=\p{{Lu}})(?<=\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sr|Sra)\.? ){_JOINED}(?: {_JOINED})?",
 }
 ANY_ENTITY = "|".join(PATTERNS.values())
@@ -94,7 +114,7 @@ def surrogate(entity: Column, key: str) -> Column:
     # Addresses are the same in any case.
     email = F.array_join(_cipher(key, letters(F.lower(entity)), _shift), "")
     # A country code stays, and the number is the same however it is punctuated.
-    country = F.regexp_extract(entity, r"^(\+\d{1,3}(?=[ .(-]))?", 0)
+    country = F.regexp_extract(entity, _COUNTRY, 0)
     local = F.substring(entity, F.length(country) + 1, F.length(entity))
     digits = _cipher(key, letters(F.regexp_replace(local, r"\D", "")), _shift)
     spread = F.aggregate(
