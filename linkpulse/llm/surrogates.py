@@ -16,6 +16,12 @@ entities of a corpus. Everything is built of Spark's own functions.
 
 from __future__ import annotations
 
+import hashlib
+import unicodedata
+from collections import defaultdict
+from collections.abc import Iterable
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,12 +73,42 @@ CLASSES = [
     "AEIOU",
     "BCDFGHJKLMNPQRSTVWXYZ",
     "äëïöüáéíóúàèìòùâêîôû",
+    "ÄËÏÖÜÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛ",
+    "ñçßłćńśźżčšžřďťňğşđ",
+    "ÑÇŁĆŃŚŹŻČŠŽŘĎŤŇĞŞĐ",
     "аеиоуыэюя",
     "бвгджзйклмнпрстфхцчшщ",
     "АЕИОУЫЭЮЯ",
     "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ",
+    "αεηιουω",
+    "βγδζθκλμνξπρστφχψ",
+    "άέήίόύώ",
+    "ΑΕΗΙΟΥΩ",
+    "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
+    "ΆΈΉΊΌΎΏ",
 ]
-_ALL = "".join(CLASSES)
+
+
+def _other_letters() -> tuple[list[str], list[range]]:
+    """Classes for all letters and digits not in ``CLASSES``, and runs of neighbours among those of other scripts."""
+    known, classes, runs = set("".join(CLASSES)), defaultdict(str), []
+    for code in range(0x80, 0x32400):
+        letter = chr(code)
+        kind = unicodedata.category(letter)
+        if letter in known or kind[0] != "L" and kind != "Nd":
+            continue
+        script = unicodedata.name(letter, "-").split()[0]
+        if script in ("LATIN", "GREEK", "CYRILLIC") and kind in ("Lu", "Ll"):
+            classes[script, kind] += letter
+        elif runs and runs[-1][0] == (script, kind) and runs[-1][1].stop == code:
+            runs[-1] = (runs[-1][0], range(runs[-1][1].start, code + 1))
+        else:
+            runs.append(((script, kind), range(code, code + 1)))
+    single = "".join(chr(r.start) for _, r in runs if len(r) == 1)
+    return [*classes.values(), single], [r for _, r in runs if len(r) > 1]
+
+
+_OTHERS, _RUNS = _other_letters()
 
 
 def _number(key: str, *seen: Column) -> Column:
@@ -80,14 +116,29 @@ def _number(key: str, *seen: Column) -> Column:
     return F.conv(F.substring(F.sha2(F.concat_ws("\x1f", F.lit(key), *seen), 256), 1, 12), 16, 10).cast("bigint")
 
 
+def _numbers(values: Iterable[int]) -> Column:
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")
+
+
 def _shift(symbol: Column, by: Column) -> Column:
-    """The character ``by`` places further in the class of ``symbol``; others stay."""
-    out = symbol
-    for letters in CLASSES:
+    """The character ``by`` places further in the class of ``symbol``; marks stay."""
+    out = F.when(F.lit("@.-_+% ").contains(symbol), symbol)
+    for letters in CLASSES + _OTHERS:
         at = F.instr(F.lit(letters), symbol) - 1
         moved = F.substring(F.lit(letters), F.pmod(at + by, F.lit(len(letters))).cast("int") + 1, F.lit(1))
-        out = F.when(F.lit(letters).contains(symbol), moved).otherwise(out)
-    return out
+        out = out.when(F.lit(letters).contains(symbol), moved)
+    code = F.ascii(symbol)
+    run = F.size(F.filter(_numbers(r.start for r in _RUNS), lambda start: start <= code)) - 1
+    start, size = F.get(_numbers(r.start for r in _RUNS), run), F.get(_numbers(map(len, _RUNS)), run)
+    moved = F.decode(F.unhex(F.lpad(F.hex(start + F.pmod(code - start + by, size)), 8, "0")), "UTF-32")
+    return out.when(code < start + size, moved).otherwise(symbol)
+
+
+def _offset(key: str) -> int:
+    """A keyed number that moves the symbols of every class, as it is no multiple of any class's size."""
+    sizes = {256, *map(len, CLASSES + _OTHERS), *map(len, _RUNS)}
+    first = int(hashlib.sha256(key.encode()).hexdigest()[:10], 16)
+    return next(n for n in count(first) if all(n % size for size in sizes))
 
 
 def _pass(key: str, name: str, symbols: Column, step) -> Column:
@@ -99,11 +150,21 @@ def _pass(key: str, name: str, symbols: Column, step) -> Column:
     )
 
 
+def _undo(key: str, name: str, symbols: Column, step) -> Column:
+    """The array from which ``_pass`` makes ``symbols``."""
+    back = lambda done: F.transform(done, lambda s, i: step(s, -_number(key, F.lit(name), F.array_join(F.slice(done, F.lit(1), i), "\x1e"))))
+    return F.get(F.transform(F.array(symbols), back), F.lit(0))
+
+
 def _cipher(key: str, symbols: Column, step) -> Column:
-    """Forward, backward and forward again, so that every symbol depends on all others."""
-    forward = _pass(key, "1", symbols, step)
-    back = _pass(key, "2", F.reverse(forward), step)
-    return _pass(key, "3", F.reverse(back), step)
+    """Two passes, a move of every symbol, and the passes undone.
+
+    Every symbol depends on all others. As the move leaves nothing in its place,
+    neither does the whole: no entity is its own surrogate.
+    """
+    mixed = _pass(key, "2", F.reverse(_pass(key, "1", symbols, step)), step)
+    moved = F.transform(mixed, lambda s: step(s, F.lit(_offset(key))))
+    return _undo(key, "1", F.reverse(_undo(key, "2", moved, step)), step)
 
 
 def surrogate(entity: Column, key: str) -> Column:
@@ -155,14 +216,15 @@ def _plain(entity: Column) -> Column:
 
 
 def shared_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """Surrogates that stand for more than one entity of the corpus; there should be none."""
+    """Surrogates that stand for more than one entity of the corpus or equal theirs; there should be none."""
     found = docs.select(_found(F.col(text_col)).alias("found"))
     words = F.concat(F.filter("found", lambda e: ~_is_name(e)), _name_words(F.col("found")))
     entities = found.select(F.explode(F.array_distinct(words)).alias("entity"))
     entities = entities.select(_plain(F.col("entity")).alias("entity"))
     # Rewritten where they are read: after the exchange, few large tasks would do all the work.
     named = entities.select("entity", surrogate(F.col("entity"), key).alias("surrogate")).distinct()
-    return named.groupBy("surrogate").agg(F.count(F.lit(1)).alias("entities")).where("entities > 1")
+    same = F.max(F.col("entity") == F.col("surrogate")).alias("unchanged")
+    return named.groupBy("surrogate").agg(F.count(F.lit(1)).alias("entities"), same).where("entities > 1 OR unchanged")
 
 
 def replace_entities(docs: DataFrame, key: str, keep: list[str], text_col: str = "text") -> DataFrame:
