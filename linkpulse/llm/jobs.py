@@ -14,7 +14,9 @@ from linkpulse.llm import (
     quality,
     secret_scan,
     simhash,
+    source_divergence,
     surrogates,
+    token_alignment,
     token_counts,
     token_file,
     vector_search,
@@ -121,3 +123,17 @@ def private_documents(spark: SparkSession, folder: str, key: str = "linkpulse")
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches, by inner product, of every hundredth vector."""
     return vector_search.top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def source_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """How the words of each source differ from those of its language's other sources."""
+    return source_divergence.compare_sources(read(spark, folder, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    definition = tokenizer_definition(tokenizer_dir, "byte_bpe_50k.json")
+    found = token_alignment.align_tokens(read(spark, folder, "documents"), definition, pieces, keep=["doc_id"])
+    return found.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
