@@ -19,6 +19,7 @@ from linkpulse.llm import (
     token_alignment,
     token_counts,
     token_file,
+    toxicity,
     vector_search,
 )
 from linkpulse.llm.workspace import read, tokenizer_definition
@@ -137,3 +138,15 @@ def aligned_tokenizers(spark: SparkSession, folder: str, tokenizer_dir: str | No
     definition = tokenizer_definition(tokenizer_dir, "byte_bpe_50k.json")
     found = token_alignment.align_tokens(read(spark, folder, "documents"), definition, pieces, keep=["doc_id"])
     return found.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from three quarters of the labels.
+
+    The labels of the documents marked ``held_out`` are left for measuring.
+    """
+    docs = read(spark, folder, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    model = toxicity.fit_toxicity(docs, read(spark, folder, "labels").where(~held_out))
+    found = toxicity.score_toxicity(docs, model, keep=["doc_id"]).select("row.doc_id", "score")
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
