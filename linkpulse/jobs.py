@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse import schemas
-from linkpulse.operators import analytics, clicks, codes, quota, registry, shards, traffic
+from linkpulse.operators import analytics, audience, clicks, codes, forecast, lost_traffic as lost, quota, registry, shards, traffic
 from linkpulse.plans import redirect_path, reports, usage
 from linkpulse.session import configure, new_work_dir
 from linkpulse.sources import stores, tables
@@ -594,3 +594,26 @@ def referrer_hosts(spark: SparkSession, root: str) -> DataFrame:
 def device_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per link and day, clicks per device type and the day's bot share."""
     return analytics.device_trend(_t(spark, root, "click_facts"))
+
+
+def audience_report(spark: SparkSession, root: str) -> DataFrame:
+    """People instead of clicks: visitors, returning and newly brought ones of every link."""
+    return audience.audience_report(_t(spark, root, "links"), _t(spark, root, "click_facts"))
+
+
+def lost_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Dead links that still draw visitors, with reason, main referer and likely meant code."""
+    return lost.lost_traffic(_t(spark, root, "requests"), _t(spark, root, "links"))
+
+
+def backfill_locations(spark: SparkSession, root: str) -> DataFrame:
+    """The fact store after clicks without a location took that of their address."""
+    store = new_work_dir(spark, "backfill")
+    stores.write_click_facts(_t(spark, root, "click_facts"), store)
+    stores.backfill_locations(spark, store, _t(spark, root, "geo_ips"))
+    return stores.read_click_facts(spark, store)
+
+
+def forecast_region_load(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Each region's expected clicks per hour for a week, beside what happened."""
+    return forecast.forecast_region_load(_t(spark, root, "click_facts"), as_of)

@@ -20,6 +20,7 @@ and are left for the store's owner to expire.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,14 +172,53 @@ def compact_closed_months(spark: SparkSession, root: str, open_month: int) -> No
     streamed = read_store(spark, f"{root}/facts", STREAMED_FACTS).where(F.col("click_month") < int(open_month))
     last = _last_batches(streamed.where(_not_absorbed(F.col("click_month"), closed)))
     loose = {m for m, (versions, _) in closed.items() if len(versions) > 1} | set(last)
-    if not loose:
-        return
-    months = {m: closed.get(m, UNPUBLISHED) for m in loose}
-    rows = _current_facts(streamed.where(F.col("click_month").isin(sorted(loose))), root, months)
-    version, _ = _write_version(rows, root)
+    if loose:
+        _rewrite_months(streamed, root, {m: closed.get(m, UNPUBLISHED) for m in loose}, last)
+
+
+def _rewrite_months(
+    streamed: DataFrame, root: str, months: dict[int, Month], last: dict[int, int], change: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Replace ``months`` by one version each, with their rows as ``change`` returns them.
+
+    ``last`` has the latest micro-batch of ``streamed`` with rows of each month.
+    """
+    spark = streamed.sparkSession
+    rows = _current_facts(streamed.where(F.col("click_month").isin(sorted(months))), root, months)
+    version, _ = _write_version(change(rows) if change else rows, root)
     _publish(spark, root, {m: ([version], last.get(m, absorbed)) for m, (_, absorbed) in months.items()})
 
 
+def backfill_locations(spark: SparkSession, root: str, geo_ips: DataFrame) -> list[int]:
+    """Give stored clicks without a location the one their address has now; returns the months rewritten.
+
+    Only months with such clicks are rewritten, each as a whole and all at once; the
+    others keep their files. A second run finds nothing to change. Addresses are compared
+    as text. Should the lookup name an address twice, its least country, city and place
+    count. Run it while ingest does not write to these months.
+    """
+    located = (F.col("lat") != 0) & (F.col("lon") != 0)
+    found = geo_ips.where(located).groupBy("ip").agg(F.min(F.struct(F.col("country_code").alias("country"), "city", "lat", "lon")).alias("_place"))
+    # A key computed anew gives this side an exchange of its own, so that a busy address can be split.
+    found = found.select(F.concat("ip", F.lit("")).alias("_ip"), "_place")
+    matches = F.col("ip_address") == F.col("_ip")
+
+    months = _published(spark, root)[1]
+    streamed = read_store(spark, f"{root}/facts", STREAMED_FACTS)
+    lost = _current_facts(streamed, root, months).where(~located)
+    changed = [r["click_month"] for r in lost.join(found, matches, "left_semi").select("click_month").distinct().collect()]
+    if not changed:
+        return []
+
+    def fill(rows: DataFrame) -> DataFrame:
+        places = {c: F.coalesce(F.col("_place")[c], F.col(c)) for c in ("country", "city", "lat", "lon")}
+        filled = rows.where(~located).join(found, matches, "left").withColumns(places).drop("_ip", "_place")
+        return rows.where(located).unionByName(filled)
+
+    _rewrite_months(streamed, root, {m: months.get(m, UNPUBLISHED) for m in changed}, _last_batches(streamed), fill)
+    return sorted(changed)
+
+
 def export_click_ndjson(facts: DataFrame, path: str, compression: str = "none") -> None:
     """Facts as newline-delimited JSON objects; timestamps as ``yyyy-MM-dd HH:mm:ss`` UTC."""
     (
@@ -275,3 +315,12 @@ SELECT * FROM ({ENRICH_CLICKS_SQL}) WHERE click_month = 202603
 
 
 REPLAY_CLICKS_SQL = _replay_sql()
+
+
+BACKFILL_LOCATIONS_SQL = """
+SELECT short_code, original_url, ip_address, user_agent, referrer, device_type,
+       coalesce(g.country_code, f.country) AS country, coalesce(g.city, f.city) AS city, coalesce(g.lat, f.lat) AS lat,
+       coalesce(g.lon, f.lon) AS lon, clicked_at AT TIME ZONE 'UTC' AS clicked_at, cache_hit, node_id, region_id, click_month
+FROM click_facts f
+LEFT JOIN (FROM geo_ips WHERE lat <> 0 AND lon <> 0) g ON g.ip = f.ip_address AND (f.lat = 0 OR f.lon = 0)
+"""
