@@ -455,7 +455,7 @@ def publish_click_events(spark: SparkSession, root: str) -> DataFrame:
     events = served.select("request_id", "requested_at", *traffic.click_event_columns(served))
     out = new_work_dir(spark, "click_records")
     stores.write_click_records(stores.click_records(events, ["requested_at", "request_id"]), out, ["requested_at", "request_id"])
-    return spark.read.parquet(out)
+    return stores.read_published_records(spark, out)
 
 
 # ---------------------------------------------------------------- streaming
@@ -552,7 +552,7 @@ def stream_redirect_events(spark: SparkSession, root: str) -> DataFrame:
     )
     q.awaitTermination()
     stream_quota.finish(spark, paths, True, publish=publish)
-    return spark.read.parquet(paths.store("events")).select("key", "value", "headers")
+    return stores.read_published_records(spark, paths.store("events"))
 
 
 def probe_routing(spark: SparkSession, root: str, ip: str | None = None, current_region: str = "us-east") -> DataFrame:

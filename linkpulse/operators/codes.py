@@ -14,8 +14,8 @@ from linkpulse.functions import base62, jsontext
 from linkpulse.operators.numbering import number_rows
 
 # A URL: scheme, ':', then at least one character; no white space or control
-# characters anywhere.
-URL_PATTERN = r"^[A-Za-z][A-Za-z0-9+.\-]*:[^\s\p{Cntrl}]+\z"
+# characters anywhere, those outside ASCII included.
+URL_PATTERN = r"^[A-Za-z][A-Za-z0-9+.\-]*:[^\p{IsWhite_Space}\p{Cc}\x{FEFF}]+\z"
 # Schemes whose rest must be '//' and a non-empty host (after optional user info).
 HIER_SCHEMES = ["http", "https", "ftp", "ws", "wss"]
 HOST_PATTERN = r"^//([^/?#]*@[^/?#@:]|[^/?#@:][^/?#@]*([/?#]|$))"
@@ -291,7 +291,7 @@ WITH b AS (
   FROM b
 ), c AS (
   SELECT *,
-    coalesce(k_url = 'VARCHAR' AND regexp_full_match(url, '[A-Za-z][A-Za-z0-9+.\-]*:[^\s\x00-\x1f\x7f]+')
+    coalesce(k_url = 'VARCHAR' AND regexp_full_match(url, '[A-Za-z][A-Za-z0-9+.\-]*:[^\s\x00-\x1f\x7f-\x{9f}\pZ\x{feff}]+')
       AND (lower(split_part(url, ':', 1)) NOT IN ('http', 'https', 'ftp', 'ws', 'wss')
            OR regexp_matches(substr(url, strpos(url, ':') + 1), '^//([^/?#]*@[^/?#@:]|[^/?#@:][^/?#@]*([/?#]|$))')), false) AS url_ok,
     (k_code IS NULL OR coalesce(k_code = 'VARCHAR' AND regexp_full_match(code, '[A-Za-z0-9]{3,12}'), false)) AS code_ok,

@@ -4,12 +4,14 @@ Client address, private-traffic flag, geolocation, region choice, link lookup
 and outcome are column expressions plus equi-joins, so the same functions run
 over a batch log or a request stream joined to static snapshots.
 
-The serving regions are a small fixed dimension: they are read once (behind a
-row-count check) and inlined as literals, so ranking them needs no join.
+The serving regions are read once and become one literal, so ranking them needs no
+join. Every answer may list all regions, so their table has to fit into a row anyway.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,22 +21,13 @@ from linkpulse.functions.timefmt import iso_millis_text
 
 DEFAULT_REGION = "us-east"
 DEFAULT_NODE = "node-1"
-# Upper bound on a dimension that is inlined into the plan.
-MAX_INLINE_ROWS = 10_000
+REGIONS_TYPE = "array<struct<id:string,position:int,lat:double,lon:double,endpoint:string>>"
 
 # Values reported for private and unresolved addresses.
 PRIVATE_GEO = {"country": "Local", "country_code": "LO"}
 UNKNOWN_GEO = {"country": "Unknown", "country_code": "XX"}
 
 
-def small_dimension(df: DataFrame, max_rows: int = MAX_INLINE_ROWS) -> list:
-    """Rows of a small fixed dimension; refuses one larger than ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"dimension has more than {max_rows} rows; join it instead")
-    return rows
-
-
 def with_client_ips(requests: DataFrame) -> DataFrame:
     xff, real, cf = F.col("x_forwarded_for"), F.col("x_real_ip"), F.col("cf_connecting_ip")
     return requests.withColumns(
@@ -109,39 +102,30 @@ def geolocate_requests(requests: DataFrame, geo_ips: DataFrame) -> DataFrame:
     return geolocate(requests, geo_ips).select("request_id", *GEO_COLUMNS)
 
 
-def _regions_literal(regions: DataFrame) -> list:
-    rows = sorted(small_dimension(regions), key=lambda r: r["position"])
-    return rows
+def regions_literal(regions: DataFrame) -> Column:
+    """All regions in declaration order as one array literal."""
+    names = ["id", "position", "lat", "lon", "endpoint"]
+    rows = sorted((r.asDict() for r in regions.select(*names).collect()), key=lambda r: r["position"])
+    return F.from_json(F.lit(json.dumps(rows)), REGIONS_TYPE)
 
 
-def region_ranking(lat: Column, lon: Column, region_rows: list) -> Column:
+def region_ranking(lat: Column, lon: Column, regions: Column) -> Column:
     """All regions as (region_id, distance_km), nearest first, ties by declaration position."""
-    scored = F.array(
-        *[
-            F.struct(
-                round_half_up(haversine_km(lat, lon, F.lit(float(r["lat"])), F.lit(float(r["lon"])))).alias("distance_km"),
-                F.lit(int(r["position"])).alias("position"),
-                F.lit(r["id"]).alias("region_id"),
-            )
-            for r in region_rows
-        ]
-    )
-    return F.transform(
-        F.array_sort(scored),
-        lambda s: F.struct(s["region_id"].alias("region_id"), s["distance_km"].alias("distance_km")),
+    scored = F.transform(
+        regions,
+        lambda r: F.struct(
+            round_half_up(haversine_km(lat, lon, r["lat"], r["lon"])).alias("distance_km"), r["position"].alias("position"), r["id"].alias("region_id")
+        ),
     )
+    return F.transform(F.array_sort(scored), lambda s: F.struct(s["region_id"].alias("region_id"), s["distance_km"].alias("distance_km")))
 
 
 def nearest_region(geo_ips: DataFrame, regions: DataFrame) -> DataFrame:
-    """Every geolocated address with all regions ranked by distance and the nearest one."""
-    ranking = region_ranking(F.col("lat"), F.col("lon"), _regions_literal(regions))
+    """Every geolocated address with all regions ranked by distance and the nearest one, null without regions."""
+    ranking = region_ranking(F.col("lat"), F.col("lon"), regions_literal(regions))
     ranked = geo_ips.select("ip", ranking.alias("ranking"))
-    return ranked.select(
-        "ip",
-        F.col("ranking")[0]["region_id"].alias("region_id"),
-        F.col("ranking")[0]["distance_km"].alias("distance_km"),
-        "ranking",
-    )
+    nearest = F.get("ranking", F.lit(0))
+    return ranked.select("ip", nearest["region_id"].alias("region_id"), nearest["distance_km"].alias("distance_km"), "ranking")
 
 
 def route(geolocated: DataFrame, regions: DataFrame, country_regions: DataFrame, current_region: str = DEFAULT_REGION) -> DataFrame:
@@ -150,24 +134,16 @@ def route(geolocated: DataFrame, regions: DataFrame, country_regions: DataFrame,
     Private or unknown addresses stay local; mapped countries use the country
     map; only the rest pay for the distance ranking (``CASE`` is lazy).
     """
-    region_rows = _regions_literal(regions)
-    ids = [r["id"] for r in region_rows]
-    fallback = region_rows[0]["id"] if region_rows else None
+    declared = regions_literal(regions)
     by_country = country_regions.groupBy(F.col("country_code").alias("_mapped_country")).agg(F.min("region_id").alias("_mapped"))
-    endpoints = {r["id"]: r["endpoint"] for r in region_rows}
-
-    def lookup(table: dict, key: Column) -> Column:
-        if not table:
-            return F.lit(None).cast("string")
-        m = F.create_map(*[x for kv in table.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-        return F.try_element_at(m, key)
 
     mapped = F.col("_mapped")
-    nearest = region_ranking(F.col("lat"), F.col("lon"), region_rows)[0]
+    known = F.exists(declared, lambda r: r["id"] == mapped)
+    nearest = F.get(region_ranking(F.col("lat"), F.col("lon"), declared), F.lit(0))
     local = F.col("is_private") | (F.col("country_code") == "XX")
     region_id = (
         F.when(local, F.lit(current_region))
-        .when(mapped.isNotNull(), F.when(mapped.isin(ids), mapped).otherwise(F.lit(fallback)))
+        .when(mapped.isNotNull(), F.when(known, mapped).otherwise(F.get(declared, F.lit(0))["id"]))
         .otherwise(nearest["region_id"])
     )
     decision = F.when(local, F.lit("local")).when(mapped.isNotNull(), F.lit("country")).otherwise(F.lit("nearest"))
@@ -178,7 +154,7 @@ def route(geolocated: DataFrame, regions: DataFrame, country_regions: DataFrame,
     return out.withColumns(
         {
             "is_current": F.coalesce(F.col("region_id") == F.lit(current_region), F.lit(False)),
-            "endpoint": lookup(endpoints, F.col("region_id")),
+            "endpoint": F.get(F.filter(declared, lambda r: r["id"] == F.col("region_id")), F.lit(0))["endpoint"],
         }
     ).drop("_mapped_country", "_mapped")
 
@@ -199,8 +175,8 @@ def probe_routing(
     """
     address = netaddr.probe_ip(F.lit(ip).cast("string"), F.col("x_forwarded_for"))
     routed = route(geolocate(requests, geo_ips, address), regions, country_regions, current_region)
-    rows = _regions_literal(regions)
-    declared = F.array(*[F.struct(F.lit(r["id"]).alias("region_id"), F.lit(0).alias("distance_km")) for r in rows])
+    rows = regions_literal(regions)
+    declared = F.transform(rows, lambda r: F.struct(r["id"].alias("region_id"), F.lit(0).alias("distance_km")))
     by_distance = region_ranking(F.col("lat"), F.col("lon"), rows)
     listed = "array<struct<region_id:string,distance_km:int>>"
     return routed.select(

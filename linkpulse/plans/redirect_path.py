@@ -15,6 +15,7 @@ from linkpulse.operators import quota, traffic
 from linkpulse.operators.clicks import decode_click_events, enrich_clicks
 from linkpulse.plans import reports
 from linkpulse.sources import stores
+from linkpulse.sources.tables import read_store
 
 OUTCOME_COLUMNS = ["request_id", "status", "location", "retry_after"]
 
@@ -88,9 +89,8 @@ def request_log_report(spark: SparkSession, events_path: str, facts_path: str, l
     The published records are consumed like the live topic: decoded, enriched
     and appended to a fact store at ``facts_path``; the report reads that store.
     """
-    records = spark.read.schema(
-        schemas.StructType([schemas.CLICK_MESSAGES["key"], schemas.CLICK_MESSAGES["value"], schemas.CLICK_MESSAGES["headers"]])
-    ).parquet(events_path)
+    # Reports do not depend on the order of clicks.
+    records = read_store(spark, events_path, stores.PUBLISHED_RECORDS).select("key", "value", "headers")
     stores.write_click_facts(enrich_clicks(decode_click_events(records_as_messages(records))), facts_path)
     return reports.link_report(links, stores.read_click_facts(spark, facts_path), hours)
 

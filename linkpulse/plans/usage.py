@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkpulse.operators import quota
 
-AVAILABILITY_TARGET = 0.999
+ERROR_BUDGET = 0.001  # the share of requests that may fail
 
 
 def campaign_of(url: Column) -> Column:
@@ -104,7 +104,7 @@ def service_level_report(requests: DataFrame, responses: DataFrame) -> DataFrame
     ratio = F.col("errors") / F.col("requests")
     return grouped.select(
         "hour", "route", "source", "requests", "unanswered", "errors",
-        ratio.alias("error_ratio"), (ratio / F.lit(1 - AVAILABILITY_TARGET)).alias("burn_rate"),
+        ratio.alias("error_ratio"), (ratio / F.lit(ERROR_BUDGET)).alias("burn_rate"),
         *[F.col("p")[i].alias(name) for i, name in enumerate(["p50_ms", "p90_ms", "p99_ms"])], "max_ms",
     )
 

@@ -39,6 +39,9 @@ STREAMED_ROLLUP = schemas.StructType([*schemas.MINUTE_ROLLUP.fields, _BATCH])
 MONTH_ROLLUP = schemas.StructType([*schemas.MINUTE_ROLLUP.fields, schemas.StructField("click_month", schemas.IntegerType())])
 PUBLISHED = "generation long, months array<struct<click_month: int, versions: array<string>, absorbed: long>>"
 
+TOPIC_PARTITIONS = 12
+PUBLISHED_RECORDS = schemas.StructType([*[schemas.CLICK_MESSAGES[c] for c in ("partition", "offset", "key", "value", "headers")], _BATCH])
+
 # The versions of a month, and the last micro-batch whose rows are in them.
 Month = tuple[list[str], int]
 UNPUBLISHED: Month = ([], -1)
@@ -264,24 +267,32 @@ def click_records(events: DataFrame, order: list | None = None) -> DataFrame:
     )
 
 
-def write_click_records(records: DataFrame, path: str, order_cols: list, compression: str = "zstd") -> None:
-    """Write topic records to a compressed Parquet file sink, per-key order kept.
+def write_click_records(records: DataFrame, path: str, order_cols: list, batch_id: int | None = None, compression: str = "zstd") -> None:
+    """Write topic records to a compressed Parquet sink, each with its place in the topic.
 
-    A range partitioner on (key, time) keeps each key's records contiguous and
-    in time order across files, while a hot key still spreads over several files.
+    ``partition`` follows from the key, and ``offset`` grows with ``order_cols`` within
+    it. The records of a hot key may thus fill several files and still be read in order
+    (see ``read_published_records``). A stream gives its ``batch_id``: a retried batch
+    replaces its own records.
     """
-    n = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col("key")] + [F.col(c) for c in order_cols]
+    order = ["partition", *order_cols]
     (
-        records.repartitionByRange(n, *cols)
-        .sortWithinPartitions(*cols)
-        .select("key", "value", "headers")
-        .write.mode("errorifexists")
+        records.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(TOPIC_PARTITIONS)).cast("int"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("offset", F.monotonically_increasing_id())
+        .select("partition", "offset", "key", "value", "headers")
+        .write.mode("errorifexists" if batch_id is None else "overwrite")
         .option("compression", compression)
-        .parquet(path)
+        .parquet(f"{path}/batch_id={batch_id or 0}")
     )
 
 
+def read_published_records(spark: SparkSession, path: str) -> DataFrame:
+    """Published topic records, each key's in the order in which they were produced."""
+    return read_store(spark, path, PUBLISHED_RECORDS).orderBy("partition", "batch_id", "offset").select("key", "value", "headers")
+
+
 def publish_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str = "click-events") -> None:
     """Publish records to a Kafka topic (needs the Spark Kafka connector on the classpath)."""
     (

@@ -33,8 +33,8 @@ def click_record_publisher(path: str, links, geo_ips, regions, country_regions,
     """A callback that turns admitted requests into click records for served redirects.
 
     Records of one micro-batch go under their own ``batch_id`` folder
-    (overwritten on retry), sorted by key then request time, so records of the
-    same link keep their time order within and across batches.
+    (overwritten on retry). Read by their place in the topic, records of the same
+    link keep their time order within and across batches.
     """
     from pyspark.sql import functions as F
 
@@ -46,13 +46,6 @@ def click_record_publisher(path: str, links, geo_ips, regions, country_regions,
         )
         events = served.select("request_id", "requested_at", *traffic.click_event_columns(served, node_id, current_region))
         records = stores.click_records(events, ["requested_at", "request_id"])
-        (
-            records.repartitionByRange("key", "requested_at", "request_id")
-            .sortWithinPartitions("key", "requested_at", "request_id")
-            .drop("requested_at", "request_id")
-            .write.mode("overwrite")
-            .option("compression", "zstd")
-            .parquet(f"{path}/batch_id={int(batch_id)}")
-        )
+        stores.write_click_records(records, path, ["requested_at", "request_id"], batch_id)
 
     return publish

@@ -71,11 +71,11 @@ def _nodes(spark, rows):
 def test_ring_owners_and_movement(spark):
     nodes = _nodes(spark, [(f"node-{i}", "x", "active") for i in (1, 2, 3)])
     keys = spark.createDataFrame(
-        [(1, "thrissur"), (2, "4c92"), (3, "node-1:vnode:0"), (4, "k11")], "id long, short_code string"
+        [(1, "harbour7"), (2, "4c92"), (3, "node-1:vnode:0"), (4, "k11")], "id long, short_code string"
     )
     owners = {r["short_code"]: (r["key_hash"], r["node_id"]) for r in shards.assign_shards(keys, nodes).collect()}
     assert owners == {
-        "thrissur": (1875634900, "node-2"),
+        "harbour7": (3890245510, "node-3"),
         "4c92": (25808159, "node-1"),
         "node-1:vnode:0": (3547857235, "node-1"),
         "k11": (4284361790, "node-1"),
@@ -84,7 +84,7 @@ def test_ring_owners_and_movement(spark):
     by_key = {}
     for r in reps:
         by_key.setdefault(r["short_code"], []).append(r["node_id"])
-    assert by_key["thrissur"] == ["node-2", "node-3", "node-1"]
+    assert by_key["harbour7"] == ["node-3", "node-2", "node-1"]
     assert by_key["4c92"] == ["node-1", "node-2", "node-3"]
     assert by_key["k11"] == ["node-1", "node-2", "node-3"]
     # More replicas than nodes returns every node once.
