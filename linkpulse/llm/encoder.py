@@ -60,16 +60,19 @@ class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer into little-endian uint32 bytes.
 
     ``definition`` is the tokenizer's JSON text. Strings of special tokens in a
-    text are ordinary text. The memo is emptied when it holds ``limit`` words,
-    so memory stays bounded on any input.
+    text become these tokens, as by default in the tokenizers library, or with
+    ``plain_specials`` are ordinary text. The memo is emptied when it holds ``limit``
+    words, so memory stays bounded on any input.
     """
 
-    def __init__(self, definition: str, limit: int = 600_000) -> None:
+    def __init__(self, definition: str, limit: int = 600_000, plain_specials: bool = False) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_specials
+        specials = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.specials = re.compile("|".join(specials)) if specials and not plain_specials else None
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         # Vocabularies with word ends drop white space and case; the others keep both.
@@ -110,6 +113,8 @@ class TextEncoder:
         """Ids of the whole text; equal to ``encode_whole`` for every text."""
         if not text:
             return b""
+        if self.specials and self.specials.search(text):
+            return self.encode_whole(text)
         first, *words = text.split(" ")
         try:
             if first and first[-1].isspace():
@@ -127,13 +132,13 @@ class TextEncoder:
         return self.encode_whole(piece)
 
 
-_ENCODERS: dict[int, TextEncoder] = {}
+_ENCODERS: dict[tuple[int, bool], TextEncoder] = {}
 
 
-def shared_encoder(definition: str) -> TextEncoder:
+def shared_encoder(definition: str, plain_specials: bool = False) -> TextEncoder:
     """This process's encoder for a tokenizer, kept between tasks with its memo."""
-    key = hash(definition)
+    key = hash(definition), plain_specials
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = TextEncoder(definition)
+        _ENCODERS[key] = TextEncoder(definition, plain_specials=plain_specials)
     return _ENCODERS[key]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,16 +110,21 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def private_documents(spark: SparkSession, folder: str, key: str = "linkpulse") -> DataFrame:
+def private_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """All documents with personal data replaced by surrogates.
 
-    ``key`` should be a secret of the owner. Should two entities ever share a
-    surrogate, the key is extended until none do.
+    ``key``, by default the environment variable SURROGATE_KEY, is a secret of the
+    owner: it gives the same surrogates in every run, and whoever has it can undo them.
+    Without one, a random key is drawn and forgotten. Should two entities ever share a
+    surrogate, the key is extended, a few times at most.
     """
     docs = read(spark, folder, "documents")
-    while not surrogates.shared_surrogates(docs, key).isEmpty():
+    key = key or os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
+    for _ in range(5):
+        if surrogates.shared_surrogates(docs, key).isEmpty():
+            return surrogates.replace_entities(docs, key, keep=["doc_id"])
         key += "+"
-    return surrogates.replace_entities(docs, key, keep=["doc_id"])
+    raise RuntimeError("some entities share a surrogate under every key that was tried")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

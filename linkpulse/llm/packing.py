@@ -98,6 +98,7 @@ def pack_documents(
     capacity: int = 2048,
     id_col: str = "doc_id",
     text_col: str = "text",
+    plain_specials: bool = False,
 ) -> DataFrame:
     """Every document's ids, closed by ``end_id``, laid out in sequences.
 
@@ -105,7 +106,8 @@ def pack_documents(
     ``start`` (the document's ids before it), ``length``, ``doc_tokens``,
     ``sequence_id``, ``offset`` in the sequence and the piece's ``ids``
     (little-endian uint32). A null text counts as empty and has only the end
-    id. Rows with a repeated or null id are packed like any others.
+    id. Strings of special tokens in a text become these tokens, or ordinary text with
+    ``plain_specials``. Rows with a repeated or null id are packed like any others.
     """
     if capacity < 1 or capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
@@ -113,7 +115,7 @@ def pack_documents(
     tokenizer = docs.sparkSession.sparkContext.broadcast(definition)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer.value)
+        encoder = shared_encoder(tokenizer.value, plain_specials)
         packer = HarmonicPacker(capacity)
         sequence_id = TaskContext.get().partitionId() << _TASK_SHIFT
 

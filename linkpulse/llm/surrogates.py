@@ -20,7 +20,7 @@ import hashlib
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable
-from itertools import count
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,9 +49,12 @@ _PHONE = "|".join([
 # Country codes are told apart by their first digits; a trunk zero in brackets is not dialled after them.
 _COUNTRY = r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?: ?\(0\))?)?"
 
+# Part of a host name or, with other marks, of an address; a letter or digit must be in it.
+_LABEL = r"-*+[\p{L}\p{Nd}][\p{L}\p{Nd}-]*+"
+
 # In the order in which they are tried at one place of a text.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    "email": rf"(?<![\p{{L}}\p{{N}}._%+-])[._%+-]*+[\p{{L}}\p{{Nd}}][\p{{L}}\p{{Nd}}._%+-]*+@{_LABEL}(?:\.{_LABEL})+",
     "ip": r"(?=\d)(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{N}]|\.\d)",
     "card": r"(?=\d)(?<![\p{N}+])\d{4}([ -]?)\d{4}\1\d{4}\1\d{2,7}(?!\p{N})",
     "phone": rf"(?=[+(\d])(?<![\p{{L}}\p{{N}}])(?:{_PHONE})(?!\p{{N}})",
@@ -109,6 +112,8 @@ def _other_letters() -> tuple[list[str], list[range]]:
 
 
 _OTHERS, _RUNS = _other_letters()
+_KNOWN = [letters for letters in CLASSES + _OTHERS if letters]
+_STARTS = [0, *accumulate(map(len, _KNOWN))]
 
 
 def _number(key: str, *seen: Column) -> Column:
@@ -122,16 +127,16 @@ def _numbers(values: Iterable[int]) -> Column:
 
 def _shift(symbol: Column, by: Column) -> Column:
     """The character ``by`` places further in the class of ``symbol``; marks stay."""
-    out = F.when(F.lit("@.-_+% ").contains(symbol), symbol)
-    for letters in CLASSES + _OTHERS:
-        at = F.instr(F.lit(letters), symbol) - 1
-        moved = F.substring(F.lit(letters), F.pmod(at + by, F.lit(len(letters))).cast("int") + 1, F.lit(1))
-        out = out.when(F.lit(letters).contains(symbol), moved)
+    # One lookup for all classes, as this is part of the query plan many times over.
+    at = F.instr(F.lit("".join(_KNOWN)), symbol) - 1
+    start = F.get(_numbers(n for n, letters in zip(_STARTS, _KNOWN) for _ in letters), at)
+    size = F.get(_numbers(len(letters) for letters in _KNOWN for _ in letters), at)
+    known = F.substring(F.lit("".join(_KNOWN)), (start + F.pmod(at - start + by, size)).cast("int") + 1, F.lit(1))
     code = F.ascii(symbol)
-    run = F.size(F.filter(_numbers(r.start for r in _RUNS), lambda start: start <= code)) - 1
-    start, size = F.get(_numbers(r.start for r in _RUNS), run), F.get(_numbers(map(len, _RUNS)), run)
-    moved = F.decode(F.unhex(F.lpad(F.hex(start + F.pmod(code - start + by, size)), 8, "0")), "UTF-32")
-    return out.when(code < start + size, moved).otherwise(symbol)
+    run = F.size(F.filter(_numbers(r.start for r in _RUNS), lambda first: first <= code)) - 1
+    first, length = F.get(_numbers(r.start for r in _RUNS), run), F.get(_numbers(map(len, _RUNS)), run)
+    other = F.decode(F.unhex(F.lpad(F.hex(first + F.pmod(code - first + by, length)), 8, "0")), "UTF-32")
+    return F.when(F.lit("@.-_+% ").contains(symbol), symbol).when(at >= 0, known).when(code < first + length, other).otherwise(symbol)
 
 
 def _offset(key: str) -> int:
@@ -169,31 +174,30 @@ def _cipher(key: str, symbols: Column, step) -> Column:
 
 def surrogate(entity: Column, key: str) -> Column:
     """The surrogate of one entity, found by ``ANY_ENTITY``; names are given word by word."""
-    letters = lambda text: F.split(text, "")
+    is_email, is_number = entity.contains("@"), entity.rlike(r"\d")
     octet = lambda s, by: F.pmod(s.cast("bigint") + by, F.lit(256)).cast("string")
     ip = F.array_join(_cipher(key, F.split(entity, r"\."), octet), ".")
-    # Addresses are the same in any case.
-    email = F.array_join(_cipher(key, letters(F.lower(entity)), _shift), "")
     # A country code stays, and the number is the same however it is punctuated.
     country = F.regexp_extract(entity, _COUNTRY, 0)
     local = F.substring(entity, F.length(country) + 1, F.length(entity))
-    digits = _cipher(key, letters(F.regexp_replace(local, r"\D", "")), _shift)
-    spread = F.aggregate(
-        letters(local),
-        F.struct(F.lit("").alias("text"), F.lit(0).alias("used")),
-        lambda done, s: F.when(
-            s.rlike(r"^\d$"), F.struct(F.concat(done["text"], F.get(digits, done["used"])).alias("text"), (done["used"] + 1).alias("used"))
-        ).otherwise(F.struct(F.concat(done["text"], s).alias("text"), done["used"].alias("used"))),
-        lambda done: done["text"],
-    )
-    # The ending of a name stays.
-    name = F.concat(F.array_join(_cipher(key, letters(F.substring(entity, F.lit(1), F.length(entity) - 1)), _shift), ""), F.right(entity, F.lit(1)))
-    return (
-        F.when(entity.contains("@"), email)
-        .when(entity.rlike(_IS_IP), ip)
-        .when(entity.rlike(r"\d"), F.concat(country, spread))
-        .otherwise(name)
-    )
+    # Addresses are the same in any case; the ending of a name stays.
+    plain = F.when(is_email, F.lower(entity)).when(is_number, F.regexp_replace(local, r"\D", ""))
+    symbols = F.split(plain.otherwise(F.substring(entity, F.lit(1), F.length(entity) - 1)), "")
+
+    def written(new: Column) -> Column:
+        spread = F.aggregate(
+            F.split(local, ""),
+            F.struct(F.lit("").alias("text"), F.lit(0).alias("used")),
+            lambda done, s: F.when(
+                s.rlike(r"^\d$"), F.struct(F.concat(done["text"], F.get(new, done["used"])).alias("text"), (done["used"] + 1).alias("used"))
+            ).otherwise(F.struct(F.concat(done["text"], s).alias("text"), done["used"].alias("used"))),
+            lambda done: done["text"],
+        )
+        name = F.concat(F.array_join(new, ""), F.right(entity, F.lit(1)))
+        return F.when(is_email, F.array_join(new, "")).when(is_number, F.concat(country, spread)).otherwise(name)
+
+    # Bound by a function, so that the cipher runs once.
+    return F.when(entity.rlike(_IS_IP), ip).otherwise(F.get(F.transform(F.array(_cipher(key, symbols, _shift)), written), F.lit(0)))
 
 
 def _found(text: Column) -> Column:
@@ -237,7 +241,8 @@ def replace_entities(docs: DataFrame, key: str, keep: list[str], text_col: str =
     exists, as it has the same form; the real one is itself replaced wherever
     it occurs.
     """
-    rows = docs.select(*[F.col(c) for c in keep if c != text_col], F.col(text_col).alias("_text"), _found(F.col(text_col)).alias("_found"))
+    kept = [c for c in keep if c != text_col]
+    rows = docs.select(F.struct(*kept, F.lit(0)).alias("_kept"), F.col(text_col).alias("_text"), _found(F.col(text_col)).alias("_found"))
     rows = rows.withColumn("_names", _name_words(F.col("_found")))
     named = F.size("_names") > 0
     rows = rows.withColumn("_places", F.when(named, F.regexp_extract_all("_text", F.lit(_ENTITY_OR_WORD), F.lit(0))).otherwise(F.col("_found")))
@@ -247,8 +252,7 @@ def replace_entities(docs: DataFrame, key: str, keep: list[str], text_col: str =
     woven = F.array_join(F.zip_with(between, new, lambda before, e: F.concat(before, e)), "")
     # A name after a title is one place, however many words it has.
     untitled = F.when(named, F.size(F.filter("_places", lambda e: F.array_contains("_names", e))) - F.size("_names")).otherwise(0)
-    return rows.select(
-        *[c for c in keep if c != text_col],
-        F.when(F.size("_found") > 0, woven).otherwise(F.col("_text")).alias("text"),
-        F.greatest(F.size("_found") + untitled, F.lit(0)).alias("n_entities"),
-    )
+    text = F.when(F.size("_found") > 0, woven).otherwise(F.col("_text"))
+    n_entities = F.greatest(F.size("_found") + untitled, F.lit(0))
+    done = rows.select("_kept", text.alias("text"), n_entities.alias("n_entities"))
+    return done.select(*[F.col("_kept")[c].alias(c) for c in kept], "text", "n_entities")

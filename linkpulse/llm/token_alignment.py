@@ -45,7 +45,7 @@ class TokenPair:
     def __init__(self, a_definition: str, b_model: bytes) -> None:
         import sentencepiece
 
-        self.a = shared_encoder(a_definition)
+        self.a = shared_encoder(a_definition, plain_specials=True)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=b_model)
         self.memo: dict[str, bytes] = {}
         byte_of = {letter: byte for byte, letter in self.a.letters.items()}

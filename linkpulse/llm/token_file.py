@@ -57,18 +57,20 @@ def write_token_file(
     end_id: int,
     id_col: str = "doc_id",
     text_col: str = "text",
+    plain_specials: bool = False,
 ) -> None:
     """Encode every text, close it with ``end_id`` and write all ids to ``path``.
 
     ``definition`` is the JSON text of the tokenizer. Documents are written in
     ascending ``id_col`` order, null ids first and repeated ids ordered by text.
-    A null text counts as empty and has only the end id.
+    A null text counts as empty and has only the end id. Strings of special tokens in a
+    text become these tokens, or ordinary text with ``plain_specials``.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
     tokenizer = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer.value)
+        encoder = shared_encoder(tokenizer.value, plain_specials)
         part = TaskContext.get().partitionId()
         first, n, held, ids, sizes = 0, 0, [], [], []
 

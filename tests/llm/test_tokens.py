@@ -22,18 +22,25 @@ ROWS = [
     (7, "naïve  café\n\n\tdon't 42 漢字 ʼ!", "b", "x", 1),
     (None, "no id", "b", "x", 1),
     (9, "x" * 30_000, "a", "x", 1),
+    (11, "one <|endoftext|> two<|startoftext|>.", "a", "x", 1),
 ]
 
 
 def whole_ids(name, text, end):
     t = Tokenizer.from_str(tokenizer_definition(None, name))
-    t.encode_special_tokens = True
     return np.array([*t.encode(text or "", add_special_tokens=False).ids, end], dtype="<u4").tobytes()
 
 
+def test_special_strings_can_be_plain_text():
+    definition = tokenizer_definition(None, "byte_bpe_50k.json")
+    special, plain = (np.frombuffer(TextEncoder(definition, plain_specials=p).encode("a <|endoftext|>"), "<u4") for p in (False, True))
+    assert special[-1] == 50256 and 50256 not in plain
+
+
+@pytest.mark.parametrize("plain", [True, False])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_pieces_encode_like_the_whole_text(name):
-    encoder = TextEncoder(tokenizer_definition(None, name), limit=500)
+def test_pieces_encode_like_the_whole_text(name, plain):
+    encoder = TextEncoder(tokenizer_definition(None, name), limit=500, plain_specials=plain)
     rng = random.Random(4)
     letters = "\n\n..,!Ab|&é \t\r\x1c\x85\xa0 ab'sS1É!́ſΣİ×漢<|>     "
     for _ in range(20_000):
