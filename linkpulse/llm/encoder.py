@@ -38,18 +38,26 @@ def _byte_letters() -> dict[int, str]:
 
 
 class WordMemo(dict):
-    """Maps a word (without the space before it) to the id bytes of space + word."""
+    """Maps a word (without the space before it) to the id bytes of space + word.
+
+    When half of ``limit`` is reached, the words held become the older half, which
+    replaces the one before it; older words that occur again move up.
+    """
 
     def __init__(self, encoder: "TextEncoder", limit: int) -> None:
         super().__init__()
         self.encoder = encoder
         self.limit = limit
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[-1].isspace():
-            raise _SpacesMeet
-        ids = self.encoder.encode_word(word)
-        if len(self) >= self.limit:
+        ids = self.older.get(word)
+        if ids is None:
+            if not word or word[-1].isspace():
+                raise _SpacesMeet
+            ids = self.encoder.encode_word(word)
+        if len(self) >= self.limit // 2:
+            self.older = dict(self)
             self.clear()
         if len(word) <= 64:
             self[word] = ids
@@ -61,8 +69,8 @@ class TextEncoder:
 
     ``definition`` is the tokenizer's JSON text. Strings of special tokens in a
     text become these tokens, as by default in the tokenizers library, or with
-    ``plain_specials`` are ordinary text. The memo is emptied when it holds ``limit``
-    words, so memory stays bounded on any input.
+    ``plain_specials`` are ordinary text. At most ``limit`` words are remembered, so
+    memory stays bounded on any input.
     """
 
     def __init__(self, definition: str, limit: int = 600_000, plain_specials: bool = False) -> None:
@@ -88,6 +96,9 @@ class TextEncoder:
 
     def encode_word(self, word: str) -> bytes:
         """Ids of a space followed by ``word``."""
+        if word.isascii() and word.isalpha():
+            part = self.lead + (word.lower() if self.drops_space else word)
+            return b"".join([self.id_bytes[t.id] for t in self.model.tokenize(part)])
         stem = word[:-1] if word[-1] in ".," else word
         if stem.isascii() and stem.isalpha():
             parts = [stem] if stem is word else [stem, word[-1]]
