@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse import schemas
-from linkpulse.operators import analytics, audience, clicks, codes, forecast, lost_traffic as lost, quota, registry, shards, traffic
+from linkpulse.operators import analytics, audience, clicks, codes, forecast, key_use, lost_traffic as lost, quota, registry, shards, traffic
 from linkpulse.plans import redirect_path, reports, usage
 from linkpulse.session import configure, new_work_dir
 from linkpulse.sources import stores, tables
@@ -21,7 +21,7 @@ from linkpulse.streaming import ingest, redirects
 from linkpulse.streaming import quota as stream_quota
 from linkpulse.streaming.sources import read_click_stream as _click_stream_view
 from linkpulse.streaming.sources import table_stream
-from linkpulse.timeutil import month_of, resolve_as_of
+from linkpulse.timeutil import MICROS_PER_HOUR, month_of, resolve_as_of, ts_literal
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -617,3 +617,27 @@ def backfill_locations(spark: SparkSession, root: str) -> DataFrame:
 def forecast_region_load(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Each region's expected clicks per hour for a week, beside what happened."""
     return forecast.forecast_region_load(_t(spark, root, "click_facts"), as_of)
+
+
+def find_leaked_keys(spark: SparkSession, root: str, min_km: int = 500, max_kmh: float = 1000.0) -> DataFrame:
+    """Accounts whose API key was used from places too far apart for the time between."""
+    return key_use.find_leaked_keys(*[_t(spark, root, n) for n in ("users", "requests", "geo_ips")], min_km, max_kmh)
+
+
+def reconcile_clicks(spark: SparkSession, root: str, current_region: str = "us-east") -> DataFrame:
+    """Per link and hour, served redirects whose click is missing on the topic, and surplus clicks."""
+    outcomes = redirect_path.redirect_outcomes(*_redirect_inputs(spark, root), current_region=current_region)
+    return redirect_path.reconcile_clicks(outcomes, _t(spark, root, "requests"), _topic_facts(spark, root), current_region)
+
+
+def active_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitors per country over the last day, week and four weeks, day by day.
+
+    The history is summarised first, then its last day as a new one.
+    """
+    facts = _t(spark, root, "click_facts")
+    store = new_work_dir(spark, "visitor_days")
+    last_day = resolve_as_of(None, facts) // (24 * MICROS_PER_HOUR) * (24 * MICROS_PER_HOUR)
+    audience.store_visitor_days(facts.where(F.col("clicked_at") < ts_literal(last_day)), store)
+    audience.store_visitor_days(facts, store)
+    return audience.active_visitors(tables.read_store(spark, store, audience.VISITOR_DAYS))

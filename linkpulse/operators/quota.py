@@ -27,6 +27,7 @@ from pyspark.sql.types import (
 )
 
 from linkpulse.operators.traffic import with_client_ips
+from linkpulse.session import checkpoint_root
 
 # The fold runs in Python workers; shipping this module by value means executors
 # need no installed copy of the library.
@@ -350,6 +351,9 @@ def apply_quota_policy(
         ),
         "request_id",
     )
+    # Used twice below: written once, so that the general fold runs once.
+    checkpoint_root(requests.sparkSession)
+    decided = decided.checkpoint()
     creates = decided.where((F.col("route") == "shorten") & F.col("g_allowed")).withColumn(
         "create_key", F.concat(F.lit("shorten:"), F.col("quota_ip"))
     )

@@ -68,6 +68,27 @@ def redirect_status_counts(outcomes: DataFrame) -> DataFrame:
     return counted.select("hour", "status", "requests", (F.col("requests") / total).cast("double").alias("share"))
 
 
+def reconcile_clicks(outcomes: DataFrame, requests: DataFrame, published: DataFrame, region: str = traffic.DEFAULT_REGION) -> DataFrame:
+    """Links and hours in which served redirects and the clicks on the topic differ in number.
+
+    ``outcomes`` are those of ``redirect_outcomes``, ``published`` the topic's enriched
+    clicks, of which those of ``region`` count. Only the hours that ``requests`` covers are
+    compared. Both sides are counted before they meet.
+    """
+
+    def counted(rows: DataFrame, code: str, at: str, name: str) -> DataFrame:
+        return rows.groupBy(F.col(code).alias("short_code"), F.date_trunc("hour", at).alias("hour")).agg(F.count(F.lit(1)).alias(name))
+
+    served = counted(outcomes.where("status = 301"), "shortCode", "requested_at", "served")
+    found = counted(published.where(F.col("region_id") == region), "short_code", "clicked_at", "published")
+    first, last = requests.agg(*[F.unix_micros(F.date_trunc("hour", f("requested_at"))) for f in (F.min, F.max)]).first()
+    both = served.join(found, ["short_code", "hour"], "full").fillna(0, ["served", "published"])
+    lost = F.col("served") - F.col("published")
+    return both.where((lost != 0) & F.unix_micros("hour").between(first, last)).select(
+        "short_code", "hour", "served", "published", F.greatest(lost, F.lit(0)).alias("missing"), F.greatest(-lost, F.lit(0)).alias("surplus")
+    )
+
+
 def records_as_messages(records: DataFrame) -> DataFrame:
     """Click records shaped like topic messages, so the topic decoder can read them."""
     produced = F.get(F.filter("headers", lambda h: h["key"] == "produced-at"), 0)["value"].cast("string")

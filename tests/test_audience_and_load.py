@@ -55,6 +55,38 @@ def test_audience_counts_people(spark):
     assert again == {(i, c, n + (c == "a"), *rest) for i, c, n, *rest in expected}
 
 
+def test_active_visitors_follow_exact_counts(spark, sf001):
+    found = {(r.country, r.day): tuple(r)[2:] for r in jobs.active_visitors(spark, sf001).collect()}
+    clicks = spark.read.parquet(f"{sf001}/click_facts.parquet").where("device_type <> 'bot'")
+    people, n = {}, {}
+    for country, day, *who in clicks.select("country", F.to_date("clicked_at"), "ip_address", "user_agent").collect():
+        people.setdefault(country, {}).setdefault(day, set()).add(tuple(who))
+        n[country, day] = n.get((country, day), 0) + 1
+    last, expected = max(day for _, day in n), {}
+    for country, days in people.items():
+        day = min(days)
+        while day <= last:
+            spans = [len(set().union(*(days.get(day - dt.timedelta(days=a), ()) for a in range(span)))) for span in (1, 7, 28)]
+            if spans[2]:
+                expected[country, day] = (n.get((country, day), 0), *spans)
+            day += dt.timedelta(days=1)
+    assert found.keys() == expected.keys()
+    for key, (total, *spans) in expected.items():
+        assert found[key][0] == total
+        assert all(abs(got - exact) <= (max(1, 0.05 * exact) if exact else 0) for got, exact in zip(found[key][1:], spans))
+
+
+def test_a_new_visitor_day_reads_no_old_clicks(spark):
+    store = new_work_dir(spark, "visitor-days-test")
+    later = DAY + dt.timedelta(days=1)
+    audience.store_visitor_days(facts(spark, [{}, {}]), store)
+    # What is no longer among the old clicks stays counted.
+    audience.store_visitor_days(facts(spark, [{"user_agent": "late"}, {"clicked_at": later}]), store)
+    found = audience.active_visitors(spark.read.parquet(store)).orderBy("day").collect()
+    assert [tuple(r)[2:] for r in found] == [(2, 1, 1, 1), (1, 1, 1, 1)]
+    audience.store_visitor_days(facts(spark, []), new_work_dir(spark, "visitor-days-test"))
+
+
 def test_reasons_referers_and_suggestions_of_lost_traffic(spark):
     past, future = DAY - dt.timedelta(days=1), DAY + dt.timedelta(days=1)
     links = spark.createDataFrame(
