@@ -1,10 +1,11 @@
 """Sliding-log request quotas, decided exactly in request order per key.
 
 Each decision depends on earlier decisions (a denied request is not
-remembered), so a windowed count is wrong. Rows are hash-partitioned by quota
-key and sorted by ``(key, requested_at, request_id)``; a pass over each
-partition's Arrow batches decides keys that stay within their limit all at once
-and walks only the others, keeping at most ``limit`` admitted timestamps as state. No key ever has to fit in memory.
+remembered), so a windowed count is wrong. Keys are cut into stretches that can be
+decided on their own (``cut_keys``), also where a key never pauses. Each stretch is
+sorted by ``(requested_at, request_id)``; a pass over each partition's Arrow batches
+decides stretches that stay within their limit all at once and walks only the others,
+keeping at most ``limit`` admitted timestamps as state. No key ever has to fit in memory.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from linkpulse.session import checkpoint_root
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_WINDOW_MS = 60_000
+BLOCK_WINDOWS = 16  # keys are cut at multiples of this many windows
 IP_LIMIT = 100
 USER_LIMIT = 1000
 CREATE_LIMIT = 20
@@ -52,10 +54,6 @@ DECISION_SCHEMA = StructType(
 )
 
 
-STATE_SCHEMA = StructType(
-    [StructField("quota_key", StringType()), StructField("admitted_t", LongType())]
-)
-
 FOLD_SCHEMA = StructType(list(DECISION_SCHEMA.fields) + [StructField("admitted_t", LongType())])
 
 
@@ -104,18 +102,17 @@ def decide_rows(group, t, asks, limit, window_ms: int):
 def fold_sliding_log(batches, window_ms: int, keep_after=None):
     """Decide sorted rows one key at a time.
 
-    Input rows: ``quota_key, kind, t, request_id, limit`` (plus ``_group`` when
-    keys were cut into segments), each key or segment contiguous and in time
-    order, carried times first. ``kind`` 0 rows are admitted times carried in
-    from earlier micro-batches; ``kind`` 1 rows are requests to decide. A request
-    without a time counts as made in 1970. With ``keep_after`` set, each key's
+    Input rows: ``_group, quota_key, kind, t, request_id, limit``, each group
+    contiguous and in time order. ``kind`` 0 rows are admitted times carried in
+    from earlier micro-batches; ``kind`` 1 rows are requests to decide; ``kind`` 2
+    rows are admitted requests that another group decides. With ``keep_after`` set, each key's
     admitted times later than it are emitted again as state rows
     (``request_id`` null) for the next micro-batch; older ones can no longer
     matter and are dropped, so idle keys expire.
     """
 
     def state(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows[rows["t"] > keep_after]
+        rows = rows[(rows["t"] > keep_after) & (rows["kind"] != 2)]
         return pd.DataFrame({"quota_key": rows["quota_key"], "admitted_t": rows["t"]}).reindex(columns=FOLD_SCHEMA.fieldNames())
 
     held = None  # what the last group of a batch has admitted in its last window
@@ -123,9 +120,9 @@ def fold_sliding_log(batches, window_ms: int, keep_after=None):
         if pdf.empty:
             continue
         rows = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
-        rows = rows.assign(t=rows["t"].fillna(0).astype("int64"), limit=rows["limit"].fillna(0).astype("int64"))
+        rows = rows.assign(limit=rows["limit"].fillna(0).astype("int64"))
         t, limit, asks = rows["t"].to_numpy(), rows["limit"].to_numpy(), rows["kind"].to_numpy() == 1
-        group = rows["_group" if "_group" in rows else "quota_key"].to_numpy()
+        group = rows["_group"].to_numpy()
         admitted, earlier, oldest, last = decide_rows(group, t, asks, limit, window_ms)
         reset_at = oldest + window_ms
         decided = pd.DataFrame(
@@ -144,16 +141,62 @@ def fold_sliding_log(batches, window_ms: int, keep_after=None):
         yield decided[asks]
         if keep_after is not None:
             yield state(rows[admitted & ~last])
-        held = rows[admitted & last & (t > t[-1] - window_ms)].assign(kind=0, request_id=None)
+        held = rows[admitted & last & (t > t[-1] - window_ms)].assign(request_id=None)
+        held["kind"] = held["kind"].replace(1, 0)
     if keep_after is not None and held is not None:
         yield state(held)
 
 
+def cut_keys(rows: DataFrame, window_ms: int) -> DataFrame:
+    """Add ``_group``: stretches of each key's requests that can be decided on their own.
+
+    Time is cut into blocks. A request that follows fewer than its limit of others
+    within the window is admitted whatever became of those. Where that holds for all
+    requests in the last window of a block, they are all that the next block has to
+    know, and they are copied into it as rows of ``kind`` 2. Only a key that exceeds
+    its limit at the end of a block goes on in the same stretch. A request without a
+    time counts as made in 1970.
+    """
+    length = BLOCK_WINDOWS * window_ms
+    rows = rows.withColumn("t", F.coalesce("t", F.lit(0).cast("bigint")))
+    in_block = F.pmod("t", F.lit(length).cast("bigint"))
+    rows = rows.withColumn("_block", F.col("t") - in_block)
+    last_window = in_block >= length - window_ms
+
+    recent = Window.partitionBy("quota_key", "_block").orderBy("t").rangeBetween(1 - window_ms, 0)
+    over = (
+        rows.where(in_block >= length - 2 * window_ms)
+        .withColumn("_recent", F.count(F.lit(1)).over(recent))
+        .where(last_window & (F.col("_recent") > F.col("limit")))
+        .select("quota_key", (F.col("_block") + length).alias("_block"))
+        .distinct()
+    )
+    # Blocks that follow one another without a cut share the block before the first of them.
+    place = F.row_number().over(Window.partitionBy("quota_key").orderBy("_block"))
+    runs = over.withColumn("_run", F.col("_block") - place * length)
+    start = F.min("_block").over(Window.partitionBy("quota_key", "_run")) - length
+
+    def group(block):
+        return F.concat_ws(" ", block, "quota_key")
+
+    joined = runs.select(group(F.col("_block")).alias("_group"), group(start).alias("_start"))
+    own = F.struct(F.col("_block").alias("block"), F.col("kind").alias("kind"))
+    copy = F.struct((F.col("_block") + length).alias("block"), F.lit(2).alias("kind"))
+    placed = rows.withColumn("_at", F.explode(F.when(last_window, F.array(own, copy)).otherwise(F.array(own))))
+    return (
+        placed.withColumns({"_group": group(F.col("_at.block")), "kind": F.col("_at.kind")})
+        .join(joined, "_group", "left")
+        .where(F.col("_start").isNull() | (F.col("kind") != 2))
+        .withColumn("_group", F.coalesce("_start", "_group"))
+        .drop("_start", "_at", "_block")
+    )
+
+
 def _fold(rows: DataFrame, window_ms: int, keep_after=None) -> DataFrame:
-    """Shuffle by key, sort, and fold; ``rows`` has quota_key, kind, t, requested_at, request_id, limit."""
+    """Cut keys, shuffle and sort, and fold; ``rows`` has quota_key, kind, t, requested_at, request_id, limit."""
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(n, "quota_key").sortWithinPartitions("quota_key", "kind", "t", "requested_at", "request_id")
-    return ordered.select("quota_key", "kind", "t", "request_id", "limit").mapInPandas(
+    ordered = cut_keys(rows, window_ms).repartition(n, "_group").sortWithinPartitions("_group", "t", "kind", "requested_at", "request_id")
+    return ordered.select("_group", "quota_key", "kind", "t", "request_id", "limit").mapInPandas(
         lambda it: fold_sliding_log(it, window_ms, keep_after), FOLD_SCHEMA
     )
 
@@ -173,115 +216,17 @@ def decide_with_state(requests: DataFrame, state: DataFrame, window_ms: int, kee
         F.lit(None).cast("timestamp").alias("requested_at"), F.lit(None).cast("bigint").alias("request_id"),
         F.lit(None).cast("int").alias("limit"),
     )
-    rows = req.unionByName(carried)
-    if _is_skewed(rows):
-        # Carried times sort before requests of the same instant; a segment that
-        # ends before a full-window pause has no times left to carry.
-        folded = _fold_groups(segment_keys(rows, window_ms), window_ms, keep_after)
-    else:
-        folded = _fold(rows, window_ms, keep_after)
+    folded = _fold(req.unionByName(carried), window_ms, keep_after)
     decisions = folded.where(F.col("request_id").isNotNull()).drop("admitted_t")
     next_state = folded.where(F.col("request_id").isNull()).select("quota_key", "admitted_t")
     return decisions, next_state
 
 
-# A key holding more than this multiple of an even share of the rows per task,
-# and at least MIN_HOT_ROWS rows, is split into independent segments before
-# folding; smaller keys fold in well under a second and are not worth the
-# extra shuffle.
-SKEW_FACTOR = 2.0
-MIN_HOT_ROWS = 200_000
-_ROW_BITS = 33
-
-
-def _local_resets(batches, window_ms: int):
-    """Per range partition: position of each row and running count of state resets.
-
-    A request starts a fresh state when the previous request of its key came at
-    least one window earlier (every admitted time is then forgotten), or when
-    the key changes. Only the partition's first row cannot be judged locally.
-    """
-    from pyspark import TaskContext
-
-    part = TaskContext.get().partitionId()
-    pos = 0
-    prev_key, prev_t, cum = None, None, 0
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        keys, times = pdf["quota_key"].tolist(), pdf["t"].tolist()
-        positions, cums = [], []
-        for key, t in zip(keys, times):
-            if pos > 0 and (key != prev_key or t - prev_t >= window_ms):
-                cum += 1
-            positions.append(pos)
-            cums.append(cum)
-            prev_key, prev_t = key, t
-            pos += 1
-        out = pdf.copy()
-        out["_part"] = part
-        out["_pos"] = pd.array(positions, dtype="int64")
-        out["_lcum"] = pd.array(cums, dtype="int64")
-        yield out
-
-
-def segment_keys(rows: DataFrame, window_ms: int) -> DataFrame:
-    """Add ``_group``: an id of independent stretches of each key's requests.
-
-    Rows are range-partitioned on (key, time, id), so a hot key spans many
-    tasks; each task counts resets locally, and a table with one row per
-    partition carries the counts and boundary rows across partitions. The
-    segmented rows can then be folded in parallel, a hot key included.
-    """
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(n, "quota_key", "t", "kind", "request_id").sortWithinPartitions(
-        "quota_key", "t", "kind", "request_id"
-    )
-    schema = StructType(list(ordered.schema.fields) + [
-        StructField("_part", IntegerType()), StructField("_pos", LongType()), StructField("_lcum", LongType())
-    ])
-    scanned = ordered.mapInPandas(lambda it: _local_resets(it, window_ms), schema).checkpoint(eager=True)
-    edges = scanned.groupBy("_part").agg(
-        F.min_by("quota_key", "_pos").alias("_first_key"),
-        F.min_by("t", "_pos").alias("_first_t"),
-        F.max_by("quota_key", "_pos").alias("_last_key"),
-        F.max_by("t", "_pos").alias("_last_t"),
-        F.max("_lcum").alias("_local_total"),
-    )
-    w = Window.orderBy("_part")
-    starts_fresh = (
-        F.lag("_last_key").over(w).isNull()
-        | (F.lag("_last_key").over(w) != F.col("_first_key"))
-        | (F.col("_first_t") - F.lag("_last_t").over(w) >= window_ms)
-    ).cast("long")
-    # One row per partition: bounded by the shuffle partition count.
-    offsets = edges.select("_part", starts_fresh.alias("_fresh"), "_local_total").select(
-        "_part",
-        "_fresh",
-        F.coalesce(
-            F.sum(F.col("_fresh") + F.col("_local_total")).over(w.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    return scanned.join(F.broadcast(offsets), "_part").withColumn(
-        "_group", F.col("_offset") + F.col("_fresh") + F.col("_lcum")
-    ).drop("_part", "_pos", "_lcum", "_fresh", "_offset")
-
-
-def _is_skewed(rows: DataFrame) -> bool:
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stats = rows.groupBy("quota_key").count().agg(F.max("count").alias("m"), F.sum("count").alias("s")).first()
-    return bool(stats["s"]) and stats["m"] >= MIN_HOT_ROWS and stats["m"] > SKEW_FACTOR * stats["s"] / n
-
-
-def sliding_log(df: DataFrame, key: str, limit, window_ms: int = DEFAULT_WINDOW_MS, skew_probe: DataFrame | None = None) -> DataFrame:
+def sliding_log(df: DataFrame, key: str, limit, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
     """Decisions for rows with ``request_id``, ``requested_at`` and a quota key column.
 
     ``limit`` is an int or a column name holding each row's limit (the same for
-    all rows of a key). When one key holds far more than an even share of the
-    rows, keys are first cut into independent segments (see ``segment_keys``).
-    Both ways give the same decisions, so the skew test may look at a cheaper
-    ``skew_probe`` (same key column) instead of ``df`` itself.
+    all rows of a key).
     """
     limit_col = F.lit(int(limit)) if isinstance(limit, int) else F.col(limit)
     rows = df.select(
@@ -292,20 +237,9 @@ def sliding_log(df: DataFrame, key: str, limit, window_ms: int = DEFAULT_WINDOW_
         "request_id",
         limit_col.cast("int").alias("limit"),
     )
-    probe = rows if skew_probe is None else skew_probe.select(F.col(key).alias("quota_key"))
-    if _is_skewed(probe):
-        return _fold_groups(segment_keys(rows, window_ms), window_ms).drop("admitted_t")
     return _fold(rows, window_ms).drop("admitted_t")
 
 
-def _fold_groups(rows: DataFrame, window_ms: int, keep_after=None) -> DataFrame:
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(n, "_group").sortWithinPartitions("_group", "t", "kind", "requested_at", "request_id")
-    return ordered.select("_group", "quota_key", "kind", "t", "request_id", "limit").mapInPandas(
-        lambda it: fold_sliding_log(it, window_ms, keep_after), FOLD_SCHEMA
-    )
-
-
 def rate_limit(requests: DataFrame, limit: int = IP_LIMIT, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
     """Sliding-log decision for every request, keyed by ``ip:`` + the quota-profile client IP."""
     keyed = with_client_ips(requests).withColumn("_key", F.concat(F.lit("ip:"), F.col("quota_ip")))
@@ -357,12 +291,7 @@ def apply_quota_policy(
     creates = decided.where((F.col("route") == "shorten") & F.col("g_allowed")).withColumn(
         "create_key", F.concat(F.lit("shorten:"), F.col("quota_ip"))
     )
-    # All create requests, admitted or not: probing them avoids running the
-    # general fold just to test the create keys for skew.
-    probe = keyed.where(F.col("route") == "shorten").select(
-        F.concat(F.lit("shorten:"), F.col("quota_ip")).alias("create_key")
-    )
-    create = sliding_log(creates, "create_key", create_limit, window_ms, skew_probe=probe).select(
+    create = sliding_log(creates, "create_key", create_limit, window_ms).select(
         "request_id",
         F.col("quota_key").alias("create_key"),
         F.col("allowed").alias("c_allowed"),

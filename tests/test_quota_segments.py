@@ -1,6 +1,7 @@
-"""Sliding-log quotas: brute force in Python, and hot keys cut into independent segments."""
+"""Sliding-log quotas: brute force in Python, and keys that never pause cut into stretches."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,14 +9,15 @@ from pyspark.sql import functions as F
 from linkpulse.operators import quota
 from linkpulse.operators.traffic import with_client_ips
 from linkpulse.sources.tables import read_table
-from tests.compare import rows_of
+
+ROWS = "request_id long, quota_key string, t long"
 
 
 def brute_force(rows, limit, window):
     """Per key, in (t, id) order: forget admitted <= t - W, admit if fewer than limit."""
     out = {}
     logs = {}
-    for key, t, rid in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+    for key, t, rid in sorted(rows, key=lambda r: (r[0] or "", r[1], r[2])):
         log = [a for a in logs.get(key, []) if a > t - window]
         n = len(log)
         ok = n < limit
@@ -27,39 +29,61 @@ def brute_force(rows, limit, window):
     return out
 
 
-def _rows(spark, root, limit):
-    req = with_client_ips(read_table(spark, root, "requests"))
-    return req.select(
-        F.concat(F.lit("ip:"), "quota_ip").alias("quota_key"),
-        F.lit(1).alias("kind"),
-        F.unix_millis("requested_at").alias("t"),
-        "requested_at",
-        "request_id",
-        F.lit(limit).alias("limit"),
+def decided(df):
+    rows = df.collect()
+    got = {r["request_id"]: (r["allowed"], r["remaining"], r["reset_at"], r["retry_after"]) for r in rows}
+    assert len(got) == len(rows)
+    return got
+
+
+def undecided(df, limit):
+    return df.select(
+        "quota_key", F.lit(1).alias("kind"), "t", F.timestamp_millis("t").alias("requested_at"), "request_id", F.lit(limit).alias("limit")
     )
 
 
 @pytest.mark.parametrize("limit,window", [(3, 3_600_000), (2, 60_000), (5, 86_400_000)])
-def test_fold_and_segmented_fold_equal_brute_force(spark, sf001, limit, window):
-    rows = _rows(spark, sf001, limit)
-    want = brute_force([(r["quota_key"], r["t"], r["request_id"]) for r in rows.collect()], limit, window)
-    plain = {r["request_id"]: (r["allowed"], r["remaining"], r["reset_at"], r["retry_after"]) for r in quota._fold(rows, window).collect()}
-    assert plain == want
-    segmented = quota._fold_groups(quota.segment_keys(rows, window), window).drop("admitted_t")
-    assert rows_of(segmented) == rows_of(quota._fold(rows, window).drop("admitted_t"))
+def test_decisions_over_the_log_equal_brute_force(spark, sf001, limit, window):
+    log = with_client_ips(read_table(spark, sf001, "requests")).select(
+        "request_id", F.col("quota_ip").alias("quota_key"), F.unix_millis("requested_at").alias("t")
+    )
+    want = brute_force([(r["quota_key"], r["t"], r["request_id"]) for r in log.collect()], limit, window)
+    assert decided(quota._fold(undecided(log, limit), window)) == want
+
 
+@pytest.fixture(scope="module")
+def busy(spark):
+    """One key without a pause of a window, now below and now above its limit of 10 in a second; and rare ones."""
+    draw = random.Random(5)
+    rows, t = [], 0
+    for i in range(6000):
+        above = (t // 40_000) % 3 == 2
+        t += draw.choice([0, 20, 90, 130] if above else [90, 130, 180, 250])
+        rows.append((i, "busy", t))
+    rows += [(10_000 + i, draw.choice(["a", "b", "", None]), draw.randrange(t)) for i in range(300)]
+    return spark.createDataFrame(rows, ROWS), rows
 
-def test_hot_key_is_split_across_segments(spark, sf001):
-    rows = _rows(spark, sf001, 3)
-    hot = rows.groupBy("quota_key").count().orderBy(F.desc("count")).first()["quota_key"]
-    segments = quota.segment_keys(rows, 60_000).where(F.col("quota_key") == hot).select("_group").distinct().count()
-    assert segments > 1
 
+def test_a_key_that_never_pauses_is_cut_and_equals_brute_force(busy):
+    log, rows = busy
+    assert decided(quota._fold(undecided(log, 10), 1000)) == brute_force([(k, t, i) for i, k, t in rows], 10, 1000)
+    mine = quota.cut_keys(undecided(log, 10), 1000).where((F.col("quota_key") == "busy") & (F.col("kind") == 1))
+    stretches = [r["count"] for r in mine.groupBy("_group").count().collect()]
+    assert len(stretches) > 10
+    assert sum(stretches) == 6000
 
-def test_streaming_quota_with_every_key_segmented(spark, sf001, monkeypatch):
-    """Force the segmented fold for every micro-batch: decisions still equal the SQL."""
-    import tests.test_stream_quota as streams
 
-    monkeypatch.setattr(quota, "SKEW_FACTOR", 0.0)
-    monkeypatch.setattr(quota, "MIN_HOT_ROWS", 0)
-    streams.test_many_micro_batches_and_restart_equal_one_batch(spark, sf001, policy=True)
+def test_state_carried_over_equals_one_run(spark, busy):
+    """The same requests in two steps, the second with the admitted times of the first."""
+    log, rows = busy
+    half = 200_500
+    requests = undecided(log, 10)
+    none = spark.createDataFrame([], "quota_key string, admitted_t long")
+    first, state = quota.decide_with_state(requests.where(F.col("t") <= half), none, 1000, half - 1000)
+    carried = state.collect()
+    assert all(r["admitted_t"] > half - 1000 for r in carried)
+    second, _ = quota.decide_with_state(requests.where(F.col("t") > half), spark.createDataFrame(carried, state.schema), 1000, half)
+    assert decided(first) | decided(second) == brute_force([(k, t, i) for i, k, t in rows], 10, 1000)
+    admitted = [i for i, d in decided(first).items() if d[0]]
+    times = {i: t for i, _, t in rows}
+    assert len(carried) == sum(times[i] > half - 1000 for i in admitted)
