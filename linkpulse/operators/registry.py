@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkpulse.operators import analytics
 from linkpulse.operators.traffic import one_link_per_code
+from linkpulse.timeutil import MICROS_PER_HOUR, ts_literal
 
 LINK_COLUMNS = ["id", "short_code", "original_url", "user_id", "is_active", "expires_at", "created_at"]
 
@@ -84,15 +85,40 @@ def clamp_paging(page=1, limit=DEFAULT_PAGE_LIMIT):
     return page, min(limit, MAX_PAGE_LIMIT)
 
 
+def _hours_of_page(links: DataFrame, offset: int, limit: int):
+    """The links created in the hours that hold a page, and how many links are newer than those."""
+    hour = F.date_trunc("hour", "created_at")
+    per_hour = links.where(F.col("created_at").isNotNull()).groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.orderBy(F.desc("hour")))
+    touched = per_hour.withColumn("upto", upto).where((F.col("upto") > offset) & (F.col("upto") - F.col("n") < offset + limit))
+    found = touched.agg(
+        F.unix_micros(F.min("hour")).alias("first"),
+        F.unix_micros(F.max("hour")).alias("last"),
+        F.min(F.col("upto") - F.col("n")).alias("newer"),
+        F.max("upto").alias("upto"),
+    ).first()
+    if found["upto"] is None or found["upto"] < offset + limit:
+        # The page reaches the oldest links; those without a time follow them.
+        newer = found["newer"]
+        if newer is None:
+            newer = per_hour.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+            return links.where(F.col("created_at").isNull()), newer
+        return links.where((F.col("created_at") < ts_literal(found["last"] + MICROS_PER_HOUR)) | F.col("created_at").isNull()), newer
+    created = F.col("created_at")
+    return links.where((created >= ts_literal(found["first"])) & (created < ts_literal(found["last"] + MICROS_PER_HOUR))), found["newer"]
+
+
 def list_links(links: DataFrame, facts: DataFrame, page=1, limit=DEFAULT_PAGE_LIMIT) -> DataFrame:
     """One page of links with click counts, newest first (ties: larger id first).
 
-    The page is cut from the registry first, and only its links are counted.
+    Links are first counted per hour of creation, so that only the hours which the
+    page touches are sorted, however deep it lies. Then only its links' clicks are counted.
     """
     page, limit = clamp_paging(page, limit)
     offset = (page - 1) * limit
     order = [F.desc("created_at"), F.desc("id")]
-    rows = links.orderBy(*order).offset(offset).limit(limit)
+    near, newer = _hours_of_page(links, offset, limit)
+    rows = near.orderBy(*order).offset(offset - newer).limit(limit)
     place = F.row_number().over(Window.orderBy(*order)) + F.lit(offset).cast("bigint")
     rows = rows.withColumn("position", place)
     # A page holds at most MAX_PAGE_LIMIT links, so it is broadcast.

@@ -8,11 +8,18 @@ with an equi-join on the bucket plus a range filter instead of a nested loop.
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpulse.functions.ring import ring_hash
 
+# The ring is walked in a Python worker, which needs no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 VIRTUAL_NODES = 150
 CURRENT_STATES = ("active", "leaving")
 AFTER_STATES = ("active", "joining")
@@ -74,15 +81,27 @@ def assign_shards(links: DataFrame, nodes: DataFrame, states=CURRENT_STATES) ->
     return located.select("id", "short_code", "key_hash", "node_id")
 
 
+def _next_nodes(batches, count: int):
+    """Replicas of every ring position: one pass backwards, holding only the next distinct nodes."""
+    positions = list(batches)
+    if not positions:
+        return
+    ring = pd.concat(positions).sort_values("position")["node_id"].tolist()
+    ahead: list = []
+    replicas = []
+    # The second time around, the nodes after the last position are known.
+    for node in ring[::-1] * 2:
+        ahead = [node, *(n for n in ahead if n != node)][:count]
+        replicas.append(ahead)
+    yield pd.DataFrame({"idx": range(len(ring)), "replicas": replicas[: len(ring) - 1 : -1]})
+
+
 def ring_replicas(positions: DataFrame, count: int) -> DataFrame:
-    """For every ring index, the first ``count`` distinct nodes clockwise from it, owner first."""
-    ring = positions.agg(F.array_sort(F.collect_list(F.struct("position", "node_id"))).alias("ring"))
-    nodes_in_order = F.transform("ring", lambda p: p["node_id"])
-    exploded = ring.select(nodes_in_order.alias("ring"), F.posexplode(nodes_in_order).alias("idx", "_node"))
-    n = F.size("ring")
-    walk = F.concat(F.slice("ring", F.col("idx") + 1, n - F.col("idx")), F.slice("ring", F.lit(1), F.greatest(F.col("idx"), F.lit(1))))
-    walk = F.when(F.col("idx") == 0, F.col("ring")).otherwise(walk)
-    return exploded.select("idx", F.slice(F.array_distinct(walk), 1, count).alias("replicas"))
+    """For every ring index, the first ``count`` distinct nodes clockwise from it, owner first.
+
+    The ring has a fixed number of positions a node and is walked in one task.
+    """
+    return positions.coalesce(1).mapInPandas(lambda it: _next_nodes(it, count), "idx int, replicas array<string>")
 
 
 def assign_replicas(links: DataFrame, nodes: DataFrame, count: int = 3, states=CURRENT_STATES) -> DataFrame:
