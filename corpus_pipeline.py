@@ -31,13 +31,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in mixture order; those of small sources occur up to twice.
+    """The documents of the mixture; those of small sources occur up to twice.
 
-    Once written, the order holds only within each file: Spark reads files back by
-    size, not by name, so packing does not see the documents in this order.
+    Packing groups documents by length, so no order is given to them here: whoever
+    trains on the sequences shuffles those.
     """
-    mixed = mixing.mix_sources(docs, jobs.unigram_scores())
-    return mixed.orderBy("epoch", "position").select("row.*")
+    return mixing.mix_sources(docs, jobs.unigram_scores()).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
