@@ -17,7 +17,7 @@ from linkpulse.plans import redirect_path, reports, usage
 from linkpulse.session import configure, new_work_dir
 from linkpulse.sources import stores, tables
 from linkpulse.sources.tables import read_table
-from linkpulse.streaming import ingest, redirects
+from linkpulse.streaming import alerts, ingest, redirects
 from linkpulse.streaming import quota as stream_quota
 from linkpulse.streaming.sources import read_click_stream as _click_stream_view
 from linkpulse.streaming.sources import table_stream
@@ -641,3 +641,11 @@ def active_visitors(spark: SparkSession, root: str) -> DataFrame:
     audience.store_visitor_days(facts.where(F.col("clicked_at") < ts_literal(last_day)), store)
     audience.store_visitor_days(facts, store)
     return audience.active_visitors(tables.read_store(spark, store, audience.VISITOR_DAYS))
+
+
+def burn_rate_alerts(spark: SparkSession, root: str, threshold: float = 14.4) -> DataFrame:
+    """Alerts for the times when the error budget burnt too fast, from both logs read as streams."""
+    work = new_work_dir(spark, "burn_alerts")
+    logs = [table_stream(configure(spark), root, name) for name in ("requests", "responses")]
+    alerts.start_burn_alerts(*logs, work, threshold, {"availableNow": True}).awaitTermination()
+    return alerts.latest_alerts(spark, work)
