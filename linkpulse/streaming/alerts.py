@@ -44,10 +44,10 @@ def burn_alerts(minutes: DataFrame, threshold: float = 14.4) -> DataFrame:
     ``minutes`` has one row for each minute with requests. The windows run over minutes,
     whose number grows with time and not with traffic.
     """
-    last = minutes.agg(F.max("minute").alias("last"))
+    last = minutes.agg(F.max("minute")).first()[0]
     # A minute without requests can only be alarming within a short span of one with some.
     reached = minutes.select(F.explode(F.sequence(F.col("minute"), F.col("minute") + SHORT_SPAN - 1)).alias("minute")).distinct()
-    every = reached.join(F.broadcast(last), F.col("minute") <= F.col("last")).drop("last").join(minutes, "minute", "left").fillna(0)
+    every = reached.where(F.col("minute") <= F.lit(last)).join(minutes, "minute", "left").fillna(0)
 
     def burning(span: int, column: str):
         return F.sum(column).over(Window.orderBy("minute").rangeBetween(1 - span, 0))
