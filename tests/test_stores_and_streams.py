@@ -205,6 +205,18 @@ def test_read_click_stream_keeps_every_record(spark, sf001):
     ).count()
 
 
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    messages = read_table(spark, sf001, "click_messages").limit(500)
+    messages.repartition(3).write.parquet(f"{tmp_path}/click_messages.parquet")
+    got = jobs.read_click_stream(spark, str(tmp_path))
+    _same(got.select("partition", "offset"), read_table(spark, str(tmp_path), "click_messages").select("partition", "offset"))
+    assert got.count() == 500
+
+
+def test_read_click_stream_of_an_empty_topic(spark, tmp_path):
+    assert jobs.read_click_stream(spark, str(tmp_path)).count() == 0
+
+
 def test_missing_store_reads_empty(spark):
     empty = tables.read_store(spark, tempfile.mkdtemp() + "/nothing", schemas.MINUTE_ROLLUP)
     assert empty.count() == 0 and empty.schema == schemas.MINUTE_ROLLUP
