@@ -510,12 +510,10 @@ def stream_redirect_outcomes(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "redirect_stream")
     live = table_stream(configure(spark), root, "requests")
     statics = [_t(spark, root, n) for n in ("links", "geo_ips", "regions", "country_regions")]
-    q = redirects.start_redirect_outcomes(
-        redirects.redirect_outcome_stream(live, *statics), f"{work}/outcomes", f"{work}/_checkpoint",
-        {"availableNow": True},
-    )
+    outcomes = redirects.redirect_outcome_stream(live, *statics)
+    q = redirects.start_redirect_outcomes(outcomes, f"{work}/outcomes", f"{work}/_checkpoint", {"availableNow": True})
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/outcomes")
+    return tables.read_store(spark, f"{work}/outcomes", outcomes.schema)
 
 
 def _quota_stream(spark: SparkSession, root: str, policy: bool):

@@ -217,6 +217,16 @@ def test_read_click_stream_of_an_empty_topic(spark, tmp_path):
     assert jobs.read_click_stream(spark, str(tmp_path)).count() == 0
 
 
+def test_stream_redirect_outcomes_of_requests_in_a_folder(spark, sf001, tmp_path):
+    for name in ("links", "geo_ips", "regions", "country_regions"):
+        os.symlink(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    assert jobs.stream_redirect_outcomes(spark, str(tmp_path)).count() == 0
+    read_table(spark, sf001, "requests").limit(500).repartition(3).write.parquet(f"{tmp_path}/requests.parquet")
+    got = jobs.stream_redirect_outcomes(spark, str(tmp_path))
+    assert not got.isEmpty()
+    _same(got, jobs.resolve_redirects(spark, str(tmp_path)))
+
+
 def test_missing_store_reads_empty(spark):
     empty = tables.read_store(spark, tempfile.mkdtemp() + "/nothing", schemas.MINUTE_ROLLUP)
     assert empty.count() == 0 and empty.schema == schemas.MINUTE_ROLLUP
