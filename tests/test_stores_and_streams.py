@@ -227,6 +227,19 @@ def test_stream_redirect_outcomes_of_requests_in_a_folder(spark, sf001, tmp_path
     _same(got, jobs.resolve_redirects(spark, str(tmp_path)))
 
 
+def test_replay_decodes_each_record_once(spark, sf001, tmp_path):
+    decoded = spark.sparkContext.accumulator(0)
+
+    def decode(code):
+        decoded.add(1)
+        return code
+
+    records = read_table(spark, sf001, "click_facts").where("click_month = 202602")
+    stores.replay_clicks(spark, records.withColumn("short_code", F.udf(decode)("short_code")), str(tmp_path), [202602])
+    assert decoded.value == records.count() > 0
+    _same(stores.read_click_facts(spark, str(tmp_path)), records)
+
+
 def test_missing_store_reads_empty(spark):
     empty = tables.read_store(spark, tempfile.mkdtemp() + "/nothing", schemas.MINUTE_ROLLUP)
     assert empty.count() == 0 and empty.schema == schemas.MINUTE_ROLLUP
