@@ -48,6 +48,16 @@ def test_pieces_encode_like_the_whole_text(name, plain):
         assert encoder.encode(text) == encoder.encode_whole(text), repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_encoded_once_whatever_marks_follow_it(name, monkeypatch):
+    encoder = TextEncoder(tokenizer_definition(None, name), limit=1000)
+    texts = ["so naïve, so naïve.", "", "(naïve) so naïve! " * 3, "naïve\n\nso;"]
+    encoded, encode_words = [], encoder.encode_words
+    monkeypatch.setattr(encoder, "encode_words", lambda words: encoded.extend(words) or encode_words(words))
+    assert [*encoder.encode_all(texts)] == [*map(encoder.encode_whole, texts)]
+    assert sorted(encoded) == [" naïve", " so", "naïve", "so"]
+
+
 def test_counts_are_those_of_the_best_split():
     scores = jobs.unigram_scores()
     pieces = [*scores.items(), ("<unk>", -1e6)]
